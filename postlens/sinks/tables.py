@@ -125,30 +125,32 @@ class InsertReport:
     skipped_existing: int
 
 
-def first_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+def first_per_key(df: DataFrame, key: str, order: list[Column],
+                  columns: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order`` values.
 
     Written as an aggregate of a struct so that map-side partial aggregation
     collapses a hot key before the shuffle (a window would send every copy of
-    the key to one task).
+    the key to one task). Returns ``key`` and ``columns`` (default: all others).
     """
-    others = [c for c in df.columns if c != key]
+    others = columns if columns is not None else [c for c in df.columns if c != key]
     picked = F.min(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
                             *[F.col(c) for c in others])).alias("_row")
     return df.groupBy(key).agg(picked).select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
 def insert_unique(batch: DataFrame, table_path: str, key: str, order: list[Column],
-                  count: bool = True) -> InsertReport | None:
+                  columns: list[str], count: bool = True) -> InsertReport | None:
     """Insert rows under a primary key: keys already stored or repeated in the batch are skipped.
 
-    Within the batch, a repeated key keeps its first row by ``order``. Stored rows
-    never change; only new keys are appended.
+    Within the batch, a repeated key keeps its first row by ``order``; the
+    other copies are skipped alone. Stored rows never change; only new keys
+    are appended, with the target's ``columns``.
     """
     spark = batch.sparkSession
-    unique = first_per_key(batch, key, order)
+    unique = first_per_key(batch, key, order, [c for c in columns if c != key])
     stored = spark.read.parquet(table_path).select(key)
-    new_rows = unique.join(stored, key, "left_anti")
+    new_rows = unique.join(stored, key, "left_anti").select(*columns)
     staged = materialize(new_rows, "insert-staging")
     report = None
     if count:
