@@ -166,20 +166,22 @@ def insert_unique(batch: DataFrame, table_path: str, key: str, order: list[Colum
 # ------------------------------------------------------------------- upsert
 
 def upsert_columns(target: DataFrame, updates: DataFrame, key: str,
-                   set_columns: list[str]) -> DataFrame:
-    """Set ``set_columns`` from ``updates`` on the row with the same key; insert missing keys.
+                   groups: dict[str, list[str]]) -> DataFrame:
+    """Set columns from ``updates`` on the row with the same key; insert missing keys.
 
-    A target row without an update keeps all its values; with an update, the
-    named columns take the update's values even when those are NULL. Other
-    columns keep their stored values (NULL for inserted rows).
+    ``groups`` maps a boolean flag column of ``updates`` to the columns it
+    sets: where the flag is true the target takes the update's values, NULLs
+    included; elsewhere it keeps its own. Columns outside every group keep
+    their stored values (NULL for inserted rows).
     """
-    upd = updates.select(key, *set_columns).withColumn("_has_update", F.lit(True))
+    set_columns = [c for cols in groups.values() for c in cols]
+    upd = updates.select(key, *groups.keys(), *set_columns)
     keep = [c for c in target.columns if c != key and c not in set_columns]
-    tgt = target.withColumn("_in_target", F.lit(True))
-    joined = tgt.alias("t").join(upd.alias("u"), key, "full_outer")
-    cols = [F.col(key)]
-    cols += [F.col(f"t.{c}").alias(c) for c in keep]
-    for c in set_columns:
-        old = F.col(f"t.{c}") if c in target.columns else F.lit(None)
-        cols.append(F.when(F.col("u._has_update"), F.col(f"u.{c}")).otherwise(old).alias(c))
+    joined = target.alias("t").join(upd.alias("u"), key, "full_outer")
+    cols = [F.col(key)] + [F.col(f"t.{c}").alias(c) for c in keep]
+    for flag, names in groups.items():
+        for c in names:
+            old = F.col(f"t.{c}") if c in target.columns else F.lit(None)
+            cols.append(F.when(F.coalesce(F.col(f"u.{flag}"), F.lit(False)), F.col(f"u.{c}"))
+                        .otherwise(old).alias(c))
     return joined.select(*cols)
