@@ -48,10 +48,12 @@ def frame_chunks(records: DataFrame, order: list[Column], record: Column, limit:
                  first_chunk: int = 0) -> DataFrame:
     """Number records in ``order`` and frame each run of ``limit`` into one body.
 
+    ``records`` should hold only the columns that ``order`` and ``record`` use.
+
     Returns chunk, records, first_pos, body, plus the first/last record values.
     A chunk holds at most ``limit`` records, so collecting it is bounded.
     """
-    placed = with_global_position(records.select(*order, record.alias("_rec")), order, "_pos")
+    placed = with_global_position(records.select("*", record.alias("_rec")), order, "_pos")
     placed = placed.withColumn("chunk", (F.lit(first_chunk) + F.floor(F.col("_pos") / limit))
                                .cast("bigint"))
     items = F.array_sort(F.collect_list(F.struct("_pos", "_rec")))
@@ -84,6 +86,6 @@ def write_json_arrays(records: DataFrame, out_dir: str, order: list[Column], rec
 
 def read_chunks(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each chunk file read back whole: chunk, records, body."""
-    files = spark.read.schema("value string, chunk bigint").option("wholetext", True).text(out_dir)
+    files = spark.read.schema("value string, chunk bigint").text(out_dir, wholetext=True)
     return files.select("chunk", (F.size(F.split("value", "\n", -1)) - 3).cast("bigint")
                         .alias("records"), F.col("value").alias("body"))
