@@ -68,3 +68,12 @@ def timeline_batch(posts: DataFrame, n_users: int, per_user: int) -> tuple[DataF
     capped = (orig.join(keep, "user_id")
               .withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= per_user))
     return capped.select("post_id", "user_id", "name", "text"), skipped
+
+
+def sanity_counts(posts: DataFrame, store: DataFrame) -> DataFrame:
+    """users, user_tweets and users_with_tweets as (measure, value) rows."""
+    users = posts.agg(F.lit("users").alias("measure"), F.count_distinct("user.id").alias("value"))
+    rows = store.agg(F.lit("user_tweets").alias("measure"), F.count("*").alias("value"))
+    with_posts = store.agg(F.lit("users_with_tweets").alias("measure"),
+                           F.count_distinct("user_id").alias("value"))
+    return users.unionByName(rows).unionByName(with_posts)

@@ -81,12 +81,7 @@ def term_postings(spark: SparkSession, root: str) -> DataFrame:
 
 def sanity_counts(spark: SparkSession, root: str) -> DataFrame:
     """users, user_tweets and users_with_tweets as (measure, value) rows."""
-    p, store = posts(spark, root), timeline_store(spark, root)
-    users = p.agg(F.lit("users").alias("measure"), F.count_distinct("user.id").alias("value"))
-    rows = store.agg(F.lit("user_tweets").alias("measure"), F.count("*").alias("value"))
-    with_posts = store.agg(F.lit("users_with_tweets").alias("measure"),
-                           F.count_distinct("user_id").alias("value"))
-    return users.unionByName(rows).unionByName(with_posts)
+    return us.sanity_counts(posts(spark, root), timeline_store(spark, root))
 
 
 def users_with_posts(spark: SparkSession, root: str) -> DataFrame:
