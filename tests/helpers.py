@@ -53,3 +53,21 @@ def assert_same(spark_df, expected_rows, columns=None):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"row differs:\n got  {g}\n want {w}"
+
+
+def post(id, text=None, user_id=1, screen_name="u", rt=None, lang="en", created_at=None,
+         ingested_at=None, source="search", protected=False, location=None, followers=None):
+    """A post row in the archive schema; ``rt`` is (id, text, user_id, screen_name, location, followers)."""
+    created_at = created_at or dt.datetime(2031, 3, 10, tzinfo=dt.timezone.utc)
+    ingested_at = ingested_at or created_at
+    status = None
+    if rt is not None:
+        rid, rtext, ruid, rname, rloc, rfol = (list(rt) + [None] * 6)[:6]
+        status = (rid, rtext, (ruid, rname, rloc, rfol))
+    return (id, created_at, text, lang, (user_id, screen_name, location, followers, protected),
+            status, source, ingested_at)
+
+
+def make_posts(spark, rows):
+    from postlens.sources.tables import POST_SCHEMA
+    return spark.createDataFrame(rows, POST_SCHEMA)
