@@ -52,10 +52,14 @@ def earliest_copies(posts: DataFrame, with_copies: bool = False) -> DataFrame:
     """One row per post id: the copy landed first.
 
     Ties on ``ingested_at`` go to the smallest ``source``, then the smallest
-    ``user.followers_count``. An aggregate of one struct per id lets partial
-    aggregation fold the copies of a hot id inside each task before the shuffle.
+    ``user.followers_count``, then the smallest ``text`` (NULL first), so the
+    choice never depends on task order. An aggregate of one struct per id lets
+    partial aggregation fold the copies of a hot id inside each task before the
+    shuffle.
     """
-    rest = [c for c in posts.columns if c != "id"]
+    rest = [c for c in posts.columns if c not in ("id", "text")]
+    if "text" in posts.columns:
+        rest = ["text"] + rest
     first = F.min(F.struct(F.col("ingested_at").alias("_k1"), F.col("source").alias("_k2"),
                            F.col("user.followers_count").alias("_k3"),
                            *[F.col(c) for c in rest])).alias("_first")
