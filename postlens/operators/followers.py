@@ -9,10 +9,11 @@ instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import seconds_between, ts_lit
+from postlens.operators.ordering import first_n_per_group
 
 INITIAL, FINAL = "initial", "final"
 
@@ -59,10 +60,8 @@ def collect_followers(edges: DataFrame) -> DataFrame:
 
 def cap_followers_per_user(edges: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows per (user_id, tag) in feed order, numbered from 1."""
-    first = Window.partitionBy("user_id", "tag").orderBy("pos", "follower_id")
-    return (edges.dropDuplicates()
-            .withColumn("n", F.row_number().over(first).cast("bigint"))
-            .where(F.col("n") <= n))
+    return first_n_per_group(edges.dropDuplicates(), ["user_id", "tag"],
+                             [F.col("pos"), F.col("follower_id")], n)
 
 
 def membership(edges: DataFrame) -> DataFrame:
@@ -119,8 +118,8 @@ def follower_snapshot(edges: DataFrame, authors: DataFrame, tag: str, cap: int |
     """The authors' ``tag`` lists, first ``cap`` rows in feed order, stamped ``captured_at``."""
     rows = edges_of(edges.where(F.col("tag") == F.lit(tag)), authors)
     if cap is not None:
-        first = Window.partitionBy("user_id").orderBy("pos", "follower_id")
-        rows = rows.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= cap).drop("_n")
+        rows = first_n_per_group(rows, ["user_id"], [F.col("pos"), F.col("follower_id")], cap,
+                                 "_n").drop("_n")
     return rows.select("user_id", "tag", "follower_id", "pos", ts_lit(as_of).alias("captured_at"))
 
 

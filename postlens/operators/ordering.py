@@ -16,6 +16,32 @@ from postlens.sinks.tables import materialize
 
 _LOW_BITS = (1 << 33) - 1
 
+# Largest per-group limit for which Spark keeps only the first rows of each
+# group inside every task before the shuffle (a partial group limit).
+GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def allow_group_limit(df: DataFrame, n: int) -> None:
+    """Raise the session's group-limit threshold to ``n`` when it is lower (never lower it)."""
+    conf = df.sparkSession.conf
+    if int(conf.get(GROUP_LIMIT_THRESHOLD, "1000")) < n:
+        conf.set(GROUP_LIMIT_THRESHOLD, str(n))
+
+
+def first_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
+                      name: str = "n") -> DataFrame:
+    """The first ``n`` rows of each ``keys`` group in ``order``, numbered from 1 in ``name``.
+
+    Spark plans ``row_number() <= n`` as a partial limit in every map task,
+    then the shuffle, then the final limit, so a group of any size sends at
+    most ``n`` rows per task through the shuffle and no task sorts a whole hot
+    group. That only happens while ``n`` is within the session's group-limit
+    threshold; see ``allow_group_limit``.
+    """
+    allow_group_limit(df, n)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(w).cast("bigint")).where(F.col(name) <= n)
+
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Add ``name``: the 0-based position of each row in the total order ``order``.

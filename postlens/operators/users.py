@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.operators.ordering import allow_group_limit, first_n_per_group
 from postlens.operators.posts import earliest_copies, originals, private_users
 
 # A chosen-user list up to this size is broadcast to the post scan.
@@ -44,6 +45,7 @@ def cap_posts_per_user(posts: DataFrame, n: int) -> DataFrame:
     (window group limit), which bounds even a very active user.
     """
     rows = originals(posts).select(F.col("user.id").alias("user_id"), F.col("id").alias("post_id"))
+    allow_group_limit(rows, n)
     newest = Window.partitionBy("user_id").orderBy(F.desc("post_id"))
     ranked = rows.withColumn("n", F.dense_rank().over(newest).cast("bigint")).where(F.col("n") <= n)
     return ranked.dropDuplicates(["user_id", "post_id"])
@@ -64,9 +66,8 @@ def timeline_batch(posts: DataFrame, n_users: int, per_user: int) -> tuple[DataF
     keep = F.broadcast(keep) if n_users <= MAX_BROADCAST_USERS else keep
     orig = earliest_copies(originals(posts)).select(
         F.col("id").alias("post_id"), F.col("user.id").alias("user_id"), "text")
-    newest = Window.partitionBy("user_id").orderBy(F.desc("post_id"))
-    capped = (orig.join(keep, "user_id")
-              .withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= per_user))
+    capped = first_n_per_group(orig.join(keep, "user_id"), ["user_id"], [F.desc("post_id")],
+                               per_user, "_n")
     return capped.select("post_id", "user_id", "name", "text"), skipped
 
 

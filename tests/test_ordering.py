@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from postlens.operators.approx import heavy_hitters
-from postlens.operators.ordering import kth_smallest, with_global_position
+from postlens.operators.ordering import first_n_per_group, kth_smallest, with_global_position
 from postlens.operators.search import lower_median, page_results, resume_from_id
 from postlens.session import scratch_path
 
@@ -59,3 +59,22 @@ def test_heavy_hitters_with_one_key_holding_a_third(spark):
     assert {k for k, c in exact.items() if c >= 0.01 * n} <= set(got)
     for k, est in got.items():
         assert exact[k] >= 0.005 * n and exact[k] - n / 201 <= est <= exact[k]
+
+
+def test_first_n_per_group_with_one_group_holding_a_third(spark):
+    random.seed(11)
+    rows = [(1, random.randint(0, 900), i) for i in range(3000)]
+    rows += [(random.randint(2, 40), random.randint(0, 900), 3000 + i) for i in range(6000)]
+    rows += [(7, 5, 9000), (7, 5, 9001), (None, 3, 9002)]  # tied order values and a NULL key
+    df = spark.createDataFrame(rows, "g long, v long, i long").repartition(7)
+    cap = 1500
+    got = first_n_per_group(df, ["g"], [F.col("v"), F.col("i")], cap, "n")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    want = []
+    for g in {r[0] for r in rows}:
+        grp = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))[:cap]
+        want += [(*r, k + 1) for k, r in enumerate(grp)]
+    def key(r):
+        return (r[0] is None, r[0] or 0, r[1:])
+    assert sorted((tuple(r) for r in got.collect()), key=key) == sorted(want, key=key)
