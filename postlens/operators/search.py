@@ -9,6 +9,7 @@ one query per page.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +67,10 @@ def page_results(spark: SparkSession, ids: DataFrame, state_dir: str,
                  page_size: int = 1000) -> DataFrame:
     """Assign every result id to one page, newest first, resumable from ``state_dir``.
 
-    Each run writes its pages, then a cursor file naming the last page and its
-    lowest id; a run that stopped before its cursor was written is ignored, and
-    the next run resumes below the last committed cursor.
+    Each run writes its pages and page bounds into fresh folders, then a
+    cursor file naming those folders, the last page and its lowest id. A run
+    that stopped before its cursor was written is ignored (its folders are
+    never read), and the next run resumes below the last committed cursor.
     """
     runs = sorted(int(n[4:-5]) for n in list_dir(spark, f"{state_dir}/cursor")
                   if n.startswith("run-") and n.endswith(".json"))
@@ -83,16 +85,19 @@ def page_results(spark: SparkSession, ids: DataFrame, state_dir: str,
     ranked = with_global_position(remaining, [F.desc("id")], "_pos")
     pages = ranked.select("id", (F.lit(last_page + 1) + F.floor(F.col("_pos") / page_size))
                           .cast("bigint").alias("page"))
-    run_dir = f"{state_dir}/pages/run-{run}"
-    pages.write.mode("overwrite").parquet(run_dir)
+    attempt = uuid.uuid4().hex
+    run_dir = f"{state_dir}/pages/run-{run}-{attempt}"
+    pages.write.mode("errorifexists").parquet(run_dir)
     written = spark.read.parquet(run_dir)
     # Per-page boundaries: the persisted cursor of every page of this run.
     bounds = written.groupBy("page").agg(F.min("id").alias("lowest_id"), F.count("*").alias("ids"))
-    bounds.write.mode("overwrite").parquet(f"{state_dir}/bounds/run-{run}")
-    tail = bounds.orderBy(F.desc("page")).first()
+    bounds_dir = f"{state_dir}/bounds/run-{run}-{attempt}"
+    bounds.write.mode("errorifexists").parquet(bounds_dir)
+    tail = spark.read.parquet(bounds_dir).orderBy(F.desc("page")).first()
     state = {"last_page": int(tail.page) if tail else last_page,
-             "lowest_id": int(tail.lowest_id) if tail else cursor}
+             "lowest_id": int(tail.lowest_id) if tail else cursor,
+             "pages": run_dir, "bounds": bounds_dir}
     write_marker(spark, f"{state_dir}/cursor/run-{run}.json", json.dumps(state))
-    done = [f"{state_dir}/pages/run-{r}" for r in runs + [run]
-            if path_exists(spark, f"{state_dir}/pages/run-{r}")]
-    return spark.read.parquet(*done)
+    done = [json.loads(read_marker(spark, f"{state_dir}/cursor/run-{r}.json"))["pages"]
+            for r in runs] + [run_dir]
+    return spark.read.parquet(*[d for d in done if path_exists(spark, d)])

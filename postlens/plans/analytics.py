@@ -43,7 +43,7 @@ def sentiment_train(spark: SparkSession, root: str, model_dir: str | None = None
     held = F.col("item_id") % 5 == 0
     model = sentiment.train(corpus.where(~held))
     model_dir = model_dir or scratch_path(spark, "sentiment_model")
-    model.write().overwrite().save(model_dir)
+    model.write().save(model_dir)
     from pyspark.ml import PipelineModel
     saved = PipelineModel.load(model_dir)
     scored = sentiment.predict(saved, corpus.where(held).select("item_id", "sentiment", "text"))

@@ -85,13 +85,15 @@ def facet_key(spark: SparkSession, root: str) -> DataFrame:
 def collect_route_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write every post with a facet key, whole, as JSON into its facet folder.
 
+    ``out_dir`` must not exist yet: each collection run writes a new folder.
+
     Returns what the folders hold: one row per written record, id and facet.
     """
     terms = load_terms(tracked_terms(spark, root))
     p = posts(spark, root)
     routed = collect.route(p, terms).withColumn("value", post_record(p))
     out_dir = out_dir or scratch_path(spark, "collect_route")
-    write_faceted(routed, out_dir, mode="overwrite")
+    write_faceted(routed, out_dir, mode="errorifexists")
     back = read_faceted(spark, out_dir)
     return back.select(F.get_json_object("value", "$.id").cast("bigint").alias("id"), "facet")
 

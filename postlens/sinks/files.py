@@ -15,23 +15,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.ordering import with_global_position
-from postlens.sinks.tables import list_dir
+from postlens.sinks.tables import list_dir, read_versioned, replace_table
 
 _CHUNK = re.compile(r"^chunk=(\d+)$")
 
 
-def write_text(lines: DataFrame, out_dir: str, column: str = "value") -> None:
-    """Replace ``out_dir`` with one line per row; missing parent folders are created."""
-    lines.select(F.col(column).alias("value")).write.mode("overwrite").text(out_dir)
+def write_text(lines: DataFrame, out_dir: str, column: str = "value") -> str:
+    """Replace the text output ``out_dir`` with one line per row.
+
+    Each write commits a new version folder inside ``out_dir`` (missing parent
+    folders are created), and ``read_text`` reads the newest committed one, so
+    the output is replaced for readers while nothing already there is deleted.
+    Returns the folder written.
+    """
+    return replace_table(lines.select(F.col(column).alias("value")), out_dir, fmt="text")
 
 
 def read_text(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.text(out_dir)
+    """The lines of the newest committed version of a text output."""
+    return read_versioned(spark, out_dir, fmt="text")
 
 
 def write_faceted(records: DataFrame, out_dir: str, key: str = "facet",
                   value: str = "value", mode: str = "append") -> None:
-    """Write each record as one line into the partition folder of its key."""
+    """Write each record as one line into the partition folder of its key.
+
+    ``mode`` is ``append`` (add files beside earlier runs) or ``errorifexists``
+    (refuse a folder that is already there); nothing is ever replaced.
+    """
+    if mode not in ("append", "errorifexists"):
+        raise ValueError(f"write mode {mode!r} would remove files; use append or errorifexists")
     records.select(F.col(value).alias("value"), F.col(key)).write.mode(mode) \
         .partitionBy(key).text(out_dir)
 

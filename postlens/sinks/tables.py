@@ -64,11 +64,12 @@ def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared scratch area and read it back.
 
     Cuts lineage (executor loss then costs a re-read, not a recompute) and
-    fixes the values of non-deterministic columns for every later use.
+    fixes the values of non-deterministic columns for every later use. A
+    ``path`` that already exists is refused, never replaced.
     """
     spark = df.sparkSession
     target = path or scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -89,14 +90,14 @@ def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir}/v{found[-1]:08d}" if found else None
 
 
-def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame:
+def read_versioned(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame:
     path = latest_version_path(spark, table_dir)
     if path is None:
         raise FileNotFoundError(f"no committed version of table {table_dir}")
-    return spark.read.parquet(path)
+    return spark.read.format(fmt).load(path)
 
 
-def replace_table(df: DataFrame, table_dir: str) -> str:
+def replace_table(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
     """Replace a versioned table in one step by committing a new version folder.
 
     ``df`` may read the current version: the new one goes to a fresh folder, so
@@ -106,7 +107,7 @@ def replace_table(df: DataFrame, table_dir: str) -> str:
     found = [int(m.group(1)) for m in map(_VERSION.match, list_dir(spark, table_dir)) if m]
     nxt = (max(found) + 1) if found else 1
     path = f"{table_dir}/v{nxt:08d}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").format(fmt).save(path)
     return path
 
 

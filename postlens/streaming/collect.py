@@ -4,13 +4,15 @@ The feed is a folder (or glob) that receives Parquet files of posts in
 arrival order. Every query keeps its position in a checkpoint folder, and
 its output is written either by Spark's file sink (which commits each
 micro-batch exactly once through its metadata log) or by a ``foreachBatch``
-function that writes one idempotent output folder per batch id, so a
-restarted query neither loses nor repeats rows.
+function that writes each batch into a fresh folder and commits it with a
+marker naming that folder, so a restarted query neither loses nor repeats
+rows and never has to remove what an earlier attempt wrote.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from postlens.functions.jsonfmt import post_record
 from postlens.functions.terms import TermSet, facet_key, matches_terms
 from postlens.functions.dates import ts_lit, utc_instant
-from postlens.sinks.tables import list_dir, read_marker, write_marker
+from postlens.sinks.tables import (list_dir, path_exists, read_marker, read_versioned,
+                                   replace_table, write_marker)
 from postlens.sources.tables import POST_SCHEMA
 
 
@@ -108,7 +111,9 @@ class FirstN:
 
     Arrival order is (ingested_at, id, source). For each batch the number of
     rows received before it is stored under its batch id, so a replayed batch
-    takes exactly the same rows and rewrites the same output folder.
+    takes exactly the same rows. Kept rows go to a new folder per attempt; the
+    batch's marker, written last, names the committed folder, and ``output``
+    reads only committed folders. A replay of a committed batch writes nothing.
     """
 
     def __init__(self, n: int, keep, out_dir: str, state_dir: str):
@@ -124,23 +129,32 @@ class FirstN:
     def received(self, spark: SparkSession) -> int:
         return sum(s["received"] for s in self._states(spark).values())
 
+    def output(self, spark: SparkSession) -> DataFrame:
+        """The kept rows of every committed batch: id, ingested_at."""
+        folders = [s["folder"] for _, s in sorted(self._states(spark).items()) if s.get("folder")]
+        if not folders:
+            return spark.createDataFrame([], "id bigint, ingested_at timestamp")
+        return spark.read.parquet(*folders)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         states = self._states(spark)
-        if batch_id in states:
-            before = states[batch_id]["before"]
-        else:
-            before = sum(s["received"] for b, s in states.items() if b < batch_id)
+        state = states.get(batch_id)
+        if state is not None and (state.get("folder") is None
+                                  or path_exists(spark, f"{state['folder']}/_SUCCESS")):
+            return
+        before = sum(s["received"] for b, s in states.items() if b < batch_id)
         remaining = max(0, self.n - before)
-        take = 0
+        take, folder = 0, None
         if remaining:
             taken = batch.orderBy("ingested_at", "id", "source").limit(remaining).cache()
             take = taken.count()
-            taken.where(self.keep).select("id", "ingested_at").write.mode("overwrite") \
-                .parquet(f"{self.out_dir}/batch={batch_id}")
+            folder = f"{self.out_dir}/batch-{batch_id}-{uuid.uuid4().hex}"
+            taken.where(self.keep).select("id", "ingested_at").write.mode("errorifexists") \
+                .parquet(folder)
             taken.unpersist()
         write_marker(spark, f"{self.state_dir}/batch-{batch_id}.json",
-                     json.dumps({"before": before, "received": take}))
+                     json.dumps({"before": before, "received": take, "folder": folder}))
 
 
 def start_first_n(feed: DataFrame, terms: TermSet, n: int, out_dir: str, state_dir: str,
@@ -163,17 +177,25 @@ def run_first_n(spark: SparkSession, query: StreamingQuery, fn: FirstN,
 
 def start_progress(feed: DataFrame, out_dir: str, checkpoint: str,
                    trigger: str | None = None) -> StreamingQuery:
-    """Keep a running (posts, last_id) of the feed; each batch rewrites the one-row result."""
+    """Keep a running (posts, last_id) of the feed in the versioned table ``out_dir``.
+
+    Each batch commits the one-row totals as a new version; ``read_progress``
+    reads the newest.
+    """
     totals = feed.agg(F.count("*").alias("posts"), F.max("id").alias("last_id"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        replace_table(batch, out_dir)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
 
+def read_progress(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_versioned(spark, out_dir)
+
+
 # ------------------------------------------------------------------ dedup
 
 DEDUP_WINDOW_SECONDS = 24 * 3600
@@ -219,4 +241,5 @@ def wait(query: StreamingQuery) -> None:
 
 
 __all__ = ["read_feed", "append_to_files", "track_terms", "route_feed", "until_date", "run_until",
-           "FirstN", "start_first_n", "run_first_n", "start_progress", "dedup_feed", "wait"]
+           "FirstN", "start_first_n", "run_first_n", "start_progress", "read_progress", "dedup_feed",
+           "wait"]

@@ -60,7 +60,7 @@ def test_first_n_replay_takes_the_same_rows(spark):
     fn(b1, 1)
     fn(b1, 1)  # replay of batch 1 after a crash
     assert fn.received(spark) == 5
-    got = sorted(r.id for r in spark.read.parquet(out).collect())
+    got = sorted(r.id for r in fn.output(spark).collect())
     assert got == [0, 2, 4]  # of ids 0..4, those matching a term (#alphaTeam by substring)
 
 

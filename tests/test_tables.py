@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.session import local_os_path, scratch_path
-from postlens.sinks import backup
-from postlens.sinks.tables import (insert_unique, read_versioned, replace_table, upsert_columns,
-                                   versions)
+from postlens.sinks import backup, files
+from postlens.sinks.tables import (insert_unique, materialize, read_versioned, replace_table,
+                                   upsert_columns, versions)
 
 
 def test_replace_reads_its_own_input(spark):
@@ -71,3 +71,20 @@ def test_damaged_or_incomplete_backup_is_refused(spark):
     assert not os.path.exists(local_os_path(f"{db}/a"))
     with pytest.raises(backup.BackupError, match="incomplete"):
         backup.restore_database(spark, scratch_path(spark, "t-missing"), db)
+
+
+def test_writers_never_remove_what_a_path_already_holds(spark):
+    target = scratch_path(spark, "t-keep")
+    first = spark.createDataFrame([(1,)], "x long")
+    materialize(first, "unused", target)
+    with pytest.raises(Exception):
+        materialize(spark.createDataFrame([(2,)], "x long"), "unused", target)
+    assert [r.x for r in spark.read.parquet(target).collect()] == [1]
+    with pytest.raises(ValueError):
+        files.write_faceted(spark.createDataFrame([("v", "k")], "value string, facet string"),
+                            target, mode="overwrite")
+    text_dir = scratch_path(spark, "t-text-versions")
+    old = files.write_text(spark.createDataFrame([("old",)], "value string"), text_dir)
+    files.write_text(spark.createDataFrame([("new",)], "value string"), text_dir)
+    assert [r.value for r in files.read_text(spark, text_dir).collect()] == ["new"]
+    assert [r.value for r in spark.read.text(old).collect()] == ["old"]
