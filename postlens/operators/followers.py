@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import seconds_between, ts_lit
+from postlens.operators.joins import broadcast_if_small
 from postlens.operators.ordering import first_n_per_group
 
 INITIAL, FINAL = "initial", "final"
@@ -89,8 +90,8 @@ def followers_gained(edges: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def edges_of(edges: DataFrame, authors: DataFrame) -> DataFrame:
-    """Edges of the given accounts; ``authors`` is a bounded list and is broadcast."""
-    return edges.join(F.broadcast(authors.select("user_id")), "user_id", "left_semi")
+    """Edges of the given accounts; the account list is broadcast when its size allows."""
+    return edges.join(broadcast_if_small(authors.select("user_id")), "user_id", "left_semi")
 
 
 def follower_churn(authors: DataFrame, edges: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -101,8 +102,8 @@ def follower_churn(authors: DataFrame, edges: DataFrame, snapshots: DataFrame) -
     counts = (membership(edges_of(edges, authors)).groupBy("user_id").agg(
         F.count_if(F.col("in_initial") & ~F.col("in_final")).alias("lost"),
         F.count_if(F.col("in_final") & ~F.col("in_initial")).alias("gained")))
-    aligned = align_snapshots(snapshots).join(F.broadcast(authors.select("user_id")), "user_id",
-                                              "left_semi")
+    aligned = align_snapshots(snapshots).join(broadcast_if_small(authors.select("user_id")),
+                                              "user_id", "left_semi")
     both = F.coalesce(F.col("has_initial") & F.col("has_final"), F.lit(False))
     out = authors.select("user_id", "name").join(aligned, "user_id", "left").join(counts, "user_id", "left")
     return out.select(

@@ -1,0 +1,26 @@
+"""Joins against a small side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a key list that may be shipped whole to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       at_most: int | None = None) -> DataFrame:
+    """``small`` hinted for broadcast when it holds at most ``max_rows`` rows.
+
+    ``at_most`` is a bound the caller's plan already guarantees (a ``limit(n)``
+    on it); within ``max_rows`` it is trusted without a job. Otherwise at most
+    ``max_rows + 1`` rows are counted. A larger side is returned unhinted, so
+    the join shuffles both sides (and adaptive execution may still choose a
+    broadcast from the measured size).
+    """
+    if at_most is not None and at_most <= max_rows:
+        return F.broadcast(small)
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small

@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.operators.joins import broadcast_if_small
 from postlens.operators.ordering import allow_group_limit, first_n_per_group
 from postlens.operators.posts import earliest_copies, originals, private_users
 
-# A chosen-user list up to this size is broadcast to the post scan.
-MAX_BROADCAST_USERS = 1_000_000
-
-
 def distinct_users(posts: DataFrame) -> DataFrame:
     """One row per posting user: user_id, name (screen name on their lowest-id row)."""
     first = F.min(F.struct(F.col("id"), F.col("user.screen_name").alias("name"))).alias("f")
@@ -25,9 +22,8 @@ def limit_users(users: DataFrame, n: int) -> DataFrame:
 
 
 def chosen(users: DataFrame, n: int) -> DataFrame:
-    if n > MAX_BROADCAST_USERS:
-        return limit_users(users, n)
-    return F.broadcast(limit_users(users, n))
+    """The ``n`` first users, broadcast to the post scan when the list is small enough."""
+    return broadcast_if_small(limit_users(users, n), at_most=n)
 
 
 def join_user_posts(posts: DataFrame, users: DataFrame, n: int) -> DataFrame:
@@ -63,7 +59,7 @@ def timeline_batch(posts: DataFrame, n_users: int, per_user: int) -> tuple[DataF
     private = private_users(posts)
     skipped = picked.join(private, "user_id", "left_semi")
     keep = picked.join(private, "user_id", "left_anti")
-    keep = F.broadcast(keep) if n_users <= MAX_BROADCAST_USERS else keep
+    keep = broadcast_if_small(keep, at_most=n_users)
     orig = earliest_copies(originals(posts)).select(
         F.col("id").alias("post_id"), F.col("user.id").alias("user_id"), "text")
     capped = first_n_per_group(orig.join(keep, "user_id"), ["user_id"], [F.desc("post_id")],

@@ -78,3 +78,19 @@ def test_first_n_per_group_with_one_group_holding_a_third(spark):
     def key(r):
         return (r[0] is None, r[0] or 0, r[1:])
     assert sorted((tuple(r) for r in got.collect()), key=key) == sorted(want, key=key)
+
+
+def test_broadcast_only_below_the_checked_size(spark):
+    from postlens.operators.joins import broadcast_if_small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 500).withColumnRenamed("id", "k")
+        keys = spark.range(0, 50).withColumnRenamed("id", "k")
+        small_join = big.join(broadcast_if_small(keys, max_rows=100), "k", "left_semi")
+        large_join = big.join(broadcast_if_small(keys, max_rows=10), "k", "left_semi")
+        assert "BroadcastHashJoin" in small_join._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in large_join._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.k for r in small_join.collect()) == sorted(r.k for r in large_join.collect())
+        assert sorted(r.k for r in large_join.collect()) == list(range(50))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
