@@ -68,7 +68,13 @@ def lexical_diversity(spark: SparkSession, root: str, table_dir: str | None = No
 
 
 def diversity_histogram(spark: SparkSession, root: str, bins: int = BINS) -> DataFrame:
-    return lexical.histogram(spark, diversity_table(spark, root), "lexical_diversity", bins)
+    """Equal-width bins of the stored diversity table.
+
+    The table is computed and stored once, so the range pass and the binning
+    pass both read the stored values instead of tokenizing every post twice.
+    """
+    stored = lexical_diversity(spark, root).select("lexical_diversity")
+    return lexical.histogram(spark, stored, "lexical_diversity", bins)
 
 
 def user_vocabulary(spark: SparkSession, root: str) -> DataFrame:
