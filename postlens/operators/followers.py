@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.dates import seconds_between, ts_lit
 from postlens.operators.joins import broadcast_if_small
-from postlens.operators.ordering import first_n_per_group
+from postlens.operators.ordering import first_n_per_group, with_group_position
 
 INITIAL, FINAL = "initial", "final"
 
@@ -59,6 +59,25 @@ def collect_followers(edges: DataFrame) -> DataFrame:
                     F.size("_l").cast("bigint").alias("n")))
 
 
+def paged_followers(edges: DataFrame, page_size: int) -> DataFrame:
+    """Each (user_id, tag) list in feed order, split into pages of ``page_size`` ids.
+
+    Whole-row copies count once; ties on ``pos`` go to the smaller follower
+    id. Positions come from ``with_group_position``, so the largest account is
+    spread over many tasks, and every page array holds at most ``page_size``
+    ids. Returns user_id, tag, page (from 1), first (the list position of the
+    page's first id, from 1), followers and n.
+    """
+    placed = with_group_position(edges.dropDuplicates(), ["user_id", "tag"],
+                                 [F.col("pos"), F.col("follower_id")], "_k")
+    paged = placed.withColumn("page", (F.floor(F.col("_k") / page_size) + 1).cast("bigint"))
+    items = F.array_sort(F.collect_list(F.struct("_k", "follower_id")))
+    return (paged.groupBy("user_id", "tag", "page").agg(items.alias("_l"))
+            .select("user_id", "tag", "page", (F.col("_l")[0]["_k"] + 1).alias("first"),
+                    F.transform("_l", lambda x: x["follower_id"]).alias("followers"),
+                    F.size("_l").cast("bigint").alias("n")))
+
+
 def cap_followers_per_user(edges: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows per (user_id, tag) in feed order, numbered from 1."""
     return first_n_per_group(edges.dropDuplicates(), ["user_id", "tag"],

@@ -61,6 +61,35 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos")
                   .drop("_part", "_local", "_offset"))
 
 
+def with_group_position(df: DataFrame, keys: list[str], order: list[Column],
+                        name: str = "pos") -> DataFrame:
+    """Add ``name``: the 0-based position of each row inside its ``keys`` group in ``order``.
+
+    A window partitioned by ``keys`` would sort a hot group in one task. Here
+    the rows are range-partitioned on (keys, order), so a large group spans
+    several partitions; each run of a group inside one partition is counted,
+    the runs of a group are summed in partition order (a group has at most one
+    run per partition), and each row adds its offset inside its run. NULL keys
+    form their own group. Rows equal in keys and order get distinct, arbitrary
+    positions.
+    """
+    mid = F.monotonically_increasing_id()
+    placed = (df.orderBy(*[F.col(k).asc() for k in keys], *order)
+                .withColumn("_part", F.shiftright(mid, 33))
+                .withColumn("_local", mid.bitwiseAND(F.lit(_LOW_BITS))))
+    placed = materialize(placed, "group-positions")
+    runs = placed.groupBy("_part", *keys).agg(F.count("*").alias("_n"),
+                                              F.min("_local").alias("_start"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(F.col("_part").alias("_rp"), *[F.col(k).alias(f"_r_{k}") for k in keys],
+                       "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    cond = [F.col("_part") == F.col("_rp")] + [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    return (placed.join(runs, cond)
+                  .withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_start"))
+                              .cast("bigint"))
+                  .drop("_part", "_local", "_rp", "_start", "_offset", *[f"_r_{k}" for k in keys]))
+
+
 def kth_smallest(values: DataFrame, column: str, k: int):
     """The ``k``-th smallest (0-based) value of ``column``, found by one distributed sort."""
     ranked = with_global_position(values.select(column), [F.col(column).asc()], "_k")

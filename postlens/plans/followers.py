@@ -18,6 +18,8 @@ from postlens.sinks.tables import append_records, read_versioned, replace_table,
 from postlens.sources.tables import follower_edges, snapshots
 
 FOLLOWER_CAP = 10_000
+# Follower ids per page of a paged list (the size of one follower-list fetch).
+FOLLOWER_PAGE = 5_000
 SNAPSHOT_TAG = "initial"
 SNAPSHOT_AS_OF = "2031-03-29T06:00:00+00:00"
 
@@ -39,6 +41,11 @@ def collect_followers(spark: SparkSession, root: str) -> DataFrame:
     return fo.collect_followers(follower_edges(spark, root))
 
 
+def collect_followers_paged(spark: SparkSession, root: str, page_size: int = FOLLOWER_PAGE) -> DataFrame:
+    """Every follower list in feed order as pages of ``page_size`` ids, so no list is built whole."""
+    return fo.paged_followers(follower_edges(spark, root), page_size)
+
+
 def cap_followers_per_user(spark: SparkSession, root: str, n: int = FOLLOWER_CAP) -> DataFrame:
     return fo.cap_followers_per_user(follower_edges(spark, root), n)
 
@@ -131,6 +138,14 @@ SELECT user_id, tag, list(follower_id ORDER BY pos, follower_id) AS followers, C
 FROM (SELECT DISTINCT * FROM follower_edges) GROUP BY user_id, tag
 """
 
+COLLECT_FOLLOWERS_PAGED_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM follower_edges),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id, tag ORDER BY pos, follower_id) - 1 AS k FROM d)
+SELECT user_id, tag, CAST(k // {FOLLOWER_PAGE} + 1 AS BIGINT) AS page, CAST(min(k) + 1 AS BIGINT) AS first,
+       list(follower_id ORDER BY k) AS followers, CAST(count(*) AS BIGINT) AS n
+FROM r GROUP BY user_id, tag, k // {FOLLOWER_PAGE}
+"""
+
 CAP_FOLLOWERS_PER_USER_SQL = f"""
 SELECT * FROM (
   SELECT user_id, tag, follower_id, pos,

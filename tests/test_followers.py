@@ -86,3 +86,25 @@ def test_collect_followers_in_feed_order(spark):
     e = e.unionByName(e.where(F.col("pos") == 1))  # a row stored twice whole
     r = fo.collect_followers(e).first()
     assert r.followers == [9, 7, 9] and r.n == 3
+
+
+def test_paged_lists_join_back_to_the_whole_list(spark):
+    import random
+    random.seed(5)
+    hot = [random.randint(1, 400) for _ in range(3000)]  # one account with a third of all rows
+    lists = [(1, "initial", hot), (1, "final", hot[:10])]
+    lists += [(u, "initial", [random.randint(1, 50) for _ in range(random.randint(0, 40))])
+              for u in range(2, 150)]
+    e = edges(spark, lists).repartition(5)
+    e = e.unionByName(e.where(F.col("pos") == 3))  # rows stored twice whole
+    pages = fo.paged_followers(e, 250).collect()
+    whole = {(r.user_id, r.tag): r.followers for r in fo.collect_followers(e).collect()}
+    got = {}
+    for r in sorted(pages, key=lambda r: (r.user_id, r.tag, r.page)):
+        got.setdefault((r.user_id, r.tag), []).append(r)
+    assert set(got) == set(whole)
+    for key, ps in got.items():
+        assert [p.page for p in ps] == list(range(1, len(ps) + 1))
+        assert all(p.n == len(p.followers) <= 250 for p in ps)
+        assert [p.first for p in ps] == [1 + 250 * i for i in range(len(ps))]
+        assert [f for p in ps for f in p.followers] == whole[key]

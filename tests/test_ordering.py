@@ -94,3 +94,18 @@ def test_broadcast_only_below_the_checked_size(spark):
         assert sorted(r.k for r in large_join.collect()) == list(range(50))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_group_positions_equal_a_sort_per_group(spark):
+    from postlens.operators.ordering import with_group_position
+    random.seed(13)
+    rows = [(1, random.randint(0, 99), i) for i in range(3000)]  # a third of the rows in one group
+    rows += [(random.randint(2, 30), random.randint(0, 99), 3000 + i) for i in range(6000)]
+    rows += [(None, 4, 9000), (None, 1, 9001)]  # NULL key forms its own group
+    df = spark.createDataFrame(rows, "g long, v long, i long").repartition(6)
+    got = {r.i: r.k for r in with_group_position(df, ["g"], [F.col("v"), F.col("i")], "k").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        grp = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
+        want.update({r[2]: k for k, r in enumerate(grp)})
+    assert got == want
