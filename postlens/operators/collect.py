@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from postlens.functions.dates import days_between, utc_date
 from postlens.functions.terms import MAX_TERMS, TermSet, facet_key, matches_term, matches_terms
+from postlens.functions.text import index_terms
+from postlens.operators.ordering import first_n_per_group
+from postlens.operators.posts import earliest_copies
 
 
 def filter_terms(posts: DataFrame, terms: TermSet) -> DataFrame:
@@ -57,3 +60,21 @@ def ingest_progress(posts: DataFrame, since) -> DataFrame:
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select("day", "posts", days_between(start, F.col("day")).alias("days_elapsed"),
                         F.sum("posts").over(running).cast("bigint").alias("cumulative"))
+
+
+def top_terms_by_day(posts: DataFrame, terms: TermSet, k: int = 20) -> DataFrame:
+    """Per UTC day, the ``k`` index terms found in most routed posts, ranked from 1.
+
+    Each post id counts once (its earliest landed copy) and only if it has a
+    facet key; a term counts once per post. Ties go to the smaller term. The
+    (day, term) counts are partially aggregated before the shuffle and the
+    per-day top-k is a partial group limit, so a busy day or a common word
+    stays spread over many tasks.
+    """
+    docs = earliest_copies(posts.select("id", "created_at", "text", "ingested_at", "source", "user"))
+    words = route(docs, terms).select(
+        utc_date(F.col("created_at")).alias("day"),
+        F.explode(F.array_distinct(index_terms(F.col("text")))).alias("term"))
+    counts = words.groupBy("day", "term").agg(F.count("*").alias("posts"))
+    ranked = first_n_per_group(counts, ["day"], [F.desc("posts"), F.asc("term")], k, "rank")
+    return ranked.select("day", "rank", "term", "posts")

@@ -23,6 +23,7 @@ SINCE = "2031-03-08"
 UNTIL = "2031-03-22"
 PAGE_SIZE = 1000
 RANGE_START = "2031-03-01"
+TOP_TERMS = 20
 
 
 def filter_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -98,6 +99,12 @@ def collect_route_batch(spark: SparkSession, root: str, out_dir: str | None = No
     return back.select(F.get_json_object("value", "$.id").cast("bigint").alias("id"), "facet")
 
 
+def top_terms_by_day(spark: SparkSession, root: str, k: int = TOP_TERMS) -> DataFrame:
+    """The most frequent index terms per day among routed posts, for tuning the tracked list."""
+    terms = load_terms(tracked_terms(spark, root))
+    return collect.top_terms_by_day(posts(spark, root), terms, k)
+
+
 def facet_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     terms = load_terms(tracked_terms(spark, root))
     return collect.facet_daily_counts(posts(spark, root), terms)
@@ -222,6 +229,30 @@ SELECT facet, CAST(timezone('UTC', created_at) AS DATE) AS day, CAST(count(*) AS
 FROM keyed WHERE facet IS NOT NULL GROUP BY 1, 2
 """
 
+TOP_TERMS_BY_DAY_SQL = f"""
+WITH {_PATTERN},
+docs AS (
+  SELECT id, created_at, text FROM (
+    SELECT id, created_at, text,
+           row_number() OVER (PARTITION BY id ORDER BY ingested_at, source,
+                              "user".followers_count NULLS FIRST, text NULLS FIRST) AS rn
+    FROM posts)
+  WHERE rn = 1),
+routed AS (
+  SELECT id, created_at, text FROM docs, pat
+  WHERE len(list_filter(regexp_extract_all(text, pat.p, 0), lambda x: length(x) > 0)) > 0),
+words AS (
+  SELECT DISTINCT day, id, term FROM (
+    SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, id,
+           lower(unnest(regexp_split_to_array(text, '[^A-Za-z0-9_]+'))) AS term
+    FROM routed)
+  WHERE term <> ''),
+counts AS (SELECT day, term, CAST(count(*) AS BIGINT) AS posts FROM words GROUP BY day, term)
+SELECT day, CAST(rank AS BIGINT) AS rank, term, posts FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, term) AS rank FROM counts)
+WHERE rank <= {TOP_TERMS}
+"""
+
 INGEST_PROGRESS_SQL = f"""
 WITH d AS (SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, count(*) AS posts FROM posts GROUP BY 1)
 SELECT day, CAST(posts AS BIGINT) AS posts,

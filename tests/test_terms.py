@@ -59,3 +59,23 @@ def test_term_counts_include_inactive_terms_and_count_ids_once(spark):
         "term_id long, term string, is_pattern boolean, active boolean")
     got = {r.term_id: r.posts for r in term_match_counts(posts, tracked).collect()}
     assert got == {1: 1, 2: 1, 3: 0}
+
+
+def test_top_terms_by_day_counts_each_routed_post_once(spark):
+    import datetime as dt
+    from postlens.operators.collect import top_terms_by_day
+    d1 = dt.datetime(2031, 3, 10, 23, 30, tzinfo=dt.timezone.utc)
+    d2 = dt.datetime(2031, 3, 11, 0, 30, tzinfo=dt.timezone.utc)
+    rows = [
+        post(1, "#Tide go go", created_at=d1),
+        post(1, "#tide copy", created_at=d1, ingested_at=d1 + dt.timedelta(hours=1)),  # later copy
+        post(2, "GO #tide win", created_at=d1),
+        post(3, "go without a tag", created_at=d1),   # not routed
+        post(4, None, created_at=d1),                  # NULL text
+        post(5, "#tide win", created_at=d2),
+    ]
+    terms = TermSet.of(["#tide"])
+    got = [(str(r.day), r.rank, r.term, r.posts)
+           for r in top_terms_by_day(make_posts(spark, rows), terms, k=2).orderBy("day", "rank").collect()]
+    assert got == [("2031-03-10", 1, "go", 2), ("2031-03-10", 2, "tide", 2),
+                   ("2031-03-11", 1, "tide", 1), ("2031-03-11", 2, "win", 1)]
