@@ -4,6 +4,10 @@ A table is a folder of Parquet files. Replacing a table never rewrites the
 folder a reader may be using: each replace writes a new ``v<N>`` version
 folder, and readers take the highest version whose write committed (Spark
 writes ``_SUCCESS`` last). That gives readers either the old or the new table.
+
+Dropping a table commits a version that holds only a ``_DROPPED`` marker:
+readers then find no table, a later replace brings it back, and no file is
+deleted (reclaiming old versions is left to the storage's own retention).
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 from postlens.session import scratch_path
 
 _VERSION = re.compile(r"^v(\d{8})$")
+DROPPED = "_DROPPED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -90,23 +95,52 @@ def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir}/v{found[-1]:08d}" if found else None
 
 
+def table_exists(spark: SparkSession, table_dir: str) -> bool:
+    """True when the newest committed version of the table is not a drop."""
+    path = latest_version_path(spark, table_dir)
+    return path is not None and not path_exists(spark, f"{path}/{DROPPED}")
+
+
 def read_versioned(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame:
     path = latest_version_path(spark, table_dir)
     if path is None:
         raise FileNotFoundError(f"no committed version of table {table_dir}")
+    if path_exists(spark, f"{path}/{DROPPED}"):
+        raise FileNotFoundError(f"table {table_dir} was dropped")
     return spark.read.format(fmt).load(path)
 
 
+def _next_version_path(spark: SparkSession, table_dir: str) -> str:
+    found = [int(m.group(1)) for m in map(_VERSION.match, list_dir(spark, table_dir)) if m]
+    return f"{table_dir}/v{(max(found) + 1) if found else 1:08d}"
+
+
+def drop_table(spark: SparkSession, table_dir: str) -> bool:
+    """Drop a versioned table if it exists; returns whether it existed."""
+    if not table_exists(spark, table_dir):
+        return False
+    path = _next_version_path(spark, table_dir)
+    write_marker(spark, f"{path}/{DROPPED}", "")
+    write_marker(spark, f"{path}/_SUCCESS", "")
+    return True
+
+
+def drop_database(spark: SparkSession, database_dir: str) -> list[str]:
+    """Drop every versioned table under ``database_dir``; returns the names dropped."""
+    dropped = []
+    for name in sorted(list_dir(spark, database_dir)):
+        if drop_table(spark, f"{database_dir}/{name}"):
+            dropped.append(name)
+    return dropped
+
+
 def replace_table(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
     """Replace a versioned table in one step by committing a new version folder.
 
     ``df`` may read the current version: the new one goes to a fresh folder, so
     a job never overwrites its own input.
     """
-    spark = df.sparkSession
-    found = [int(m.group(1)) for m in map(_VERSION.match, list_dir(spark, table_dir)) if m]
-    nxt = (max(found) + 1) if found else 1
-    path = f"{table_dir}/v{nxt:08d}"
+    path = _next_version_path(df.sparkSession, table_dir)
     df.write.mode("errorifexists").format(fmt).save(path)
     return path
 

@@ -88,3 +88,19 @@ def test_writers_never_remove_what_a_path_already_holds(spark):
     files.write_text(spark.createDataFrame([("new",)], "value string"), text_dir)
     assert [r.value for r in files.read_text(spark, text_dir).collect()] == ["new"]
     assert [r.value for r in spark.read.text(old).collect()] == ["old"]
+
+
+def test_drop_hides_a_table_without_deleting_files(spark):
+    from postlens.sinks.tables import drop_database, drop_table, table_exists
+    db = scratch_path(spark, "t-db")
+    assert not table_exists(spark, f"{db}/users") and not drop_table(spark, f"{db}/users")
+    first = replace_table(spark.createDataFrame([(1,)], "x long"), f"{db}/users")
+    replace_table(spark.createDataFrame([(2,)], "x long"), f"{db}/posts")
+    assert drop_table(spark, f"{db}/users") and not table_exists(spark, f"{db}/users")
+    with pytest.raises(FileNotFoundError):
+        read_versioned(spark, f"{db}/users")
+    assert [r.x for r in spark.read.parquet(first).collect()] == [1]
+    replace_table(spark.createDataFrame([(3,)], "x long"), f"{db}/users")
+    assert [r.x for r in read_versioned(spark, f"{db}/users").collect()] == [3]
+    assert drop_database(spark, db) == ["posts", "users"]
+    assert not table_exists(spark, f"{db}/posts") and not table_exists(spark, f"{db}/users")
