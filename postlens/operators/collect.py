@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import days_between, utc_date
@@ -17,13 +19,17 @@ def filter_terms(posts: DataFrame, terms: TermSet) -> DataFrame:
     return posts.where(matches_terms(F.col("text"), terms))
 
 
-def with_facet(posts: DataFrame, terms: TermSet, name: str = "facet") -> DataFrame:
-    return posts.withColumn(name, facet_key(F.col("text"), terms))
+def with_facet(posts: DataFrame, terms: TermSet, name: str = "facet",
+               classify: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Adds the facet key of each post; ``classify`` (text -> key or NULL) replaces the term key."""
+    key = classify(F.col("text")) if classify is not None else facet_key(F.col("text"), terms)
+    return posts.withColumn(name, key)
 
 
-def route(posts: DataFrame, terms: TermSet) -> DataFrame:
+def route(posts: DataFrame, terms: TermSet,
+          classify: Callable[[Column], Column] | None = None) -> DataFrame:
     """Posts that have a facet key, with the key in ``facet``."""
-    return with_facet(posts, terms).where(F.col("facet").isNotNull())
+    return with_facet(posts, terms, classify=classify).where(F.col("facet").isNotNull())
 
 
 def term_match_counts(posts: DataFrame, tracked_terms: DataFrame) -> DataFrame:

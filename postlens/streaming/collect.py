@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -58,9 +59,15 @@ def track_terms(feed: DataFrame, terms: TermSet) -> DataFrame:
     return feed.where(matches_terms(F.col("text"), terms))
 
 
-def route_feed(feed: DataFrame, terms: TermSet) -> DataFrame:
-    """Whole posts as JSON (``value``) with their facet key; posts without a key are dropped."""
-    keyed = feed.withColumn("facet", facet_key(F.col("text"), terms)).where(F.col("facet").isNotNull())
+def route_feed(feed: DataFrame, terms: TermSet,
+               classify: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Whole posts as JSON (``value``) with their facet key; posts without a key are dropped.
+
+    ``classify`` maps the text column to a key column (NULL for no key) in
+    place of the tracked-term facet key.
+    """
+    key = classify(F.col("text")) if classify is not None else facet_key(F.col("text"), terms)
+    keyed = feed.withColumn("facet", key).where(F.col("facet").isNotNull())
     return keyed.select(post_record(feed).alias("value"), "facet")
 
 

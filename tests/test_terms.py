@@ -79,3 +79,15 @@ def test_top_terms_by_day_counts_each_routed_post_once(spark):
            for r in top_terms_by_day(make_posts(spark, rows), terms, k=2).orderBy("day", "rank").collect()]
     assert got == [("2031-03-10", 1, "go", 2), ("2031-03-10", 2, "tide", 2),
                    ("2031-03-11", 1, "tide", 1), ("2031-03-11", 2, "win", 1)]
+
+
+def test_route_with_a_custom_classifier(spark):
+    from postlens.operators.collect import route
+    rows = [post(1, "short"), post(2, "a much longer text"), post(3, None)]
+
+    def by_length(text):
+        return F.when(F.length(text) > 10, F.lit("long"))
+
+    got = sorted((r.id, r.facet) for r in route(make_posts(spark, rows), TermSet.of([]), by_length)
+                 .select("id", "facet").collect())
+    assert got == [(2, "long")]
