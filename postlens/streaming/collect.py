@@ -209,18 +209,26 @@ DEDUP_WINDOW_SECONDS = 24 * 3600
 
 
 def _first_copy(window_us: int):
+    """Per key: keep a copy unless it lands within ``window_us`` after the last kept one."""
     def keep_first(key, frames, state):
         if state.hasTimedOut:
             state.remove()
             return
         rows = pd.concat(list(frames), ignore_index=True)
-        if state.exists or rows.empty:
+        if rows.empty:
             return
-        first = rows.sort_values("_at_us", kind="stable").iloc[[0]]
-        at_us = int(first["_at_us"].iloc[0])
-        state.update((at_us,))
-        state.setTimeoutTimestamp(at_us // 1000 + window_us // 1000)
-        yield first.drop(columns=["_at_us"])
+        rows = rows.sort_values("_at_us", kind="stable").reset_index(drop=True)
+        last = int(state.get[0]) if state.exists else None
+        kept = []
+        for i, at_us in enumerate(rows["_at_us"]):
+            if last is None or int(at_us) > last + window_us:
+                kept.append(i)
+                last = int(at_us)
+        if not kept:
+            return
+        state.update((last,))
+        state.setTimeoutTimestamp(last // 1000 + window_us // 1000)
+        yield rows.iloc[kept].drop(columns=["_at_us"])
     return keep_first
 
 

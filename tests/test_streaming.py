@@ -84,3 +84,19 @@ def test_dedup_keeps_first_copy_within_a_day(spark):
     got = sorted((r.id, r.ingested_at.replace(tzinfo=None)) for r in spark.read.parquet(out).collect())
     assert got[0] == (1, at(0).replace(tzinfo=None)) and (2, at(1).replace(tzinfo=None)) in got
     assert all(not (i == 1 and t == at(5).replace(tzinfo=None)) for i, t in got)
+
+
+def test_dedup_window_restarts_after_a_day(spark):
+    feed, out, ckpt = (scratch_path(spark, n) for n in ("t-feed", "t-out", "t-ckpt"))
+    waves = [[post(1, "a", ingested_at=at(0)), post(3, "c", ingested_at=at(2)),
+              post(1, "a", ingested_at=at(23))],
+             [post(3, "c", ingested_at=at(26)), post(3, "c", ingested_at=at(27)),
+              post(1, "a", ingested_at=at(30))],
+             [post(1, "a", ingested_at=at(80)), post(1, "a", ingested_at=at(81))]]
+    for i, wave in enumerate(waves):  # waves land in ingested_at order
+        land(spark, feed, i, wave)
+    flat = sc.read_feed(spark, f"{feed}/wave-*", 1).select("id", "ingested_at")
+    sc.wait(sc.append_to_files(sc.dedup_feed(flat), out, ckpt))
+    got = sorted((r.id, r.ingested_at.replace(tzinfo=None)) for r in spark.read.parquet(out).collect())
+    want = [(1, at(0)), (1, at(30)), (1, at(80)), (3, at(2)), (3, at(27))]  # 26 is exactly a day
+    assert got == [(i, t.replace(tzinfo=None)) for i, t in want]
