@@ -116,9 +116,10 @@ def run_until(query: StreamingQuery, until, lateness_seconds: float | None,
 class FirstN:
     """A ``foreachBatch`` function that receives the first ``n`` rows of the feed.
 
-    Arrival order is (ingested_at, id, source). For each batch the number of
-    rows received before it is stored under its batch id, so a replayed batch
-    takes exactly the same rows. Kept rows go to a new folder per attempt; the
+    Arrival order is (ingested_at, id, source). Each batch's marker stores the
+    rows received before it and the running total through it, so a batch reads
+    one earlier marker (not all of them) and a replayed batch takes exactly the
+    same rows. Kept rows go to a new folder per attempt; the
     batch's marker, written last, names the committed folder, and ``output``
     reads only committed folders. A replay of a committed batch writes nothing.
     """
@@ -126,31 +127,38 @@ class FirstN:
     def __init__(self, n: int, keep, out_dir: str, state_dir: str):
         self.n, self.keep, self.out_dir, self.state_dir = n, keep, out_dir, state_dir
 
-    def _states(self, spark: SparkSession) -> dict[int, dict]:
-        found = {}
-        for name in list_dir(spark, self.state_dir):
-            if name.startswith("batch-") and name.endswith(".json"):
-                found[int(name[6:-5])] = json.loads(read_marker(spark, f"{self.state_dir}/{name}"))
-        return found
+    def _batch_ids(self, spark: SparkSession) -> list[int]:
+        return sorted(int(name[6:-5]) for name in list_dir(spark, self.state_dir)
+                      if name.startswith("batch-") and name.endswith(".json"))
+
+    def _state(self, spark: SparkSession, batch_id: int) -> dict | None:
+        text = read_marker(spark, f"{self.state_dir}/batch-{batch_id}.json")
+        return None if text is None else json.loads(text)
+
+    def _total_before(self, spark: SparkSession, batch_id: int) -> int:
+        """Rows received by the batches before ``batch_id``, from the latest of their markers."""
+        earlier = [b for b in self._batch_ids(spark) if b < batch_id]
+        return self._state(spark, earlier[-1])["total"] if earlier else 0
 
     def received(self, spark: SparkSession) -> int:
-        return sum(s["received"] for s in self._states(spark).values())
+        ids = self._batch_ids(spark)
+        return self._state(spark, ids[-1])["total"] if ids else 0
 
     def output(self, spark: SparkSession) -> DataFrame:
         """The kept rows of every committed batch: id, ingested_at."""
-        folders = [s["folder"] for _, s in sorted(self._states(spark).items()) if s.get("folder")]
+        states = [self._state(spark, b) for b in self._batch_ids(spark)]
+        folders = [s["folder"] for s in states if s.get("folder")]
         if not folders:
             return spark.createDataFrame([], "id bigint, ingested_at timestamp")
         return spark.read.parquet(*folders)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        states = self._states(spark)
-        state = states.get(batch_id)
+        state = self._state(spark, batch_id)
         if state is not None and (state.get("folder") is None
                                   or path_exists(spark, f"{state['folder']}/_SUCCESS")):
             return
-        before = sum(s["received"] for b, s in states.items() if b < batch_id)
+        before = self._total_before(spark, batch_id)
         remaining = max(0, self.n - before)
         take, folder = 0, None
         if remaining:
@@ -161,7 +169,8 @@ class FirstN:
                 .parquet(folder)
             taken.unpersist()
         write_marker(spark, f"{self.state_dir}/batch-{batch_id}.json",
-                     json.dumps({"before": before, "received": take, "folder": folder}))
+                     json.dumps({"before": before, "received": take, "total": before + take,
+                                 "folder": folder}))
 
 
 def start_first_n(feed: DataFrame, terms: TermSet, n: int, out_dir: str, state_dir: str,
