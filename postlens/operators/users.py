@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from postlens.operators.joins import broadcast_if_small
 from postlens.operators.ordering import allow_group_limit, first_n_per_group
-from postlens.operators.posts import earliest_copies, originals, private_users
+from postlens.operators.posts import earliest_copies, originals
+from postlens.sinks.tables import materialize
 
 def distinct_users(posts: DataFrame) -> DataFrame:
     """One row per posting user: user_id, name (screen name on their lowest-id row)."""
@@ -16,21 +17,53 @@ def distinct_users(posts: DataFrame) -> DataFrame:
             .select("user_id", F.col("f.name").alias("name")))
 
 
-def limit_users(users: DataFrame, n: int) -> DataFrame:
-    """The ``n`` smallest user ids (a bounded top-k)."""
-    return users.where(F.col("user_id").isNotNull()).orderBy("user_id").limit(n)
+def _by_users(posts: DataFrame, users: DataFrame, at_most: int | None) -> DataFrame:
+    """Rows of ``posts`` whose author is in ``users`` (user_id)."""
+    keys = broadcast_if_small(users.select("user_id"), at_most=at_most)
+    return posts.join(keys, F.col("user.id") == F.col("user_id"), "left_semi")
 
 
-def chosen(users: DataFrame, n: int) -> DataFrame:
-    """The ``n`` first users, broadcast to the post scan when the list is small enough."""
-    return broadcast_if_small(limit_users(users, n), at_most=n)
+def first_user_ids(posts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` smallest posting user ids: a hash aggregate of one long column, then a top-k."""
+    return (posts.select(F.col("user.id").alias("user_id")).where(F.col("user_id").isNotNull())
+            .distinct().orderBy("user_id").limit(n))
 
 
-def join_user_posts(posts: DataFrame, users: DataFrame, n: int) -> DataFrame:
+def first_users(posts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` smallest posting user ids: user_id, name, private.
+
+    The ids come from a hash aggregate of one long column and a bounded
+    top-k; names (screen name on the user's lowest-id row) and the private
+    flag (any row marked protected) are then computed from those users' rows
+    only, instead of building the whole user table first.
+    """
+    ids = materialize(first_user_ids(posts, n), "first-users")
+    first = F.min(F.struct(F.col("id"), F.col("user.screen_name").alias("name"))).alias("f")
+    private = F.max(F.coalesce(F.col("user.protected"), F.lit(False))).alias("private")
+    return (_by_users(posts, ids, n).groupBy(F.col("user.id").alias("user_id")).agg(first, private)
+            .select("user_id", F.col("f.name").alias("name"), "private"))
+
+
+def originals_of(posts: DataFrame, users: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The earliest original copy of every post id that has an original copy by one of ``users``.
+
+    All original copies of those ids are kept before the earliest is chosen,
+    so the choice is the same as over the whole archive; only the chosen
+    users' ids are deduplicated, not every post. Returns post_id, user_id, text.
+    """
+    orig = originals(posts)
+    ids = materialize(_by_users(orig, users, at_most).select("id").distinct(), "user-post-ids")
+    copies = orig.join(broadcast_if_small(ids), "id", "left_semi")
+    return earliest_copies(copies).select(F.col("id").alias("post_id"),
+                                          F.col("user.id").alias("user_id"), "text")
+
+
+def join_user_posts(posts: DataFrame, n: int) -> DataFrame:
     """Original posts (earliest copy per id) of the ``n`` first users, named from the user table."""
-    orig = earliest_copies(originals(posts)).select(
-        F.col("id").alias("post_id"), F.col("user.id").alias("user_id"), "text")
-    return orig.join(chosen(users, n), "user_id").select("post_id", "user_id", "name", "text")
+    users = materialize(first_users(posts, n).select("user_id", "name"), "chosen-users")
+    chosen = broadcast_if_small(users, at_most=n)
+    return (originals_of(posts, users, n).join(chosen, "user_id")
+            .select("post_id", "user_id", "name", "text"))
 
 
 def cap_posts_per_user(posts: DataFrame, n: int) -> DataFrame:
@@ -54,16 +87,12 @@ def timeline_batch(posts: DataFrame, n_users: int, per_user: int) -> tuple[DataF
     choice. Each remaining user keeps up to ``per_user`` newest original posts,
     one row per id (earliest landed copy), named from the user table.
     """
-    users = distinct_users(posts)
-    picked = limit_users(users, n_users)
-    private = private_users(posts)
-    skipped = picked.join(private, "user_id", "left_semi")
-    keep = picked.join(private, "user_id", "left_anti")
-    keep = broadcast_if_small(keep, at_most=n_users)
-    orig = earliest_copies(originals(posts)).select(
-        F.col("id").alias("post_id"), F.col("user.id").alias("user_id"), "text")
-    capped = first_n_per_group(orig.join(keep, "user_id"), ["user_id"], [F.desc("post_id")],
-                               per_user, "_n")
+    picked = materialize(first_users(posts, n_users), "chosen-users")
+    skipped = picked.where(F.col("private")).select("user_id", "name")
+    keep = picked.where(~F.col("private")).select("user_id", "name")
+    orig = originals_of(posts, keep, n_users)
+    capped = first_n_per_group(orig.join(broadcast_if_small(keep, at_most=n_users), "user_id"),
+                               ["user_id"], [F.desc("post_id")], per_user, "_n")
     return capped.select("post_id", "user_id", "name", "text"), skipped
 
 

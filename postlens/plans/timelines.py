@@ -28,12 +28,12 @@ def distinct_users(spark: SparkSession, root: str, table_dir: str | None = None)
 
 
 def limit_users(spark: SparkSession, root: str, n: int = N_USERS) -> DataFrame:
-    return us.limit_users(us.distinct_users(posts(spark, root)), n).select("user_id")
+    return us.first_user_ids(posts(spark, root), n)
 
 
 def join_user_posts(spark: SparkSession, root: str, n: int = N_USERS) -> DataFrame:
     p = posts(spark, root)
-    return us.join_user_posts(p, us.distinct_users(p), n)
+    return us.join_user_posts(p, n)
 
 
 def cap_posts_per_user(spark: SparkSession, root: str, n: int = POSTS_PER_USER) -> DataFrame:
