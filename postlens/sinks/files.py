@@ -40,13 +40,18 @@ def write_faceted(records: DataFrame, out_dir: str, key: str = "facet",
                   value: str = "value", mode: str = "append") -> None:
     """Write each record as one line into the partition folder of its key.
 
+    Rows are rebalanced on the key first, so each folder gets files of about
+    the advisory partition size from a few tasks, instead of one small file
+    from every input task; adaptive execution splits a key holding many rows
+    over several tasks and merges small keys.
+
     ``mode`` is ``append`` (add files beside earlier runs) or ``errorifexists``
     (refuse a folder that is already there); nothing is ever replaced.
     """
     if mode not in ("append", "errorifexists"):
         raise ValueError(f"write mode {mode!r} would remove files; use append or errorifexists")
-    records.select(F.col(value).alias("value"), F.col(key)).write.mode(mode) \
-        .partitionBy(key).text(out_dir)
+    rows = records.select(F.col(value).alias("value"), F.col(key)).hint("rebalance", key)
+    rows.write.mode(mode).partitionBy(key).text(out_dir)
 
 
 def read_faceted(spark: SparkSession, out_dir: str, key: str = "facet") -> DataFrame:
