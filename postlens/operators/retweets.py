@@ -94,9 +94,8 @@ def details_for(posts: DataFrame, top: DataFrame) -> DataFrame:
 
 def top_retweets_detailed(posts: DataFrame, counts: DataFrame, k: int = 30) -> DataFrame:
     """Ranked top-k originals with their retweet count and all detail fields."""
-    top = top_counts(counts, k).cache()
+    top = top_counts(counts, k)
     detailed = top.join(details_for(posts, top), "post_id", "left")
-    top.unpersist()
     return detailed.select(
         "rank", "post_id", "retweets",
         F.col("d.screen_name").alias("screen_name"), F.col("d.location").alias("location"),
