@@ -56,11 +56,18 @@ def resume_from_id(ids: DataFrame, last_id: int) -> DataFrame:
 
 
 def lower_median(values: DataFrame, column: str):
-    """The lower middle of the distinct values of ``column``."""
-    from postlens.operators.ordering import kth_smallest
+    """The lower middle of the distinct values of ``column``.
+
+    One distributed sort of the distinct values gives every value its
+    position; the count is then read from the stored positions, so the
+    input is scanned once.
+    """
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
-    n = distinct.count()
-    return None if n == 0 else kth_smallest(distinct, column, (n - 1) // 2)
+    ranked = with_global_position(distinct, [F.col(column).asc()], "_k")
+    n = ranked.agg(F.count("*")).first()[0]
+    if n == 0:
+        return None
+    return ranked.where(F.col("_k") == (n - 1) // 2).select(column).first()[0]
 
 
 def page_results(spark: SparkSession, ids: DataFrame, state_dir: str,
