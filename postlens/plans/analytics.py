@@ -27,6 +27,7 @@ def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_diversity_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of users' lexical diversity from a mergeable sketch."""
     return approx.approx_quantiles(diversity_table(spark, root), "lexical_diversity", QUANTILES)
 
 
@@ -58,6 +59,7 @@ def sentiment_top_retweets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def database_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables of a database folder that backups copy, by name."""
     return {"posts": posts(spark, root), "follower_edges": follower_edges(spark, root),
             "snapshots": snapshots(spark, root), "timeline_store": timeline_store(spark, root)}
 

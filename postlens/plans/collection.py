@@ -33,22 +33,27 @@ def filter_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_originals(spark: SparkSession, root: str) -> DataFrame:
+    """Original posts (no retweeted status): id, user_id, text."""
     return po.filter_originals(posts(spark, root))
 
 
 def filter_language(spark: SparkSession, root: str, lang: str = LANG) -> DataFrame:
+    """Posts in one language: id, lang."""
     return po.in_language(posts(spark, root), lang).select("id", "lang")
 
 
 def filter_date_range(spark: SparkSession, root: str, since=SINCE, until=UNTIL) -> DataFrame:
+    """Posts created in the half-open range [since, until): id, created_at."""
     return po.in_date_range(posts(spark, root), since, until).select("id", "created_at")
 
 
 def skip_protected(spark: SparkSession, root: str) -> DataFrame:
+    """Posts of users whose timelines are not private: id, user_id."""
     return po.skip_protected(posts(spark, root)).select("id", F.col("user.id").alias("user_id"))
 
 
 def dedup_posts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per post id, its earliest landed copy, with the number of copies."""
     return po.dedup_posts(posts(spark, root))
 
 
@@ -61,6 +66,7 @@ def resume_from_id(spark: SparkSession, root: str, last_id: int | None = None) -
 
 
 def search_posts(spark: SparkSession, root: str, page_limit: int = 0) -> DataFrame:
+    """Tracked-term posts in one language and date range, one per id, newest first up to a page limit."""
     terms = load_terms(tracked_terms(spark, root))
     return search.search_posts(posts(spark, root), terms, LANG, SINCE, UNTIL,
                                PAGE_SIZE, page_limit)
@@ -75,10 +81,12 @@ def page_search_results(spark: SparkSession, root: str, state_dir: str | None =
 
 
 def term_match_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct posts matched by each tracked term on its own, inactive terms included."""
     return collect.term_match_counts(posts(spark, root), tracked_terms(spark, root))
 
 
 def facet_key(spark: SparkSession, root: str) -> DataFrame:
+    """The facet key of every post: matched tracked terms, lower-cased, distinct, sorted, joined."""
     terms = load_terms(tracked_terms(spark, root))
     return collect.with_facet(posts(spark, root), terms).select("id", "facet")
 
@@ -106,11 +114,13 @@ def top_terms_by_day(spark: SparkSession, root: str, k: int = TOP_TERMS) -> Data
 
 
 def facet_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Routed posts per facet and UTC day, repeats counted, for monitoring the collection."""
     terms = load_terms(tracked_terms(spark, root))
     return collect.facet_daily_counts(posts(spark, root), terms)
 
 
 def ingest_progress(spark: SparkSession, root: str, since: str = RANGE_START) -> DataFrame:
+    """Posts per UTC day, days since the start of the collection range and the running total."""
     return collect.ingest_progress(posts(spark, root), since)
 
 
@@ -121,6 +131,7 @@ def encode_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tokenize_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Word tokens of every post and their number."""
     return posts(spark, root).select("id", tx.tokens(F.col("text")).alias("tokens"),
                                      tx.n_tokens(F.col("text")).alias("n_tokens"))
 

@@ -25,19 +25,23 @@ SNAPSHOT_AS_OF = "2031-03-29T06:00:00+00:00"
 
 
 def top_authors(spark: SparkSession, root: str) -> DataFrame:
+    """The most followed authors of the top retweets: user_id, name, initial_count."""
     return rp.top_authors_by_followers(spark, root).select("user_id", "name", "initial_count")
 
 
 def align_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's initial and final snapshot headers side by side."""
     return fo.align_snapshots(snapshots(spark, root)).select(
         "user_id", "initial_count", "initial_at", "final_count", "final_at")
 
 
 def snapshot_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Follower count change and seconds elapsed between an account's two snapshots."""
     return fo.snapshot_deltas(snapshots(spark, root))
 
 
 def collect_followers(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's follower ids per snapshot as one list in feed order."""
     return fo.collect_followers(follower_edges(spark, root))
 
 
@@ -47,23 +51,28 @@ def collect_followers_paged(spark: SparkSession, root: str, page_size: int = FOL
 
 
 def cap_followers_per_user(spark: SparkSession, root: str, n: int = FOLLOWER_CAP) -> DataFrame:
+    """The first n followers per account and snapshot in feed order, numbered from 1."""
     return fo.cap_followers_per_user(follower_edges(spark, root), n)
 
 
 def followers_lost(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, followers in the initial snapshot that are absent from the final one."""
     return fo.followers_lost(follower_edges(spark, root), snapshots(spark, root))
 
 
 def followers_gained(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, followers in the final snapshot that were absent from the initial one."""
     return fo.followers_gained(follower_edges(spark, root), snapshots(spark, root))
 
 
 def join_top_followers(spark: SparkSession, root: str) -> DataFrame:
+    """Follower edges of the top authors only."""
     return fo.edges_of(follower_edges(spark, root), top_authors(spark, root)).select(
         "user_id", "tag", "follower_id", "pos")
 
 
 def follower_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Followers lost and gained, count change and seconds elapsed for the top authors."""
     return fo.follower_churn(top_authors(spark, root), follower_edges(spark, root),
                              snapshots(spark, root))
 

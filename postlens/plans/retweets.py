@@ -34,6 +34,7 @@ def stored_retweet_counts(spark: SparkSession, root: str, store: str | None = No
 
 
 def top_retweets_detailed(spark: SparkSession, root: str, k: int = TOP_POSTS) -> DataFrame:
+    """The k most retweeted originals with all detail fields of their earliest retweet."""
     counts = stored_retweet_counts(spark, root)
     return rt.top_retweets_detailed(posts(spark, root), counts, k)
 
@@ -41,7 +42,8 @@ def top_retweets_detailed(spark: SparkSession, root: str, k: int = TOP_POSTS) ->
 def top_retweets(spark: SparkSession, root: str, k: int = TOP_POSTS) -> DataFrame:
     """The k most retweeted originals: rank, post_id, retweets, screen_name, location, text."""
     return (top_retweets_detailed(spark, root, k)
-            .select("rank", "post_id", "retweets", "screen_name", "location", "text"))
+            .select("rank", "post_id", "retweets", "screen_name", "location", "text")
+            .orderBy("rank"))
 
 
 def sorted_scan(spark: SparkSession, root: str) -> DataFrame:

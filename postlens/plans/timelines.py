@@ -28,15 +28,18 @@ def distinct_users(spark: SparkSession, root: str, table_dir: str | None = None)
 
 
 def limit_users(spark: SparkSession, root: str, n: int = N_USERS) -> DataFrame:
+    """The n smallest posting user ids."""
     return us.first_user_ids(posts(spark, root), n)
 
 
 def join_user_posts(spark: SparkSession, root: str, n: int = N_USERS) -> DataFrame:
+    """Original posts of the first n users, named from the user table."""
     p = posts(spark, root)
     return us.join_user_posts(p, n)
 
 
 def cap_posts_per_user(spark: SparkSession, root: str, n: int = POSTS_PER_USER) -> DataFrame:
+    """Each user's n newest original post ids, numbered from 1."""
     return us.cap_posts_per_user(posts(spark, root), n)
 
 
@@ -56,6 +59,7 @@ def lookup_user_posts(spark: SparkSession, root: str, user_id: int | None = None
 
 
 def diversity_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user lexical diversity computed from the stored timelines."""
     p = posts(spark, root)
     return lexical.lexical_diversity(us.distinct_users(p), timeline_store(spark, root))
 
@@ -78,10 +82,12 @@ def diversity_histogram(spark: SparkSession, root: str, bins: int = BINS) -> Dat
 
 
 def user_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's distinct tokens over their stored posts, with occurrences."""
     return lexical.user_vocabulary(timeline_store(spark, root))
 
 
 def term_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Term index over post texts: (term, id, occurrences), each post id once."""
     return lexical.term_postings(posts(spark, root))
 
 
@@ -91,10 +97,12 @@ def sanity_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def users_with_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct users with stored timeline posts."""
     return timeline_store(spark, root).agg(F.count_distinct("user_id").alias("users"))
 
 
 def store_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every stored timeline post."""
     return timeline_store(spark, root).select("post_id", tokens(F.col("text")).alias("tokens"))
 
 
