@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,15 +56,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/postlens/{name}/{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
 def local_os_path(path: str) -> str:
+    """The operating-system path of a local (``/`` or ``file:``) path."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_parent(path: str) -> None:
-    """Create missing parent folders of a local path (Hadoop writers do this themselves)."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_os_path(path).rstrip("/")), exist_ok=True)
