@@ -91,3 +91,37 @@ def test_route_with_a_custom_classifier(spark):
     got = sorted((r.id, r.facet) for r in route(make_posts(spark, rows), TermSet.of([]), by_length)
                  .select("id", "facet").collect())
     assert got == [(2, "long")]
+
+
+def scan_facet(text, terms):
+    """The facet rule written out: left to right, first term in order at each position wins."""
+    if text is None:
+        return None
+    found, i, low = [], 0, text.lower()
+    while i < len(text):
+        hit = next((t for t in terms if low.startswith(t.lower(), i)), None)
+        if hit is None:
+            i += 1
+        else:
+            found.append(text[i:i + len(hit)].lower())
+            i += len(hit)
+    return "_".join(sorted(set(found))) or None
+
+
+def test_facet_key_equals_a_left_to_right_scan(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # overlapping, nested and mixed-case literal terms, in term order
+    term_lists = st.lists(st.sampled_from(["#ab", "#abc", "#b", "b#", "#A", "c+c", "#Ab."]),
+                          min_size=1, max_size=4, unique=True)
+    texts = st.lists(st.one_of(st.none(), st.text(alphabet="#aAbBc+. ", max_size=24)),
+                     min_size=1, max_size=60)
+
+    @settings(max_examples=15, deadline=None)
+    @given(term_lists, texts)
+    def check(terms, sample):
+        got = facets(spark, sample, TermSet.of(terms))
+        assert got == [scan_facet(t, terms) for t in sample]
+
+    check()
