@@ -11,7 +11,7 @@ from postlens.functions.dates import days_between, utc_date
 from postlens.functions.terms import MAX_TERMS, TermSet, facet_key, matches_term, matches_terms
 from postlens.functions.text import index_terms
 from postlens.operators.ordering import first_n_per_group
-from postlens.operators.posts import earliest_copies
+from postlens.operators.posts import copy_keys, earliest_copies
 
 
 def filter_terms(posts: DataFrame, terms: TermSet) -> DataFrame:
@@ -77,7 +77,7 @@ def top_terms_by_day(posts: DataFrame, terms: TermSet, k: int = 20) -> DataFrame
     per-day top-k is a partial group limit, so a busy day or a common word
     stays spread over many tasks.
     """
-    docs = earliest_copies(posts.select("id", "created_at", "text", "ingested_at", "source", "user"))
+    docs = earliest_copies(copy_keys(posts, "id", "created_at", "text"))
     words = route(docs, terms).select(
         utc_date(F.col("created_at")).alias("day"),
         F.explode(F.array_distinct(index_terms(F.col("text")))).alias("term"))

@@ -69,6 +69,16 @@ def earliest_copies(posts: DataFrame, with_copies: bool = False) -> DataFrame:
     return out.select(*cols, *(["copies"] if with_copies else []))
 
 
+def copy_keys(posts: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` plus only what ``earliest_copies`` needs to choose a copy.
+
+    The ``user`` struct is cut down to its follower count, so the sort-based
+    choice does not carry the author's strings when the caller needs none.
+    """
+    return posts.select(*columns, "ingested_at", "source",
+                        F.struct(F.col("user.followers_count").alias("followers_count")).alias("user"))
+
+
 def dedup_posts(posts: DataFrame) -> DataFrame:
     """id, created_at, text, user_id, followers_count, rt_id, source, ingested_at, copies."""
     first = earliest_copies(posts, with_copies=True)
