@@ -134,13 +134,18 @@ def follower_churn(authors: DataFrame, edges: DataFrame, snapshots: DataFrame) -
 
 
 def follower_snapshot(edges: DataFrame, authors: DataFrame, tag: str, cap: int | None,
-                      as_of) -> DataFrame:
-    """The authors' ``tag`` lists, first ``cap`` rows in feed order, stamped ``captured_at``."""
+                      as_of=None) -> DataFrame:
+    """The authors' ``tag`` lists, first ``cap`` rows in feed order, stamped ``captured_at``.
+
+    ``as_of`` is the capture instant in UTC; without it the query's current
+    time is used.
+    """
     rows = edges_of(edges.where(F.col("tag") == F.lit(tag)), authors)
     if cap is not None:
         rows = first_n_per_group(rows, ["user_id"], [F.col("pos"), F.col("follower_id")], cap,
                                  "_n").drop("_n")
-    return rows.select("user_id", "tag", "follower_id", "pos", ts_lit(as_of).alias("captured_at"))
+    stamp = F.current_timestamp() if as_of is None else ts_lit(as_of)
+    return rows.select("user_id", "tag", "follower_id", "pos", stamp.alias("captured_at"))
 
 
 def snapshot_updates(snapshots: DataFrame) -> DataFrame:

@@ -7,9 +7,12 @@ no cap on list length, and captures lists capped at 10,000 followers.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.dates import utc_instant
 from postlens.operators import followers as fo
 from postlens.operators.reports import churn_lines, top_retweet_lines
 from postlens.plans import retweets as rp
@@ -79,15 +82,19 @@ def follower_churn(spark: SparkSession, root: str) -> DataFrame:
 
 def follower_snapshot(spark: SparkSession, root: str, store: str | None = None,
                       tag: str = SNAPSHOT_TAG, cap: int | None = FOLLOWER_CAP,
-                      as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+                      as_of: str | dt.datetime | None = SNAPSHOT_AS_OF) -> DataFrame:
     """Capture the top authors' ``tag`` lists and append them, with headers, to ``store``.
 
-    Returns the edges this capture appended.
+    ``as_of=None`` stamps the capture with the current UTC time, taken once so
+    the edges and the headers carry the same instant. Returns the edges this
+    capture appended.
     """
+    if as_of is None:
+        as_of = dt.datetime.now(dt.timezone.utc)
     authors = top_authors(spark, root)
     edges = fo.follower_snapshot(follower_edges(spark, root), authors, tag, cap, as_of)
     store = store or scratch_path(spark, "follower_snapshots")
-    run_edges = f"{store}/edges/captured={as_of[:10]}-{tag}"
+    run_edges = f"{store}/edges/captured={utc_instant(as_of):%Y-%m-%dT%H%M%S}-{tag}"
     append_records(edges, run_edges)
     header = authors.select("user_id", F.lit(tag).alias("tag"), fo.ts_lit(as_of).alias("captured_at"),
                             F.col("initial_count").alias("followers_count"))

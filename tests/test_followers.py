@@ -108,3 +108,11 @@ def test_paged_lists_join_back_to_the_whole_list(spark):
         assert all(p.n == len(p.followers) <= 250 for p in ps)
         assert [p.first for p in ps] == [1 + 250 * i for i in range(len(ps))]
         assert [f for p in ps for f in p.followers] == whole[key]
+
+
+def test_snapshot_without_a_time_is_stamped_once(spark):
+    e = edges(spark, [(1, "initial", [5, 6, 7]), (2, "initial", [8])])
+    authors = spark.createDataFrame([(1,)], "user_id long")
+    rows = fo.follower_snapshot(e, authors, "initial", 2, None).collect()
+    assert sorted(r.follower_id for r in rows) == [5, 6]
+    assert len({r.captured_at for r in rows}) == 1 and rows[0].captured_at is not None
