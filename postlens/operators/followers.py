@@ -50,11 +50,14 @@ def snapshot_deltas(snapshots: DataFrame) -> DataFrame:
 def collect_followers(edges: DataFrame) -> DataFrame:
     """Each (user_id, tag) list as an array of follower ids in feed order.
 
-    Whole-row copies count once. The list of one account is one value, so it
-    is built in one task; the set operations below never build it.
+    Whole-row copies count once: inside a group a copy is an equal (pos,
+    follower_id) pair, so a set of those pairs drops it, already in the
+    partial aggregation, with no shuffle of its own. The list of one account
+    is one value, so it is built in one task; the set operations below never
+    build it.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("pos", "follower_id")))
-    return (edges.dropDuplicates().groupBy("user_id", "tag").agg(ordered.alias("_l"))
+    ordered = F.array_sort(F.collect_set(F.struct("pos", "follower_id")))
+    return (edges.groupBy("user_id", "tag").agg(ordered.alias("_l"))
             .select("user_id", "tag", F.transform("_l", lambda x: x["follower_id"]).alias("followers"),
                     F.size("_l").cast("bigint").alias("n")))
 
@@ -68,8 +71,8 @@ def paged_followers(edges: DataFrame, page_size: int) -> DataFrame:
     ids. Returns user_id, tag, page (from 1), first (the list position of the
     page's first id, from 1), followers and n.
     """
-    placed = with_group_position(edges.dropDuplicates(), ["user_id", "tag"],
-                                 [F.col("pos"), F.col("follower_id")], "_k")
+    placed = with_group_position(edges, ["user_id", "tag"], [F.col("pos"), F.col("follower_id")],
+                                 "_k", distinct=True)
     paged = placed.withColumn("page", (F.floor(F.col("_k") / page_size) + 1).cast("bigint"))
     items = F.array_sort(F.collect_list(F.struct("_k", "follower_id")))
     return (paged.groupBy("user_id", "tag", "page").agg(items.alias("_l"))

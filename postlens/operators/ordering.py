@@ -62,7 +62,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos")
 
 
 def with_group_position(df: DataFrame, keys: list[str], order: list[Column],
-                        name: str = "pos") -> DataFrame:
+                        name: str = "pos", distinct: bool = False) -> DataFrame:
     """Add ``name``: the 0-based position of each row inside its ``keys`` group in ``order``.
 
     A window partitioned by ``keys`` would sort a hot group in one task. Here
@@ -72,10 +72,18 @@ def with_group_position(df: DataFrame, keys: list[str], order: list[Column],
     run per partition), and each row adds its offset inside its run. NULL keys
     form their own group. Rows equal in keys and order get distinct, arbitrary
     positions.
+
+    ``distinct=True`` first drops whole-row copies. The range partitioning
+    puts copies in one partition, so they are dropped there, without a
+    shuffle of their own.
     """
     mid = F.monotonically_increasing_id()
-    placed = (df.orderBy(*[F.col(k).asc() for k in keys], *order)
-                .withColumn("_part", F.shiftright(mid, 33))
+    ordering = [*[F.col(k).asc() for k in keys], *order]
+    if distinct:
+        ranged = df.repartitionByRange(*ordering).dropDuplicates().sortWithinPartitions(*ordering)
+    else:
+        ranged = df.orderBy(*ordering)
+    placed = (ranged.withColumn("_part", F.shiftright(mid, 33))
                 .withColumn("_local", mid.bitwiseAND(F.lit(_LOW_BITS))))
     placed = materialize(placed, "group-positions")
     runs = placed.groupBy("_part", *keys).agg(F.count("*").alias("_n"),
