@@ -83,8 +83,11 @@ def paged_followers(edges: DataFrame, page_size: int) -> DataFrame:
 
 def cap_followers_per_user(edges: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows per (user_id, tag) in feed order, numbered from 1."""
-    return first_n_per_group(edges.dropDuplicates(), ["user_id", "tag"],
-                             [F.col("pos"), F.col("follower_id")], n)
+    ranked = first_n_per_group(edges, ["user_id", "tag"], [F.col("pos"), F.col("follower_id")], n,
+                               rank=F.dense_rank)
+    # Copies share their dense rank; they are dropped inside the (user_id, tag)
+    # partitions the window already made, so no shuffle is added for them.
+    return ranked.dropDuplicates()
 
 
 def membership(edges: DataFrame) -> DataFrame:

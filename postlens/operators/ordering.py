@@ -29,18 +29,19 @@ def allow_group_limit(df: DataFrame, n: int) -> None:
 
 
 def first_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
-                      name: str = "n") -> DataFrame:
+                      name: str = "n", rank=F.row_number) -> DataFrame:
     """The first ``n`` rows of each ``keys`` group in ``order``, numbered from 1 in ``name``.
 
     Spark plans ``row_number() <= n`` as a partial limit in every map task,
     then the shuffle, then the final limit, so a group of any size sends at
     most ``n`` rows per task through the shuffle and no task sorts a whole hot
     group. That only happens while ``n`` is within the session's group-limit
-    threshold; see ``allow_group_limit``.
+    threshold; see ``allow_group_limit``. ``rank`` may be ``F.dense_rank``, so
+    rows equal in ``order`` share a number and count once.
     """
     allow_group_limit(df, n)
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("bigint")).where(F.col(name) <= n)
+    return df.withColumn(name, rank().over(w).cast("bigint")).where(F.col(name) <= n)
 
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
