@@ -44,13 +44,29 @@ def first_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: in
     return df.withColumn(name, rank().over(w).cast("bigint")).where(F.col(name) <= n)
 
 
-def with_global_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
+def _ranged(df: DataFrame, ordering: list[Column], distinct: bool) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``ordering``, whole-row copies dropped if asked.
+
+    Copies share their ordering values, so the range partitioning puts them in
+    one partition and they are dropped there, without a shuffle of their own.
+    The range partitioner samples its input in a pass of its own, so this pays
+    off when ``df`` is cheap to compute (a scan); after costly expressions, a
+    ``distinct()`` first lets the sample read the shuffled result instead.
+    """
+    if distinct:
+        return df.repartitionByRange(*ordering).dropDuplicates().sortWithinPartitions(*ordering)
+    return df.orderBy(*ordering)
+
+
+def with_global_position(df: DataFrame, order: list[Column], name: str = "pos",
+                         distinct: bool = False) -> DataFrame:
     """Add ``name``: the 0-based position of each row in the total order ``order``.
 
     Rows equal in every ordering column get distinct, arbitrary positions.
+    ``distinct=True`` first drops whole-row copies (see ``_ranged``).
     """
     mid = F.monotonically_increasing_id()
-    placed = (df.orderBy(*order)
+    placed = (_ranged(df, order, distinct)
                 .withColumn("_part", F.shiftright(mid, 33))
                 .withColumn("_local", mid.bitwiseAND(F.lit(_LOW_BITS))))
     placed = materialize(placed, "positions")
@@ -74,17 +90,11 @@ def with_group_position(df: DataFrame, keys: list[str], order: list[Column],
     form their own group. Rows equal in keys and order get distinct, arbitrary
     positions.
 
-    ``distinct=True`` first drops whole-row copies. The range partitioning
-    puts copies in one partition, so they are dropped there, without a
-    shuffle of their own.
+    ``distinct=True`` first drops whole-row copies (see ``_ranged``).
     """
     mid = F.monotonically_increasing_id()
     ordering = [*[F.col(k).asc() for k in keys], *order]
-    if distinct:
-        ranged = df.repartitionByRange(*ordering).dropDuplicates().sortWithinPartitions(*ordering)
-    else:
-        ranged = df.orderBy(*ordering)
-    placed = (ranged.withColumn("_part", F.shiftright(mid, 33))
+    placed = (_ranged(df, ordering, distinct).withColumn("_part", F.shiftright(mid, 33))
                 .withColumn("_local", mid.bitwiseAND(F.lit(_LOW_BITS))))
     placed = materialize(placed, "group-positions")
     runs = placed.groupBy("_part", *keys).agg(F.count("*").alias("_n"),

@@ -62,8 +62,8 @@ def lower_median(values: DataFrame, column: str):
     position; the count is then read from the stored positions, so the
     input is scanned once.
     """
-    distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
-    ranked = with_global_position(distinct, [F.col(column).asc()], "_k")
+    present = values.select(column).where(F.col(column).isNotNull())
+    ranked = with_global_position(present, [F.col(column).asc()], "_k", distinct=True)
     n = ranked.agg(F.count("*")).first()[0]
     if n == 0:
         return None

@@ -109,3 +109,13 @@ def test_group_positions_equal_a_sort_per_group(spark):
         grp = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
         want.update({r[2]: k for k, r in enumerate(grp)})
     assert got == want
+
+
+def test_positions_over_distinct_rows(spark):
+    random.seed(17)
+    vals = [(random.randint(0, 30), random.randint(0, 3)) for _ in range(1500)]  # many copies
+    df = spark.createDataFrame(vals, "a long, b long").repartition(5)
+    got = [(r.a, r.b, r.p) for r in with_global_position(df, [F.desc("a"), F.asc("b")], "p",
+                                                         distinct=True).orderBy("p").collect()]
+    want = sorted(set(vals), key=lambda t: (-t[0], t[1]))
+    assert got == [(a, b, i) for i, (a, b) in enumerate(want)]
