@@ -52,8 +52,9 @@ def earliest_copies(posts: DataFrame, with_copies: bool = False) -> DataFrame:
     """One row per post id: the copy landed first.
 
     Ties on ``ingested_at`` go to the smallest ``source``, then the smallest
-    ``user.followers_count``, then the smallest ``text`` (NULL first), so the
-    choice never depends on task order. An aggregate of one struct per id lets
+    ``user.followers_count``, then the smallest ``text``, then the remaining
+    columns in their order (NULL first throughout), so the choice never
+    depends on task order. An aggregate of one struct per id lets
     partial aggregation fold the copies of a hot id inside each task before the
     shuffle.
     """

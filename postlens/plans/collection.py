@@ -172,8 +172,10 @@ SELECT id, created_at, text, user_id, followers_count, rt_id, source, ingested_a
   SELECT id, created_at, text, "user".id AS user_id, "user".followers_count AS followers_count,
          retweeted_status.id AS rt_id, source, ingested_at,
          count(*) OVER (PARTITION BY id) AS copies,
-         row_number() OVER (PARTITION BY id ORDER BY ingested_at, source,
-                            "user".followers_count NULLS FIRST, text NULLS FIRST) AS rn
+         row_number() OVER (PARTITION BY id ORDER BY ingested_at, source, "user".followers_count NULLS FIRST,
+                            text NULLS FIRST, created_at NULLS FIRST, lang NULLS FIRST, "user".id NULLS FIRST,
+                            "user".screen_name NULLS FIRST, "user".location NULLS FIRST,
+                            "user".protected NULLS FIRST, retweeted_status.id NULLS FIRST) AS rn
   FROM posts)
 WHERE rn = 1
 """
@@ -190,8 +192,10 @@ SEARCH_POSTS_SQL = f"""
 WITH {_PATTERN},
 hits AS (
   SELECT id, created_at, "user".id AS user_id, text,
-         row_number() OVER (PARTITION BY id ORDER BY ingested_at, source,
-                            "user".followers_count NULLS FIRST, text NULLS FIRST) AS rn
+         row_number() OVER (PARTITION BY id ORDER BY ingested_at, source, "user".followers_count NULLS FIRST,
+                            text NULLS FIRST, created_at NULLS FIRST, lang NULLS FIRST, "user".id NULLS FIRST,
+                            "user".screen_name NULLS FIRST, "user".location NULLS FIRST,
+                            "user".protected NULLS FIRST, retweeted_status.id NULLS FIRST) AS rn
   FROM posts, pat
   WHERE lang = '{LANG}' AND text IS NOT NULL AND regexp_matches(text, pat.p)
     AND created_at >= TIMESTAMPTZ '{SINCE} 00:00:00+00' AND created_at < TIMESTAMPTZ '{UNTIL} 00:00:00+00'
@@ -245,8 +249,10 @@ WITH {_PATTERN},
 docs AS (
   SELECT id, created_at, text FROM (
     SELECT id, created_at, text,
-           row_number() OVER (PARTITION BY id ORDER BY ingested_at, source,
-                              "user".followers_count NULLS FIRST, text NULLS FIRST) AS rn
+           row_number() OVER (PARTITION BY id ORDER BY ingested_at, source, "user".followers_count NULLS FIRST,
+                              text NULLS FIRST, created_at NULLS FIRST, lang NULLS FIRST, "user".id NULLS FIRST,
+                              "user".screen_name NULLS FIRST, "user".location NULLS FIRST,
+                              "user".protected NULLS FIRST, retweeted_status.id NULLS FIRST) AS rn
     FROM posts)
   WHERE rn = 1),
 routed AS (

@@ -126,8 +126,10 @@ WITH {_USERS},
 chosen AS (SELECT * FROM users WHERE user_id IS NOT NULL ORDER BY user_id LIMIT {N_USERS}),
 orig AS (
   SELECT id AS post_id, "user".id AS user_id, text,
-         row_number() OVER (PARTITION BY id ORDER BY ingested_at, source,
-                            "user".followers_count NULLS FIRST, text NULLS FIRST) AS rn
+         row_number() OVER (PARTITION BY id ORDER BY ingested_at, source, "user".followers_count NULLS FIRST,
+                            text NULLS FIRST, created_at NULLS FIRST, lang NULLS FIRST, "user".id NULLS FIRST,
+                            "user".screen_name NULLS FIRST, "user".location NULLS FIRST,
+                            "user".protected NULLS FIRST, retweeted_status.id NULLS FIRST) AS rn
   FROM posts WHERE retweeted_status.id IS NULL
 )
 SELECT o.post_id, o.user_id, c.name, o.text FROM orig o JOIN chosen c USING (user_id) WHERE o.rn = 1
@@ -186,8 +188,10 @@ GROUP BY 1, 2
 TERM_POSTINGS_SQL = """
 WITH docs AS (
   SELECT id, text FROM (
-    SELECT id, text, row_number() OVER (PARTITION BY id ORDER BY ingested_at, source,
-                                        "user".followers_count NULLS FIRST, text NULLS FIRST) AS rn FROM posts)
+    SELECT id, text, row_number() OVER (PARTITION BY id ORDER BY ingested_at, source, "user".followers_count NULLS FIRST,
+                                        text NULLS FIRST, created_at NULLS FIRST, lang NULLS FIRST, "user".id NULLS FIRST,
+                                        "user".screen_name NULLS FIRST, "user".location NULLS FIRST,
+                                        "user".protected NULLS FIRST, retweeted_status.id NULLS FIRST) AS rn FROM posts)
   WHERE rn = 1 AND text IS NOT NULL),
 t AS (SELECT id, lower(unnest(regexp_split_to_array(text, '[^A-Za-z0-9_]+'))) AS term FROM docs)
 SELECT term, id, CAST(count(*) AS BIGINT) AS tf FROM t WHERE term <> '' GROUP BY 1, 2
