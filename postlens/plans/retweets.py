@@ -87,7 +87,9 @@ firsts AS (
          row_number() OVER (PARTITION BY retweeted_status.id
                             ORDER BY id, retweeted_status."user".screen_name NULLS FIRST,
                                      retweeted_status."user".location NULLS FIRST,
-                                     retweeted_status.text NULLS FIRST) AS rn
+                                     retweeted_status.text NULLS FIRST,
+                                     retweeted_status."user".id NULLS FIRST,
+                                     retweeted_status."user".followers_count NULLS FIRST) AS rn
   FROM posts WHERE retweeted_status.id IS NOT NULL
 )"""
 
