@@ -110,7 +110,7 @@ def store_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 _USERS = """
 users AS (
-  SELECT "user".id AS user_id, first("user".screen_name ORDER BY id, "user".screen_name) AS name
+  SELECT "user".id AS user_id, first("user".screen_name ORDER BY id, "user".screen_name NULLS FIRST) AS name
   FROM posts GROUP BY 1
 )"""
 
