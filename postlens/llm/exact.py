@@ -64,8 +64,9 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", carry:
     rows = rows.select(F.col(f"row.`{key}`").alias("key"), "digest", "points",
                        F.struct(F.lit(0).alias("_"), *[F.col(f"row.`{c}`") for c in carry]).alias("carried"))
     rows = materialize(rows, "text-digests")
-    groups = (rows.where("digest is not null").groupBy("digest")
-                  .agg(F.count("*").alias("size"), F.min(_rank(F.col("key")))["key"].alias("keep")))
+    # Written first, so that adaptive execution can split a large group's rows in the join.
+    groups = materialize(rows.where("digest is not null").groupBy("digest")
+                             .agg(F.count("*").alias("size"), F.min(_rank(F.col("key")))["key"].alias("keep")), "text-groups")
     shared = rows.where("digest is not null").join(groups, "digest")
     single = rows.where("digest is null").withColumns({"size": F.lit(1).cast("bigint"), "keep": F.col("key")})
     return shared.unionByName(single).select(
