@@ -21,6 +21,7 @@ from postlens.sinks.tables import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 FITTED = 1 << 14  # words of a source's budget that the knapsack settles
+WHOLLY_FITTED = 1 << 20  # budget up to which a source with few lengths is settled by the knapsack alone
 
 
 def count_words(text: Column) -> Column:
@@ -69,12 +70,21 @@ def fit(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
         more = min(int(counts[i] - taken[i]), (left - FITTED // 2) // int(lengths[i]))
         taken[i] += more
         left -= more * int(lengths[i])
-    left = min(left, budget)
-    items, reach = [], [1]  # reach[k], bit s: the first k items can sum to s
-    spare, mask = counts - taken, (1 << (left + 1)) - 1
-    for i in np.flatnonzero((lengths > 0) & (lengths <= left) & (spare > 0)):
-        many, size = min(int(spare[i]), left // int(lengths[i])), 1
-        while many and not reach[-1] >> left & 1:
+    fitted = taken + _knapsack(lengths, counts - taken, left)
+    if (lengths * fitted).sum() < budget <= WHOLLY_FITTED and len(lengths) <= 64:
+        # With few lengths the like shares may leave a gap that another choice closes.
+        whole = _knapsack(lengths, counts, budget)
+        fitted = max(fitted, whole, key=lambda n: (lengths * n).sum())
+    return fitted
+
+
+def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """The documents of each length whose words sum up closest below ``budget``."""
+    taken = np.zeros(len(lengths), np.int64)
+    items, reach, mask = [], [1], (1 << (budget + 1)) - 1  # reach[k], bit s: the first k items can sum to s
+    for i in np.flatnonzero((lengths > 0) & (lengths <= budget) & (counts > 0)):
+        many, size = min(int(counts[i]), budget // int(lengths[i])), 1
+        while many and not reach[-1] >> budget & 1:
             n = min(size, many)
             items.append((i, n))
             reach.append((reach[-1] | reach[-1] << n * int(lengths[i])) & mask)
