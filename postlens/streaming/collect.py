@@ -15,11 +15,9 @@ import json
 import uuid
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from postlens.functions.jsonfmt import post_record
 from postlens.functions.terms import TermSet, facet_key, matches_terms
@@ -73,7 +71,7 @@ def route_feed(feed: DataFrame, terms: TermSet,
 
 def until_date(feed: DataFrame, terms: TermSet, until) -> DataFrame:
     """Tracked posts created before ``until``; the feed clock is observed as ``feed_clock``."""
-    clocked = feed.observe("feed_clock", F.max("ingested_at").alias("max_ingested"))
+    clocked = feed.observe("feed_clock", F.max(F.unix_micros("ingested_at")).alias("max_ingested_us"))
     return track_terms(clocked, terms).where(F.col("created_at") < ts_lit(until))
 
 
@@ -103,12 +101,9 @@ def run_until(query: StreamingQuery, until, lateness_seconds: float | None,
         if limit is None:
             continue
         clock = _observed(query, "feed_clock")
-        value = None if clock is None else clock["max_ingested"]
-        if value is not None:
-            seen = pd.Timestamp(value)
-            seen = seen.tz_localize("UTC") if seen.tzinfo is None else seen
-            if seen.timestamp() >= limit:
-                query.stop()
+        seen = None if clock is None else clock["max_ingested_us"]
+        if seen is not None and seen >= limit * 1_000_000:
+            query.stop()
 
 
 # ---------------------------------------------------------------- first N
@@ -217,45 +212,62 @@ def read_progress(spark: SparkSession, out_dir: str) -> DataFrame:
 DEDUP_WINDOW_SECONDS = 24 * 3600
 
 
-def _first_copy(window_us: int):
-    """Per key: keep a copy unless it lands within ``window_us`` after the last kept one."""
-    def keep_first(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        if rows.empty:
-            return
-        rows = rows.sort_values("_at_us", kind="stable").reset_index(drop=True)
-        last = int(state.get[0]) if state.exists else None
-        kept = []
-        for i, at_us in enumerate(rows["_at_us"]):
-            if last is None or int(at_us) > last + window_us:
-                kept.append(i)
-                last = int(at_us)
-        if not kept:
-            return
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + window_us // 1000)
-        yield rows.iloc[kept].drop(columns=["_at_us"])
-    return keep_first
+class FirstCopies:
+    """A ``foreachBatch`` function that keeps the first arriving copy of each key.
 
+    A copy is dropped if it lands within the window after the last kept one;
+    files may land out of order, and a key whose only copy lands late is kept.
+    Each batch's kept rows go to a new folder, named by a marker that is
+    written last, so a replayed batch adds nothing. A batch looks only at
+    folders whose newest row lies within the window before its own oldest row,
+    which bounds what is remembered of past keys.
+    """
 
-def dedup_feed(feed: DataFrame, key: str = "id", time_col: str = "ingested_at",
-               window_seconds: int = DEDUP_WINDOW_SECONDS, delay: str = "10 minutes") -> DataFrame:
-    """Keep the first arriving copy of each key; drop copies within the window after it.
+    def __init__(self, out_dir: str, state_dir: str, key: str = "id", time_col: str = "ingested_at",
+                 window_seconds: int = DEDUP_WINDOW_SECONDS):
+        self.out_dir, self.state_dir, self.key, self.time_col = out_dir, state_dir, key, time_col
+        self.window_us = window_seconds * 1_000_000
 
-    The state per key is one timestamp, removed once the watermark passes
-    ``first + window``, so past keys are remembered for the window (plus the
-    watermark delay) and no longer. The feed's columns must be flat (no
-    structs), since each key's rows pass through pandas.
-    """
-    cols = feed.columns
-    out_schema = feed.select(*cols).schema
-    stamped = feed.withColumn("_at_us", F.unix_micros(F.col(time_col)))
-    return (stamped.withWatermark(time_col, delay).groupBy(key)
-            .applyInPandasWithState(_first_copy(window_seconds * 1_000_000), out_schema,
-                                    "first_at_us long", "append", GroupStateTimeout.EventTimeTimeout))
+    def _folders(self, spark: SparkSession, since_us: int | None = None) -> list[str]:
+        names = [n for n in list_dir(spark, self.state_dir) if n.startswith("batch-") and n.endswith(".json")]
+        states = [json.loads(read_marker(spark, f"{self.state_dir}/{n}")) for n in names]
+        return [s["folder"] for s in states
+                if s["newest_us"] is not None and (since_us is None or s["newest_us"] >= since_us)]
+
+    def output(self, spark: SparkSession) -> DataFrame:
+        """The kept rows of every committed batch: the key and its arrival time."""
+        rows = spark.createDataFrame([], f"`{self.key}` bigint, at_us bigint")
+        if folders := self._folders(spark):
+            rows = spark.read.parquet(*folders)
+        return rows.select(self.key, F.timestamp_micros("at_us").alias(self.time_col))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, marker = batch.sparkSession, f"{self.state_dir}/batch-{batch_id}.json"
+        if read_marker(spark, marker) is not None:
+            return
+        rows = batch.select(self.key, F.unix_micros(self.time_col).alias("at_us"))
+        oldest = rows.agg(F.min("at_us")).first()[0]
+        seen = spark.createDataFrame([], rows.schema)
+        if oldest is not None and (folders := self._folders(spark, oldest - self.window_us)):
+            seen = spark.read.parquet(*folders)
+        seen = seen.groupBy(F.col(self.key).alias("seen_key")).agg(F.max("at_us").alias("last_us"))
+        copies = rows.groupBy(self.key).agg(F.array_sort(F.collect_set("at_us")).alias("times"))
+        kept = F.expr(f"""aggregate(times, struct(last_us AS last, cast(array() AS array<bigint>) AS kept),
+            (s, t) -> if(s.last IS NULL OR t > s.last + {self.window_us}L,
+                         struct(t AS last, concat(s.kept, array(t)) AS kept), s), s -> s.kept)""")
+        joined = copies.join(seen, F.col(self.key).eqNullSafe(F.col("seen_key")), "left")
+        folder = f"{self.out_dir}/batch-{batch_id}-{uuid.uuid4().hex}"
+        joined.select(self.key, F.explode(kept).alias("at_us")).write.mode("errorifexists").parquet(folder)
+        newest = spark.read.parquet(folder).agg(F.max("at_us")).first()[0]
+        write_marker(spark, marker, json.dumps({"folder": folder, "newest_us": newest}))
+
+
+def start_dedup(feed: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
+                trigger: str | None = None, **options) -> tuple[StreamingQuery, FirstCopies]:
+    """Drop repeated copies from the feed; see ``FirstCopies`` for the ``options``."""
+    fn = FirstCopies(out_dir, state_dir, **options)
+    writer = feed.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start(), fn
 
 
 def wait(query: StreamingQuery) -> None:
@@ -265,5 +277,5 @@ def wait(query: StreamingQuery) -> None:
 
 
 __all__ = ["read_feed", "append_to_files", "track_terms", "route_feed", "until_date", "run_until",
-           "FirstN", "start_first_n", "run_first_n", "start_progress", "read_progress", "dedup_feed",
+           "FirstN", "start_first_n", "run_first_n", "start_progress", "read_progress", "FirstCopies", "start_dedup",
            "wait"]

@@ -80,8 +80,9 @@ def test_dedup_keeps_first_copy_within_a_day(spark):
     land(spark, feed, 0, rows[:2])
     land(spark, feed, 1, rows[2:])
     flat = sc.read_feed(spark, f"{feed}/wave-*", 1).select("id", "ingested_at")
-    sc.wait(sc.append_to_files(sc.dedup_feed(flat), out, ckpt))
-    got = sorted((r.id, r.ingested_at.replace(tzinfo=None)) for r in spark.read.parquet(out).collect())
+    query, first = sc.start_dedup(flat, out, scratch_path(spark, "t-state"), ckpt)
+    sc.wait(query)
+    got = sorted((r.id, r.ingested_at.replace(tzinfo=None)) for r in first.output(spark).collect())
     assert got[0] == (1, at(0).replace(tzinfo=None)) and (2, at(1).replace(tzinfo=None)) in got
     assert all(not (i == 1 and t == at(5).replace(tzinfo=None)) for i, t in got)
 
@@ -96,7 +97,20 @@ def test_dedup_window_restarts_after_a_day(spark):
     for i, wave in enumerate(waves):  # waves land in ingested_at order
         land(spark, feed, i, wave)
     flat = sc.read_feed(spark, f"{feed}/wave-*", 1).select("id", "ingested_at")
-    sc.wait(sc.append_to_files(sc.dedup_feed(flat), out, ckpt))
-    got = sorted((r.id, r.ingested_at.replace(tzinfo=None)) for r in spark.read.parquet(out).collect())
+    query, first = sc.start_dedup(flat, out, scratch_path(spark, "t-state"), ckpt)
+    sc.wait(query)
+    got = sorted((r.id, r.ingested_at.replace(tzinfo=None)) for r in first.output(spark).collect())
     want = [(1, at(0)), (1, at(30)), (1, at(80)), (3, at(2)), (3, at(27))]  # 26 is exactly a day
     assert got == [(i, t.replace(tzinfo=None)) for i, t in want]
+
+
+def test_dedup_keeps_a_post_that_lands_out_of_order(spark):
+    feed, out, state, ckpt = (scratch_path(spark, n) for n in ("t-feed", "t-out", "t-state", "t-ckpt"))
+    for wave, hour in enumerate([10, 11, 12, 5, 13]):
+        land(spark, feed, wave, [post(hour, "a", ingested_at=at(hour))])
+    flat = sc.read_feed(spark, f"{feed}/wave-*", 1).select("id", "ingested_at")
+    query, first = sc.start_dedup(flat, out, state, ckpt)
+    sc.wait(query)
+    assert sorted(r.id for r in first.output(spark).collect()) == [5, 10, 11, 12, 13]
+    first(spark.createDataFrame([(99, at(14))], "id long, ingested_at timestamp"), 0)  # a replay of the first batch
+    assert first.output(spark).count() == 5
