@@ -72,7 +72,7 @@ def backup_database(spark: SparkSession, root: str, dest: str | None = None) ->
 
 def restore_database(spark: SparkSession, root: str, dest: str | None = None,
                      database_dir: str | None = None) -> DataFrame:
-    """Back up the tables, rebuild a database from the verified backup and recount it."""
+    """Back up the tables, rebuild a database from the verified backup and compare its sanity counts."""
     if dest is None:
         dest = scratch_path(spark, "backup")
         backup.backup_database(database_tables(spark, root), dest)
@@ -82,7 +82,9 @@ def restore_database(spark: SparkSession, root: str, dest: str | None = None,
     restored.count()
     counts = sanity_counts(read_versioned(spark, f"{database_dir}/posts"),
                            read_versioned(spark, f"{database_dir}/timeline_store"))
-    counts.collect()
+    live = database_tables(spark, root)
+    if sorted(counts.collect()) != sorted(sanity_counts(live["posts"], live["timeline_store"]).collect()):
+        raise backup.BackupError(f"the database restored from {dest} differs from {root} in its sanity counts")
     return restored
 
 

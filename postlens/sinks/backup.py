@@ -26,7 +26,8 @@ class BackupError(RuntimeError):
 
 def fingerprint(df: DataFrame) -> dict:
     """Row count and two order-free checksums of a table's rows."""
-    cols = [F.col(c) for c in df.columns]
+    # Hashes skip NULLs, so the row is hashed as JSON, where each value stands beside its field.
+    cols = [F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false", "timeZone": "UTC"})]
     wide = "decimal(38,0)"
     row = df.agg(F.count("*").alias("n"),
                  F.sum(F.xxhash64(*cols).cast(wide)).alias("x"),

@@ -104,3 +104,10 @@ def test_drop_hides_a_table_without_deleting_files(spark):
     assert [r.x for r in read_versioned(spark, f"{db}/users").collect()] == [3]
     assert drop_database(spark, db) == ["posts", "users"]
     assert not table_exists(spark, f"{db}/posts") and not table_exists(spark, f"{db}/users")
+
+
+def test_fingerprint_notices_a_value_moved_to_another_column(spark):
+    shape = "a string, b string, c struct<x:string,y:string>"
+    rows = [("v", None, ("v", None)), (None, "v", ("v", None)), ("v", None, (None, "v"))]
+    prints = [backup.fingerprint(spark.createDataFrame([r], shape))["checksum"] for r in rows]
+    assert len({tuple(p) for p in prints}) == 3
