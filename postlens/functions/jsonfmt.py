@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # ISO-8601 with microseconds and the UTC offset.
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": ISO_TIMESTAMP}
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": ISO_TIMESTAMP, "timeZone": "UTC"}
 
 
 def encode_row(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:

@@ -22,7 +22,7 @@ def tokens(text: Column) -> Column:
 
 def n_tokens(text: Column) -> Column:
     """Number of tokens; 0 for NULL text."""
-    return F.coalesce(F.size(tokens(text)), F.lit(0)).cast("bigint")
+    return F.when(text.isNull(), 0).otherwise(F.size(tokens(text))).cast("bigint")
 
 
 def index_terms(text: Column) -> Column:

@@ -20,20 +20,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                              .where("a > b").distinct(), "links")
-    before = None
     while True:
+        repeated = links.groupBy("a").count().where("count > 1")
+        inner = links.join(links.select(F.col("b").alias("a")), "a", "left_semi")
+        if repeated.isEmpty() and inner.isEmpty():  # every node hangs on its root alone
+            break
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        # Written before each join, so that adaptive execution can split the links of a hub.
+        least = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "least")
         larger = (links.select(F.col("b").alias("a"), F.col("a").alias("b")).join(least, "a")
                        .where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
         larger = materialize(larger, "links")
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        least = materialize(larger.groupBy("a").agg(F.min("b").alias("least")), "least")
         smaller = larger.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = materialize(smaller.unionByName(least.withColumnRenamed("least", "b")).distinct(), "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.withColumn("component", F.col("node")))

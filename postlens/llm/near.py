@@ -9,9 +9,9 @@ bands; texts that agree on a band are compared by their whole multisets, and
 pairs at or above the threshold are linked.
 
 Texts with equal multisets form one class first, so copies are never paired.
-Within a band every class is compared with the smallest one; only classes that
-this leaves apart are compared with each other, so no link between groups is
-lost and a large group costs one comparison for each member.
+Then every band compares its texts with one of them, again and again with
+another one, as long as that joins groups. So a large group costs a few
+comparisons for each member instead of one for each pair.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from postlens.sinks.tables import materialize
 SHINGLE = 5
 THRESHOLD = 0.8
 BANDS, BAND = 25, 5  # a pair at 0.8 shares a band with a probability over 0.9999
+CENTRES = 4          # texts that a band compares its others with in each round after the first
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,16 +125,41 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([c.filter(pa.array(near, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     """The ``pairs`` whose texts are similar enough, judged on their whole multisets."""
-    pairs = materialize(pairs.distinct(), "text-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    bags = materialize(texts.join(ids, "id", "left_semi").mapInArrow(_bags, "id long, bag binary"), "text-bags")
     both = (pairs.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a")
                  .join(bags.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b"))
     return materialize(both.select("a", "b", "bag_a", "bag_b").mapInArrow(_compared, "a long, b long"), "text-links")
 
 
+def _grouped(members: DataFrame, bags: DataFrame) -> DataFrame:
+    """Components of the similar texts among ``members`` (``band``, ``id``), as ``a`` and its smallest ``b``.
+
+    In each round every band with several components picks a few texts, and
+    those in other components are compared with them. The picks follow hashes
+    that change with the round, so a large band has many picks over time and
+    costs a few comparisons for each member and round.
+    """
+    found = members.sparkSession.createDataFrame([], "a long, b long")
+    turn = 0
+    while True:
+        placed = members.join(found.withColumnRenamed("a", "id"), "id", "left")
+        placed = materialize(placed.select("band", "id", F.coalesce("b", "id").alias("component")), "text-components")
+        draws = [F.xxhash64("id", F.lit(turn * CENTRES + k)) for k in range(CENTRES)] if turn else [F.col("id")]
+        centres = placed.groupBy("band").agg(F.array(*[F.min(F.struct(d.alias("draw"), "id", "component")) for d in draws]).alias("centres"),
+                                             F.min("component").alias("least"), F.max("component").alias("most"))
+        centres = materialize(centres.where("least < most").select("band", F.explode("centres").alias("centre")).select(
+            "band", F.col("centre.id").alias("b"), F.col("centre.component").alias("other")), "text-centres")
+        pairs = placed.join(centres, "band").where("component != other").select(F.col("id").alias("a"), "b").distinct()
+        links = _links(pairs, bags)
+        if links.isEmpty():
+            break
+        found = connected_components(found.unionByName(links)).select(F.col("node").alias("a"), F.col("component").alias("b"))
+        found = materialize(found, "text-groups")
+        turn += 1
+    return found
+
+
 def near_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns ``key`` and ``class_id``, the smallest key among the texts linked with it, for every row.
 
@@ -143,24 +169,16 @@ def near_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """
     texts = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
     signed = materialize(texts.mapInArrow(_signed, "id long, bag1 long, bag2 long, bands array<long>"), "text-signatures")
-    bags = signed.groupBy("bag1", "bag2").agg(F.min("id").alias("first"), F.min_by("bands", "id").alias("bands"))
-    same = signed.join(bags.select("bag1", "bag2", "first"), ["bag1", "bag2"]).where("id != first").select(
+    # Written first, so that adaptive execution can split a large group of copies in the join.
+    distinct = materialize(signed.groupBy("bag1", "bag2").agg(F.min("id").alias("first"), F.min_by("bands", "id").alias("bands")),
+                           "distinct-texts")
+    same = signed.join(distinct.select("bag1", "bag2", "first"), ["bag1", "bag2"]).where("id != first").select(
         F.col("id").alias("a"), F.col("first").alias("b"))
-    banded = bags.select("first", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("first").alias("centre"), F.max("first").alias("last")).where("centre < last")
-    banded = materialize(banded.join(shared.select("band", "centre"), "band"), "text-bands")
-    first = banded.where("first != centre").select(F.col("first").alias("a"), F.col("centre").alias("b"))
-    links = _links(first, texts)
-    found = materialize(connected_components(links), "text-groups")
-    placed = banded.join(found.withColumnRenamed("node", "first"), "first", "left").withColumn(
-        "component", F.coalesce("component", "first"))
-    # Bands that still hold several groups: compare what was not compared with the centre.
-    split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = placed.join(split.select("band"), "band").select("band", "first", "centre", "component")
-    other = apart.select("band", F.col("first").alias("other"), F.col("component").alias("other_component"))
-    rest = (apart.join(other, "band").where("component != other_component and first > other and other != centre")
-                 .select(F.col("first").alias("a"), F.col("other").alias("b")))
-    links = links.unionByName(_links(rest, texts)).unionByName(same)
+    banded = distinct.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
+    shared = materialize(banded.groupBy("band").count().where("count > 1").select("band"), "shared-bands")
+    members = materialize(banded.join(shared, "band"), "text-bands")
+    bags = materialize(texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_bags, "id long, bag binary"), "text-bags")
+    links = _grouped(members, bags).unionByName(same)
     classes = connected_components(links)
     return (docs.select(F.col(f"`{key}`").alias("key")).join(classes.withColumnRenamed("node", "key"), "key", "left")
                 .select(F.col("key").alias(key), F.coalesce("component", "key").alias("class_id")))

@@ -5,8 +5,9 @@ bytes contain a short string whose hash is the smallest among their short
 strings (their anchor), and equal strings have equal anchors. So only suffixes
 near anchors that recur are compared: a piece is the stretch of text whose
 50-byte strings share one anchor occurrence. Pieces with the same anchor meet
-in one place. Equal pieces are folded; where different pieces remain, their
-suffixes are sorted by a mergesort that compares two suffixes through prefix
+in one place, first by their hashes alone. Equal pieces are folded; where an
+anchor has different pieces, one text of each is fetched and their suffixes are
+sorted by a mergesort that compares two suffixes through prefix
 hashes: binary search finds how far they agree, and the next byte decides.
 Neighbours that agree on 50 bytes are verified byte by byte.
 """
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame
 
 from postlens.llm.countmin import marks_of, seen_elsewhere
 from postlens.llm.exchange import bucket_count, bucket_edges, chunked, ids_of, text_bytes, unpack
-from postlens.llm.textvec import BYTE_VALUES, Hasher, slices, text_buffer
+from postlens.llm.textvec import BYTE_VALUES, Hasher, finish, slices, text_buffer
 
 LENGTH = 50
 ANCHOR = 24                       # bytes in an anchor
 REACH = LENGTH - ANCHOR + 1       # anchors to choose from in a string, and strings in a piece at most
 SORTED_AT_ONCE = 1 << 19          # suffixes, to bound memory
+ALL = (1 << 32) - 1               # the bits of all strings in a piece
 
 
 class Pieces:
@@ -60,7 +62,8 @@ class Pieces:
         start = start[np.append(True, (anchor[start[1:]] != anchor[start[:-1]]) | (row[start[1:]] != row[start[:-1]]))[:len(start)]]
         closed = np.append(0, np.cumsum(whole))
         count = np.diff(np.append(closed[start], closed[-1]))
-        hashes = [hasher.spans(anchor[start], anchor[start] + ANCHOR), hasher.spans(start, start + count + LENGTH - 1)]
+        # Anchors have small hashes by choice; mixed again, they spread evenly over the buckets.
+        hashes = [finish(hasher.spans(anchor[start], anchor[start] + ANCHOR) + np.uint64(1)), hasher.spans(start, start + count + LENGTH - 1)]
         return np.stack([start, count, row[start]]), np.stack(hashes)
 
 
@@ -78,6 +81,14 @@ def _gather(texts: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndar
     return texts[np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())]
 
 
+def _packed(chunk: pa.Table, out: list[tuple], names: tuple[str, ...]) -> pa.Table:
+    """Rows of a bucket number and packed columns, addressed from a chunk."""
+    k, *packed = zip(*out) if out else [()] * (len(names) + 1)
+    at = chunk["chunk"][0].as_py() if out else None
+    return pa.table({"chunk": pa.array([at] * len(out), pa.int32()), "bucket": pa.array(k, pa.int32())}
+                    | {c: pa.array(p, pa.binary()) for c, p in zip(names, packed)})
+
+
 def _recurring(buckets: int):
     """The distinct pieces of a chunk whose anchor recurs in another chunk or document, with their first key."""
     def run(chunk: pa.Table, marks: pa.Table) -> pa.Table:
@@ -90,8 +101,46 @@ def _recurring(buckets: int):
             least, most = np.full(len(values), len(chunk)), np.full(len(values), -1)
             np.minimum.at(least, at, pieces.row)
             np.maximum.at(most, at, pieces.row)
-            wanted = (seen_elsewhere(values, marks, buckets) | (least < most))[at]
-            first = first[wanted[first]]
+            first = first[(seen_elsewhere(values, marks, buckets) | (least < most))[at[first]]]
+            first = first[np.argsort(pieces.anchor[first], kind="stable")]
+            edges = bucket_edges(pieces.anchor[first], buckets)
+            for k in np.flatnonzero(np.diff(edges)):
+                i = first[edges[k]:edges[k + 1]]
+                out.append((k, pieces.anchor[i].tobytes(), pieces.hash[i].tobytes(), ids[i].tobytes()))
+        return _packed(chunk, out, ("anchors", "hashes", "ids"))
+    return run
+
+
+def _settle(parts: pa.Table) -> pa.Table:
+    """Fold equal pieces: all strings of a later one go (``ALL``); the first is asked for (0) if its anchor has other pieces."""
+    hashes = unpack(parts["hashes"])
+    anchor, whole, ids = np.concatenate(unpack(parts["anchors"])), np.concatenate(hashes), np.concatenate(unpack(parts["ids"], np.int64))
+    order = np.lexsort((ids, whole, anchor))
+    anchor, sorted_ids = anchor[order], ids[order]
+    next_anchor = np.append(True, anchor[1:] != anchor[:-1])
+    new = next_anchor | np.append(True, whole[order][1:] != whole[order][:-1])
+    first = np.flatnonzero(new)
+    later = sorted_ids > sorted_ids[first][np.cumsum(new) - 1]
+    group = np.cumsum(next_anchor) - 1
+    mixed = np.bincount(group, new)[group] > 1
+    answer = np.empty(len(order), np.int64)
+    answer[order] = np.where(later, ALL, np.where(mixed, 0, -1))
+    out = [(h[x >= 0].tobytes(), x[x >= 0].astype(np.uint32).tobytes())
+           for h, x in zip(hashes, np.split(answer, np.cumsum([len(h) for h in hashes])[:-1]))]
+    h, bits = zip(*out)
+    return pa.table({"chunk": parts["chunk"], "hashes": pa.array(h, pa.binary()), "bits": pa.array(bits, pa.binary())})
+
+
+def _asked(buckets: int):
+    """The text of the pieces that a chunk is asked for."""
+    def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        out = []
+        if len(chunk) and len(answers):
+            hashes, bits = _answers(answers)
+            pieces = Pieces(chunk["text"])
+            ids = ids_of(chunk["id"])[pieces.row]
+            first, _ = _first_in_chunk(pieces, ids)
+            first = first[np.isin(pieces.hash[first], hashes[bits == 0])]
             first = first[np.argsort(pieces.anchor[first], kind="stable")]
             edges = bucket_edges(pieces.anchor[first], buckets)
             for k in np.flatnonzero(np.diff(edges)):
@@ -99,13 +148,15 @@ def _recurring(buckets: int):
                 text = _gather(pieces.data, pieces.start[i], pieces.count[i] + LENGTH - 1)
                 out.append((k, pieces.anchor[i].tobytes(), pieces.hash[i].tobytes(), ids[i].tobytes(),
                             pieces.count[i].astype(np.uint8).tobytes(), text.tobytes()))
-        k, *packed = zip(*out) if out else [()] * 6
-        at = chunk["chunk"][0].as_py() if out else None
-        return pa.table({"chunk": pa.array([at] * len(out), pa.int32()), "bucket": pa.array(k, pa.int32())}
-                        | {c: pa.array(p, pa.binary()) for c, p in zip(("anchors", "hashes", "ids", "counts", "texts"), packed)})
+        return _packed(chunk, out, ("anchors", "hashes", "ids", "counts", "texts"))
     return run
 
 
+def _answers(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return (np.concatenate([np.zeros(0, np.uint64), *unpack(table["hashes"])]),
+            np.concatenate([np.zeros(0, np.uint32), *unpack(table["bits"], np.uint32)]))
+
+
 def agreement(hasher: Hasher, a: np.ndarray, b: np.ndarray, most: int = LENGTH) -> np.ndarray:
     """How many bytes the suffixes at ``a`` and ``b`` have in common, up to ``most``: binary search on prefix hashes."""
     low, high = np.zeros(len(a), np.int64), np.full(len(a), most)
@@ -165,41 +216,26 @@ def _first_keys(text: np.ndarray, start: np.ndarray, count: np.ndarray, ids: np.
 
 
 def _compare(parts: pa.Table) -> pa.Table:
-    """Tell each chunk which strings of its pieces also begin under a smaller key, as one bit each."""
+    """Tell each chunk which strings of the pieces it sent also begin under a smaller key, as one bit each."""
     hashes = unpack(parts["hashes"])
     anchor, ids = np.concatenate(unpack(parts["anchors"])), np.concatenate(unpack(parts["ids"], np.int64))
     count = np.concatenate(unpack(parts["counts"], np.uint8)).astype(np.int64)
-    text = np.concatenate(unpack(parts["texts"], np.uint8))
-    length = count + LENGTH - 1
-    start = np.cumsum(length) - length
-    whole = np.concatenate(hashes)
-    order = np.lexsort((ids, whole, anchor))
-    new = np.append(True, (whole[order][1:] != whole[order][:-1]) | (anchor[order][1:] != anchor[order][:-1]))
-    distinct, at = order[new], np.empty(len(order), np.int64)  # the piece with the smallest key stands for its equals
-    at[order] = np.cumsum(new) - 1
-    first = np.repeat(ids[distinct], count[distinct])
-    begin = np.append(0, np.cumsum(count[distinct]))
-    edges = np.flatnonzero(np.append(True, anchor[distinct][1:] != anchor[distinct][:-1]))
-    several = np.repeat(np.diff(np.append(edges, len(distinct))) > 1, np.diff(np.append(edges, len(distinct))))
-    mixed = np.flatnonzero(several)  # pieces whose anchor has other pieces; equal anchors are neighbours
-    done = 0
-    while done < len(mixed):
-        last = int(np.searchsorted(np.cumsum(count[distinct[mixed[done:]]]), SORTED_AT_ONCE)) + done
-        last = int(np.searchsorted(anchor[distinct[mixed]], anchor[distinct[mixed[min(last, len(mixed) - 1)]]], "right"))
-        some = mixed[done:last]
-        i = distinct[some]
-        local = _gather(text, start[i], length[i])
-        found = _first_keys(local, np.cumsum(length[i]) - length[i], count[i], ids[i])
-        first[np.repeat(begin[some] - np.cumsum(count[i]) + count[i], count[i]) + np.arange(count[i].sum())] = found
+    text, length = np.concatenate(unpack(parts["texts"], np.uint8)), count + LENGTH - 1
+    start, bits = np.cumsum(length) - length, np.zeros(len(ids), np.uint32)
+    order = np.argsort(anchor, kind="stable")
+    strings, done = np.cumsum(count[order]), 0
+    while done < len(order):  # some anchors at a time, each with all its pieces
+        last = np.searchsorted(strings, (strings[done - 1] if done else 0) + SORTED_AT_ONCE)
+        last = np.searchsorted(anchor[order], anchor[order[min(last, len(order) - 1)]], "right")
+        i = order[done:last]
+        first = _first_keys(_gather(text, start[i], length[i]), np.cumsum(length[i]) - length[i], count[i], ids[i])
+        begin = np.cumsum(count[i]) - count[i]
+        bit = np.arange(len(first)) - np.repeat(begin, count[i])
+        bits[i] = np.add.reduceat(np.where(first < np.repeat(ids[i], count[i]), 1 << bit, 0), begin)
         done = last
-    strings = np.repeat(begin[at] - np.cumsum(count) + count, count) + np.arange(count.sum())
-    earlier = first[strings] < np.repeat(ids, count)
-    bit = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    bits = np.add.reduceat(np.where(earlier, 1 << bit, 0), np.cumsum(count) - count).astype(np.uint32)
-    cut = np.cumsum([len(h) for h in hashes])[:-1]
-    some = [(h[b > 0].tobytes(), b[b > 0].tobytes()) for h, b in zip(hashes, np.split(bits, cut))]
-    h, b = zip(*some)
-    return pa.table({"chunk": parts["chunk"], "hashes": pa.array(h, pa.binary()), "bits": pa.array(b, pa.binary())})
+    cut = np.split(bits, np.cumsum([len(h) for h in hashes])[:-1])
+    return pa.table({"chunk": parts["chunk"], "hashes": pa.array([h[b > 0].tobytes() for h, b in zip(hashes, cut)], pa.binary()),
+                     "bits": pa.array([b[b > 0].tobytes() for b in cut], pa.binary())})
 
 
 def _cut(chunk: pa.Table, repeated: pa.Table) -> pa.Table:
@@ -214,14 +250,15 @@ def _cut(chunk: pa.Table, repeated: pa.Table) -> pa.Table:
     again = ids > least  # the whole piece is in an earlier document of this chunk
     np.add.at(edge, pieces.start[again], 1)
     np.add.at(edge, pieces.start[again] + pieces.count[again] + LENGTH - 1, -1)
-    hashes = np.concatenate([np.zeros(0, np.uint64), *unpack(repeated["hashes"])])
-    bits = np.concatenate([np.zeros(0, np.uint32), *unpack(repeated["bits"], np.uint32)])
+    hashes, bits = _answers(repeated)
+    hashes, bits = hashes[bits > 0], bits[bits > 0]
     if len(hashes):
         order = np.argsort(hashes)
         hashes, bits = hashes[order], bits[order]
         at = np.minimum(np.searchsorted(hashes, pieces.hash), len(hashes) - 1)
         found = np.flatnonzero((hashes[at] == pieces.hash) & ~again)
-        which, bit = np.nonzero(bits[at[found]][:, None] >> np.arange(REACH, dtype=np.uint32) & 1)
+        valid = np.arange(REACH) < pieces.count[found][:, None]
+        which, bit = np.nonzero((bits[at[found]][:, None] >> np.arange(REACH, dtype=np.uint32) & 1).astype(bool) & valid)
         start = pieces.start[found][which] + bit
         np.add.at(edge, start, 1)
         np.add.at(edge, start + LENGTH, -1)
@@ -249,9 +286,13 @@ def cut_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     buckets = bucket_count(total)
     chunks = chunked(docs, total, key, text).groupBy("chunk")
     marks = marks_of(chunks, lambda texts: Pieces(texts).anchor, buckets)
+    answer = "chunk int, hashes binary, bits binary"
     pieces = chunks.cogroup(marks.groupBy("chunk")).applyInArrow(
-        _recurring(buckets), "chunk int, bucket int, anchors binary, hashes binary, ids binary, counts binary, texts binary")
-    repeated = pieces.groupBy("bucket").applyInArrow(_compare, "chunk int, hashes binary, bits binary")
+        _recurring(buckets), "chunk int, bucket int, anchors binary, hashes binary, ids binary")
+    settled = pieces.groupBy("bucket").applyInArrow(_settle, answer)
+    texts = chunks.cogroup(settled.groupBy("chunk")).applyInArrow(
+        _asked(buckets), "chunk int, bucket int, anchors binary, hashes binary, ids binary, counts binary, texts binary")
+    repeated = settled.unionByName(texts.groupBy("bucket").applyInArrow(_compare, answer))
     out = chunks.cogroup(repeated.groupBy("chunk")).applyInArrow(
         _cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumnRenamed("id", key)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITESPACE = " \t\n\x0b\f\r"
-SLICE_BYTES = 2 << 20  # texts are worked on in slices of about so many bytes, to bound memory
+SLICE_BYTES = 1 << 18  # texts are worked on in slices of about so many bytes, to fit the processor cache
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)

@@ -44,8 +44,8 @@ def search_posts(posts: DataFrame, terms: TermSet, lang: str | None = None, sinc
         if n <= MAX_TAKE:
             return found.orderBy(F.desc("id")).limit(n)
         ranked = with_global_position(found, [F.desc("id")], "_pos")
-        return ranked.where(F.col("_pos") < n).drop("_pos")
-    return found
+        found = ranked.where(F.col("_pos") < n).drop("_pos")
+    return found.orderBy(F.desc("id"))
 
 
 def resume_from_id(ids: DataFrame, last_id: int) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from postlens.session import scratch_path
 from postlens.sinks import files
 
-RECORDS = ['"Record 1"', '"Record 2"', '"Record 3"', '"Record 4"']
+# Made-up records: nested, not ASCII, empty, and with the characters that frame a file.
+RECORDS = ['{"id":7,"user":{"name":"Zoë"}}', '{"text":"a ],\\n[ b"}', '{}', '{"tags":["é","☃"]}', '{"id":null}']
 
 
 def records(spark, values, start=0):
@@ -27,29 +28,23 @@ def chunk_bytes(path):
     return out
 
 
-def test_one_chunk_framing_is_byte_exact(spark):
-    out = scratch_path(spark, "t-arrays")
-    files.write_json_arrays(records(spark, RECORDS), out, [F.col("seq")], F.col("json"), limit=1000)
-    assert chunk_bytes(out) == {0: b'[\n"Record 1",\n"Record 2",\n"Record 3",\n"Record 4"\n]\n'}
+def framed(*values):
+    return ("[\n" + ",\n".join(values) + "\n]\n").encode()
 
 
-def test_rolling_limit_two(spark):
+def test_files_fill_up_in_order_and_the_last_may_be_short(spark):
     out = scratch_path(spark, "t-rolling")
-    files.write_json_arrays(records(spark, RECORDS), out, [F.col("seq")], F.col("json"), limit=2)
-    assert chunk_bytes(out) == {0: b'[\n"Record 1",\n"Record 2"\n]\n',
-                                1: b'[\n"Record 3",\n"Record 4"\n]\n'}
-    back = {r.chunk: r.records for r in files.read_chunks(spark, out).collect()}
-    assert back == {0: 2, 1: 2}
+    files.write_json_arrays(records(spark, RECORDS), out, [F.col("seq")], F.col("json"), limit=3)
+    assert chunk_bytes(out) == {0: framed(*RECORDS[:3]), 1: framed(*RECORDS[3:])}
+    assert {r.chunk: r.records for r in files.read_chunks(spark, out).collect()} == {0: 3, 1: 2}
 
 
-def test_rerun_keeps_earlier_files_and_continues_numbering(spark):
+def test_a_later_run_leaves_earlier_files_alone(spark):
     out = scratch_path(spark, "t-noclobber")
-    files.write_json_arrays(records(spark, RECORDS[:3]), out, [F.col("seq")], F.col("json"), limit=2)
+    files.write_json_arrays(records(spark, RECORDS[:4]), out, [F.col("seq")], F.col("json"), limit=3)
     before = chunk_bytes(out)
-    files.write_json_arrays(records(spark, RECORDS[3:], 10), out, [F.col("seq")], F.col("json"), limit=2)
-    after = chunk_bytes(out)
-    assert {k: after[k] for k in before} == before
-    assert after[2] == b'[\n"Record 4"\n]\n' and sorted(after) == [0, 1, 2]
+    files.write_json_arrays(records(spark, RECORDS[4:], 10), out, [F.col("seq")], F.col("json"), limit=3)
+    assert chunk_bytes(out) == before | {2: framed(RECORDS[4])}
 
 
 def test_empty_input_writes_no_chunk(spark):
