@@ -21,9 +21,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                              .where("a > b").distinct(), "links")
     while True:
-        repeated = links.groupBy("a").count().where("count > 1")
-        inner = links.join(links.select(F.col("b").alias("a")), "a", "left_semi")
-        if repeated.isEmpty() and inner.isEmpty():  # every node hangs on its root alone
+        ends = links.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            links.select(F.col("b").alias("a"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        ends = ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if ends.where("up > 1 or up = 1 and down = 1").isEmpty():  # every node hangs on its root alone
             break
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         # Written before each join, so that adaptive execution can split the links of a hub.

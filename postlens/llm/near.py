@@ -30,7 +30,7 @@ from postlens.sinks.tables import materialize
 SHINGLE = 5
 THRESHOLD = 0.8
 BANDS, BAND = 25, 5  # a pair at 0.8 shares a band with a probability over 0.9999
-CENTRES = 4          # texts that a band compares its others with in each round after the first
+CENTRES = 2          # texts that a band compares its others with in each round after the first
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ from postlens.llm.exchange import bucket_count, bucket_edges, chunked, ids_of, t
 from postlens.llm.textvec import BYTE_VALUES, Hasher, finish, slices, text_buffer
 
 LENGTH = 50
-ANCHOR = 24                       # bytes in an anchor
+ANCHOR = 32                       # bytes in an anchor
 REACH = LENGTH - ANCHOR + 1       # anchors to choose from in a string, and strings in a piece at most
 SORTED_AT_ONCE = 1 << 19          # suffixes, to bound memory
 ALL = (1 << 32) - 1               # the bits of all strings in a piece
@@ -159,12 +159,16 @@ def _answers(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def agreement(hasher: Hasher, a: np.ndarray, b: np.ndarray, most: int = LENGTH) -> np.ndarray:
     """How many bytes the suffixes at ``a`` and ``b`` have in common, up to ``most``: binary search on prefix hashes."""
-    low, high = np.zeros(len(a), np.int64), np.full(len(a), most)
+    out = np.full(len(a), most)
+    differ = np.flatnonzero(hasher.raw(a, a + most) != hasher.raw(b, b + most))
+    a, b = a[differ], b[differ]
+    low, high = np.zeros(len(a), np.int64), np.full(len(a), most - 1)
     while (low < high).any():
         middle = (low + high + 1) // 2
-        same = hasher.spans(a, a + middle) == hasher.spans(b, b + middle)
+        same = hasher.raw(a, a + middle) == hasher.raw(b, b + middle)
         low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-    return low
+    out[differ] = low
+    return out
 
 
 def sort_suffixes(text: np.ndarray, hasher: Hasher, starts: np.ndarray, most: int = LENGTH) -> np.ndarray:

@@ -63,8 +63,12 @@ class Hasher:
         np.cumsum(values * powers(_BASE, len(values)), out=self.total[1:])
         self.shift = powers(_INVERSE, len(values) + 1)
 
+    def raw(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Enough to tell whether spans are equal; not evenly spread."""
+        return (self.total[ends] - self.total[starts]) * self.shift[starts]
+
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return finish((self.total[ends] - self.total[starts]) * self.shift[starts])
+        return finish(self.raw(starts, ends))
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
