@@ -49,7 +49,11 @@ class Pieces:
         hasher = Hasher(BYTE_VALUES[data])
         at = np.arange(len(data) - ANCHOR + 1)
         low = np.uint64(0xFFFFFFFF)
-        least = hasher.spans(slice(0, len(at)), slice(ANCHOR, None)) & ~low | at.astype(np.uint64)  # the leftmost of equals
+        least = hasher.raw(slice(0, len(at)), slice(ANCHOR, None))
+        least ^= least >> np.uint64(32)  # one round of mixing is enough to choose by
+        least *= np.uint64(0xD1342543DE82EF95)
+        least &= ~low
+        least |= at.astype(np.uint64)  # the leftmost of equals
         width = 1
         while 2 * width <= REACH:
             least = np.minimum(least[:-width], least[width:])
@@ -62,7 +66,7 @@ class Pieces:
         start = start[np.append(True, (anchor[start[1:]] != anchor[start[:-1]]) | (row[start[1:]] != row[start[:-1]]))[:len(start)]]
         closed = np.append(0, np.cumsum(whole))
         count = np.diff(np.append(closed[start], closed[-1]))
-        # Anchors have small hashes by choice; mixed again, they spread evenly over the buckets.
+        # Anchors are the smallest by another mix of their bits, so their hashes spread evenly over the buckets.
         hashes = [finish(hasher.spans(anchor[start], anchor[start] + ANCHOR) + np.uint64(1)), hasher.spans(start, start + count + LENGTH - 1)]
         return np.stack([start, count, row[start]]), np.stack(hashes)
 
