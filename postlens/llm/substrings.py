@@ -14,7 +14,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postlens.llm.countmin import marks_of, seen_elsewhere
 from postlens.llm.exchange import bucket_count, bucket_edges, chunked, ids_of, text_bytes, unpack
