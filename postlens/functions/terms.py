@@ -18,10 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The tracked list is configuration, not data: it is collected to the driver
-# to build one pattern. Refuse lists too large to compile into one regex.
-MAX_TERMS = 5000
-
 # Case-insensitive, Unicode-aware case folding.
 CASE_FLAGS = "(?iu)"
 
@@ -54,17 +50,14 @@ class TermSet:
 
 
 def load_terms(tracked_terms: DataFrame, active_only: bool = True) -> TermSet:
-    """Collect the tracked list (bounded by ``MAX_TERMS``) in term_id order."""
+    """Collect the tracked list, which is configuration and not data, in term_id order."""
     df = tracked_terms
     if active_only:
         df = df.where(F.col("active"))
     rows = (df.select("term_id", "term", "is_pattern")
               .where(F.col("term").isNotNull())
               .orderBy("term_id")
-              .limit(MAX_TERMS + 1)
               .collect())
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS} tracked terms; split the list")
     return TermSet(tuple((int(r.term_id), r.term, bool(r.is_pattern)) for r in rows))
 
 

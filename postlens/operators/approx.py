@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,37 +27,16 @@ def approx_quantiles(df: DataFrame, column: str, qs: list[float],
         F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"), "value")
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters (plus one batch)."""
+def heavy_hitters(keys: DataFrame, column: str, share: float, tracked: int = 10_000) -> DataFrame:
+    """Keys holding at least ``share`` of the rows, with count estimates: key, count_est.
 
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = summary.add(batch["key"].value_counts(), fill_value=0)
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"key": summary.index.astype("int64"),
-                            "count": summary.to_numpy().astype("int64")})
-
-    return summarize
-
-
-def heavy_hitters(keys: DataFrame, column: str, share: float, k: int = 2000) -> DataFrame:
-    """Keys holding at least ``share`` of the rows, with count estimates.
-
-    Each task keeps a Misra-Gries summary of ``k`` counters; summaries are
-    merged by adding counters. Estimates never exceed the true count and fall
-    short of it by at most ``n / (k + 1)``; keys estimated at no less than
-    ``share * n - n / (k + 1)`` are reported, so every key with the full share
-    is found, and none with under half of it when ``k + 1 >= 2 / share``.
+    One sketch of ``tracked`` counters for each task, merged by Spark. Estimates
+    lie within about ``3 / tracked`` of all rows, so that every key with the full
+    share is found and keys with much less are not. NULL keys do not count.
     """
-    n = keys.where(F.col(column).isNotNull()).count()
-    if n == 0:
-        return keys.sparkSession.createDataFrame([], "key bigint, count_est bigint")
-    sketch = (keys.select(F.col(column).alias("key")).where(F.col("key").isNotNull())
-              .mapInPandas(_misra_gries(k), "key bigint, count bigint"))
-    merged = sketch.groupBy("key").agg(F.sum("count").alias("count_est"))
-    threshold = share * n - n / (k + 1.0)
-    return merged.where(F.col("count_est") >= F.lit(threshold))
+    most = min(int(2 / share) + 1, tracked)  # more keys cannot hold the share
+    sketch = keys.select(F.col(column).alias("key")).where("key IS NOT NULL").agg(
+        F.expr(f"approx_top_k(key, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    found = sketch.select(F.explode("top").alias("hit"), "n")
+    return found.where(F.col("hit.count") >= share * F.col("n")).select(
+        F.col("hit.item").alias("key"), F.col("hit.count").alias("count_est"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import days_between, utc_date
-from postlens.functions.terms import MAX_TERMS, TermSet, facet_key, matches_term, matches_terms
+from postlens.functions.terms import TermSet, facet_key, matches_term, matches_terms
 from postlens.functions.text import index_terms
 from postlens.operators.ordering import first_n_per_group
 from postlens.operators.posts import copy_keys, earliest_copies
@@ -28,24 +28,26 @@ def with_facet(posts: DataFrame, terms: TermSet, name: str = "facet",
 
 def route(posts: DataFrame, terms: TermSet,
           classify: Callable[[Column], Column] | None = None) -> DataFrame:
-    """Posts that have a facet key, with the key in ``facet``."""
+    """Posts that have a facet key, with the key in ``facet``.
+
+    Posts without any term are dropped by a plain match first, so that the
+    costlier key is computed for the others only.
+    """
+    if classify is None:
+        posts = filter_terms(posts, terms)
     return with_facet(posts, terms, classify=classify).where(F.col("facet").isNotNull())
 
 
 def term_match_counts(posts: DataFrame, tracked_terms: DataFrame) -> DataFrame:
     """Per tracked term (inactive ones too): the number of distinct posts it matches alone."""
-    rows = (tracked_terms.select("term_id", "term", "is_pattern").orderBy("term_id")
-            .limit(MAX_TERMS + 1).collect())
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS} tracked terms")
+    rows = tracked_terms.select("term_id", "term", "is_pattern").orderBy("term_id").collect()
     text = F.col("text")
     hits = F.array(*[F.when(matches_term(text, r.term, bool(r.is_pattern)), F.lit(int(r.term_id)))
                      for r in rows if r.term is not None] or [F.lit(None).cast("bigint")])
     matched = (posts.select("id", F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("term_id"))
                .distinct()
                .groupBy("term_id").agg(F.count("*").alias("posts")))
-    # The term list is bounded by MAX_TERMS, so it is safe to broadcast.
-    return (F.broadcast(tracked_terms.select("term_id", "term"))
+    return (tracked_terms.select("term_id", "term")
             .join(matched, "term_id", "left")
             .select("term_id", "term", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts")))
 

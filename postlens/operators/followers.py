@@ -9,11 +9,10 @@ instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import seconds_between, ts_lit
-from postlens.operators.joins import broadcast_if_small
 from postlens.operators.ordering import first_n_per_group, with_group_position
 
 INITIAL, FINAL = "initial", "final"
@@ -102,21 +101,29 @@ def both_headers(snapshots: DataFrame) -> DataFrame:
             .select("user_id"))
 
 
+def _changed(edges: DataFrame, snapshots: DataFrame, change: Column) -> DataFrame:
+    """Pairs with a ``change`` of membership, for accounts with both headers.
+
+    The pairs are aggregated and filtered before the headers are joined, so an
+    account that holds many of the edges brings only its changes to the join.
+    """
+    pairs = membership(edges).where(change).select("user_id", "follower_id")
+    return pairs.join(both_headers(snapshots), "user_id", "left_semi")
+
+
 def followers_lost(edges: DataFrame, snapshots: DataFrame) -> DataFrame:
     """(user_id, follower_id) in the initial list and not the final one, for accounts with both headers."""
-    m = membership(edges.join(both_headers(snapshots), "user_id", "left_semi"))
-    return m.where(F.col("in_initial") & ~F.col("in_final")).select("user_id", "follower_id")
+    return _changed(edges, snapshots, F.col("in_initial") & ~F.col("in_final"))
 
 
 def followers_gained(edges: DataFrame, snapshots: DataFrame) -> DataFrame:
     """(user_id, follower_id) in the final list and not the initial one, for accounts with both headers."""
-    m = membership(edges.join(both_headers(snapshots), "user_id", "left_semi"))
-    return m.where(F.col("in_final") & ~F.col("in_initial")).select("user_id", "follower_id")
+    return _changed(edges, snapshots, F.col("in_final") & ~F.col("in_initial"))
 
 
 def edges_of(edges: DataFrame, authors: DataFrame) -> DataFrame:
-    """Edges of the given accounts; the account list is broadcast when its size allows."""
-    return edges.join(broadcast_if_small(authors.select("user_id")), "user_id", "left_semi")
+    """Edges of the given accounts."""
+    return edges.join(authors.select("user_id"), "user_id", "left_semi")
 
 
 def follower_churn(authors: DataFrame, edges: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -127,8 +134,7 @@ def follower_churn(authors: DataFrame, edges: DataFrame, snapshots: DataFrame) -
     counts = (membership(edges_of(edges, authors)).groupBy("user_id").agg(
         F.count_if(F.col("in_initial") & ~F.col("in_final")).alias("lost"),
         F.count_if(F.col("in_final") & ~F.col("in_initial")).alias("gained")))
-    aligned = align_snapshots(snapshots).join(broadcast_if_small(authors.select("user_id")),
-                                              "user_id", "left_semi")
+    aligned = align_snapshots(snapshots).join(authors.select("user_id"), "user_id", "left_semi")
     both = F.coalesce(F.col("has_initial") & F.col("has_final"), F.lit(False))
     out = authors.select("user_id", "name").join(aligned, "user_id", "left").join(counts, "user_id", "left")
     return out.select(

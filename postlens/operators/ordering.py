@@ -16,18 +16,6 @@ from postlens.sinks.tables import materialize
 
 _LOW_BITS = (1 << 33) - 1
 
-# Largest per-group limit for which Spark keeps only the first rows of each
-# group inside every task before the shuffle (a partial group limit).
-GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
-
-
-def allow_group_limit(df: DataFrame, n: int) -> None:
-    """Raise the session's group-limit threshold to ``n`` when it is lower (never lower it)."""
-    conf = df.sparkSession.conf
-    if int(conf.get(GROUP_LIMIT_THRESHOLD, "1000")) < n:
-        conf.set(GROUP_LIMIT_THRESHOLD, str(n))
-
-
 def first_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
                       name: str = "n", rank=F.row_number) -> DataFrame:
     """The first ``n`` rows of each ``keys`` group in ``order``, numbered from 1 in ``name``.
@@ -36,10 +24,9 @@ def first_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: in
     then the shuffle, then the final limit, so a group of any size sends at
     most ``n`` rows per task through the shuffle and no task sorts a whole hot
     group. That only happens while ``n`` is within the session's group-limit
-    threshold; see ``allow_group_limit``. ``rank`` may be ``F.dense_rank``, so
+    threshold, which ``get_session`` sets. ``rank`` may be ``F.dense_rank``, so
     rows equal in ``order`` share a number and count once.
     """
-    allow_group_limit(df, n)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, rank().over(w).cast("bigint")).where(F.col(name) <= n)
 
@@ -107,10 +94,3 @@ def with_group_position(df: DataFrame, keys: list[str], order: list[Column],
                   .withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_start"))
                               .cast("bigint"))
                   .drop("_part", "_local", "_rp", "_start", "_offset", *[f"_r_{k}" for k in keys]))
-
-
-def kth_smallest(values: DataFrame, column: str, k: int):
-    """The ``k``-th smallest (0-based) value of ``column``, found by one distributed sort."""
-    ranked = with_global_position(values.select(column), [F.col(column).asc()], "_k")
-    row = ranked.where(F.col("_k") == k).select(column).first()
-    return None if row is None else row[0]

@@ -7,8 +7,8 @@ never a counter field of the post.
 The heavy aggregate is a hash aggregate of two longs per original (count and
 lowest retweet id), partially aggregated before the shuffle so the viral
 original costs one row per task. The text details of a ranked original are
-fetched afterwards for the ``k`` winners only, with an ``id IN (...)`` filter
-that Parquet row-group statistics can prune on.
+fetched afterwards for the ``k`` winners only, by a join within the range of
+their retweet ids, on which Parquet row-group statistics can prune.
 """
 
 from __future__ import annotations
@@ -25,10 +25,6 @@ def rt_id():
     return F.col(f"{RT}.id")
 
 
-# Largest k fetched to the driver to build the detail filter.
-MAX_TOP_K = 10000
-
-
 def retweets(posts: DataFrame) -> DataFrame:
     return posts.where(rt_id().isNotNull())
 
@@ -73,8 +69,6 @@ def first_per_group(posts: DataFrame) -> DataFrame:
 
 def top_counts(counts: DataFrame, k: int) -> DataFrame:
     """The ``k`` originals with most retweets (ties: lower post_id), ranked from 1."""
-    if k > MAX_TOP_K:
-        raise ValueError(f"k={k} exceeds {MAX_TOP_K}; rank with sorted_scan instead")
     top = counts.orderBy(F.desc("retweets"), F.asc("post_id")).limit(k)
     # At most k rows remain, so this window runs on a bounded input.
     rank = F.row_number().over(Window.orderBy(F.desc("retweets"), F.asc("post_id")))
@@ -83,11 +77,9 @@ def top_counts(counts: DataFrame, k: int) -> DataFrame:
 
 def details_for(posts: DataFrame, top: DataFrame) -> DataFrame:
     """Detail fields of each ranked original, from its lowest-id retweet row."""
-    pairs = top.select("post_id", "first_retweet_id").collect()
-    ids = sorted({int(r.first_retweet_id) for r in pairs})
-    wanted = F.broadcast(top.select(F.col("post_id").alias("_pid"),
-                                    F.col("first_retweet_id").alias("_rid")))
-    rows = (posts.where(F.col("id").isin(ids) if ids else F.lit(False))
+    low, high = top.agg(F.min("first_retweet_id"), F.max("first_retweet_id")).first()
+    wanted = top.select(F.col("post_id").alias("_pid"), F.col("first_retweet_id").alias("_rid"))
+    rows = (posts.where(F.col("id").between(F.lit(low).cast("bigint"), F.lit(high).cast("bigint")))
             .join(wanted, (rt_id() == F.col("_pid")) & (F.col("id") == F.col("_rid"))))
     return rows.groupBy(F.col("_pid").alias("post_id")).agg(F.min(_detail_struct()).alias("d"))
 

@@ -19,9 +19,6 @@ from postlens.operators.ordering import with_global_position
 from postlens.operators.posts import earliest_copies, in_date_range, in_language
 from postlens.sinks.tables import list_dir, path_exists, read_marker, write_marker
 
-# A page limit is applied with a bounded top-k; larger limits use positions.
-MAX_TAKE = 100_000
-
 
 def matching(posts: DataFrame, terms: TermSet) -> DataFrame:
     return posts.where(matches_terms(F.col("text"), terms))
@@ -40,11 +37,8 @@ def search_posts(posts: DataFrame, terms: TermSet, lang: str | None = None, sinc
     hits = matching(in_date_range(hits, since, until), terms)
     found = earliest_copies(hits).select("id", "created_at", F.col("user.id").alias("user_id"), "text")
     if page_limit:
-        n = page_limit * page_size
-        if n <= MAX_TAKE:
-            return found.orderBy(F.desc("id")).limit(n)
         ranked = with_global_position(found, [F.desc("id")], "_pos")
-        found = ranked.where(F.col("_pos") < n).drop("_pos")
+        found = ranked.where(F.col("_pos") < page_limit * page_size).drop("_pos")
     return found.orderBy(F.desc("id"))
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.joins import broadcast_if_small
-from postlens.operators.ordering import allow_group_limit, first_n_per_group
+from postlens.operators.ordering import first_n_per_group
 from postlens.operators.posts import earliest_copies, originals
 from postlens.sinks.tables import materialize
 
+
 def distinct_users(posts: DataFrame) -> DataFrame:
     """One row per posting user: user_id, name (screen name on their lowest-id row)."""
     first = F.min(F.struct(F.col("id"), F.col("user.screen_name").alias("name"))).alias("f")
@@ -17,10 +17,9 @@ def distinct_users(posts: DataFrame) -> DataFrame:
             .select("user_id", F.col("f.name").alias("name")))
 
 
-def _by_users(posts: DataFrame, users: DataFrame, at_most: int | None) -> DataFrame:
+def _by_users(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Rows of ``posts`` whose author is in ``users`` (user_id)."""
-    keys = broadcast_if_small(users.select("user_id"), at_most=at_most)
-    return posts.join(keys, F.col("user.id") == F.col("user_id"), "left_semi")
+    return posts.join(users.select("user_id"), F.col("user.id") == F.col("user_id"), "left_semi")
 
 
 def first_user_ids(posts: DataFrame, n: int) -> DataFrame:
@@ -40,11 +39,11 @@ def first_users(posts: DataFrame, n: int) -> DataFrame:
     ids = materialize(first_user_ids(posts, n), "first-users")
     first = F.min(F.struct(F.col("id"), F.col("user.screen_name").alias("name"))).alias("f")
     private = F.max(F.coalesce(F.col("user.protected"), F.lit(False))).alias("private")
-    return (_by_users(posts, ids, n).groupBy(F.col("user.id").alias("user_id")).agg(first, private)
+    return (_by_users(posts, ids).groupBy(F.col("user.id").alias("user_id")).agg(first, private)
             .select("user_id", F.col("f.name").alias("name"), "private"))
 
 
-def originals_of(posts: DataFrame, users: DataFrame, at_most: int | None = None) -> DataFrame:
+def originals_of(posts: DataFrame, users: DataFrame) -> DataFrame:
     """The earliest original copy of every post id that has an original copy by one of ``users``.
 
     All original copies of those ids are kept before the earliest is chosen,
@@ -52,8 +51,8 @@ def originals_of(posts: DataFrame, users: DataFrame, at_most: int | None = None)
     users' ids are deduplicated, not every post. Returns post_id, user_id, text.
     """
     orig = originals(posts)
-    ids = materialize(_by_users(orig, users, at_most).select("id").distinct(), "user-post-ids")
-    copies = orig.join(broadcast_if_small(ids), "id", "left_semi")
+    ids = materialize(_by_users(orig, users).select("id").distinct(), "user-post-ids")
+    copies = orig.join(ids, "id", "left_semi")
     return earliest_copies(copies).select(F.col("id").alias("post_id"),
                                           F.col("user.id").alias("user_id"), "text")
 
@@ -61,23 +60,21 @@ def originals_of(posts: DataFrame, users: DataFrame, at_most: int | None = None)
 def join_user_posts(posts: DataFrame, n: int) -> DataFrame:
     """Original posts (earliest copy per id) of the ``n`` first users, named from the user table."""
     users = materialize(first_users(posts, n).select("user_id", "name"), "chosen-users")
-    chosen = broadcast_if_small(users, at_most=n)
-    return (originals_of(posts, users, n).join(chosen, "user_id")
+    return (originals_of(posts, users).join(users, "user_id")
             .select("post_id", "user_id", "name", "text"))
 
 
 def cap_posts_per_user(posts: DataFrame, n: int) -> DataFrame:
     """Each user's ``n`` newest original posts, numbered from 1 by id descending.
 
-    ``dense_rank`` gives copies of one id the same number, so the cap counts
-    distinct ids; Spark applies the limit inside each task before the shuffle
-    (window group limit), which bounds even a very active user.
+    A post id stored several times counts once, for the author of its earliest
+    copy. Spark applies the limit inside each task before the shuffle (window
+    group limit), which bounds even a very active user.
     """
-    rows = originals(posts).select(F.col("user.id").alias("user_id"), F.col("id").alias("post_id"))
-    allow_group_limit(rows, n)
-    newest = Window.partitionBy("user_id").orderBy(F.desc("post_id"))
-    ranked = rows.withColumn("n", F.dense_rank().over(newest).cast("bigint")).where(F.col("n") <= n)
-    return ranked.dropDuplicates(["user_id", "post_id"])
+    author = F.struct("user.followers_count", "user.id").alias("user")
+    rows = earliest_copies(originals(posts).select("id", "ingested_at", "source", author))
+    rows = rows.select(F.col("user.id").alias("user_id"), F.col("id").alias("post_id"))
+    return first_n_per_group(rows, ["user_id"], [F.desc("post_id")], n)
 
 
 def timeline_batch(posts: DataFrame, n_users: int, per_user: int) -> tuple[DataFrame, DataFrame]:
@@ -90,9 +87,9 @@ def timeline_batch(posts: DataFrame, n_users: int, per_user: int) -> tuple[DataF
     picked = materialize(first_users(posts, n_users), "chosen-users")
     skipped = picked.where(F.col("private")).select("user_id", "name")
     keep = picked.where(~F.col("private")).select("user_id", "name")
-    orig = originals_of(posts, keep, n_users)
-    capped = first_n_per_group(orig.join(broadcast_if_small(keep, at_most=n_users), "user_id"),
-                               ["user_id"], [F.desc("post_id")], per_user, "_n")
+    orig = originals_of(posts, keep)
+    capped = first_n_per_group(orig.join(keep, "user_id"), ["user_id"], [F.desc("post_id")],
+                               per_user, "_n")
     return capped.select("post_id", "user_id", "name", "text"), skipped
 
 

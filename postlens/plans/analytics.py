@@ -12,6 +12,7 @@ from postlens.plans import retweets as rp
 from postlens.plans.timelines import diversity_table
 from postlens.session import scratch_path
 from postlens.sinks import backup
+from postlens.sinks.database import RunDatabase
 from postlens.sinks.tables import read_versioned
 from postlens.sources.tables import follower_edges, polarity_corpus, posts, snapshots, timeline_store
 
@@ -64,6 +65,26 @@ def database_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
             "snapshots": snapshots(spark, root), "timeline_store": timeline_store(spark, root)}
 
 
+def table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Which tables of a new database exist, and their rows, as one table and then all are dropped."""
+    database, tables, rows = RunDatabase(spark), database_tables(spark, root), []
+    for name, table in tables.items():
+        database.store(name, table)
+
+    def look(stage: str) -> None:
+        for name in tables:
+            present = database.exists(name)
+            rows.append((stage, name, present, database.read(name).count() if present else None))
+
+    look("loaded")
+    database.drop("timeline_store")
+    database.drop("timeline_store")  # dropping a missing table is no error
+    look("table_dropped")
+    database.drop_all()
+    look("database_dropped")
+    return spark.createDataFrame(rows, "stage string, table_name string, present boolean, row_count bigint")
+
+
 def backup_database(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Compressed copies of the four collection tables plus a manifest written last."""
     dest = dest or scratch_path(spark, "backup")
@@ -106,3 +127,15 @@ UNION ALL SELECT 'follower_edges', count(*), true FROM follower_edges
 UNION ALL SELECT 'snapshots', count(*), true FROM snapshots
 UNION ALL SELECT 'timeline_store', count(*), true FROM timeline_store
 """
+
+TABLE_LIFECYCLE_SQL = """
+WITH t AS (
+  SELECT 'posts' AS table_name, count(*) AS n FROM posts
+  UNION ALL SELECT 'follower_edges', count(*) FROM follower_edges
+  UNION ALL SELECT 'snapshots', count(*) FROM snapshots
+  UNION ALL SELECT 'timeline_store', count(*) FROM timeline_store),
+s AS (SELECT unnest(['loaded', 'table_dropped', 'database_dropped']) AS stage),
+p AS (SELECT stage, table_name, n, stage = 'loaded' OR stage = 'table_dropped' AND table_name <> 'timeline_store' AS present
+      FROM s CROSS JOIN t)
+SELECT stage, table_name, present, CAST(CASE WHEN present THEN n END AS BIGINT) AS row_count FROM p
+"""

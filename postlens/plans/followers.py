@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import utc_instant
-from postlens.operators import followers as fo
+from postlens.operators import followers as fo, retweets as rt
 from postlens.operators.reports import churn_lines, top_retweet_lines
 from postlens.plans import retweets as rp
 from postlens.session import scratch_path
-from postlens.sinks.tables import append_records, read_versioned, replace_table, upsert_columns
+from postlens.sinks.tables import (append_records, materialize, path_exists, read_versioned, replace_table,
+                                   upsert_columns)
 from postlens.sources.tables import follower_edges, snapshots
 
 FOLLOWER_CAP = 10_000
@@ -86,20 +87,25 @@ def follower_snapshot(spark: SparkSession, root: str, store: str | None = None,
     """Capture the top authors' ``tag`` lists and append them, with headers, to ``store``.
 
     ``as_of=None`` stamps the capture with the current UTC time, taken once so
-    the edges and the headers carry the same instant. Returns the edges this
-    capture appended.
+    the edges and the headers carry the same instant. A capture that ``store``
+    already holds is not appended again, so a rerun adds nothing. The header's
+    count is the one that the ``tag`` snapshot reported, or else the author's
+    own. Returns the edges of this capture.
     """
     if as_of is None:
         as_of = dt.datetime.now(dt.timezone.utc)
     authors = top_authors(spark, root)
     edges = fo.follower_snapshot(follower_edges(spark, root), authors, tag, cap, as_of)
     store = store or scratch_path(spark, "follower_snapshots")
-    run_edges = f"{store}/edges/captured={utc_instant(as_of):%Y-%m-%dT%H%M%S}-{tag}"
-    append_records(edges, run_edges)
-    header = authors.select("user_id", F.lit(tag).alias("tag"), fo.ts_lit(as_of).alias("captured_at"),
-                            F.col("initial_count").alias("followers_count"))
-    append_records(header, f"{store}/snapshots")
-    return spark.read.parquet(run_edges)
+    capture = f"captured={utc_instant(as_of):%Y-%m-%dT%H%M%S.%f}-{tag}"
+    reported = fo.headers(snapshots(spark, root)).where(F.col("tag") == tag).select("user_id", "followers_count")
+    header = authors.join(reported, "user_id", "left").select(
+        "user_id", F.lit(tag).alias("tag"), fo.ts_lit(as_of).alias("captured_at"),
+        F.coalesce("followers_count", "initial_count").alias("followers_count"))
+    for rows, path in ((edges, f"{store}/edges/{capture}"), (header, f"{store}/snapshots/{capture}")):
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            append_records(rows, path)
+    return spark.read.parquet(f"{store}/edges/{capture}")
 
 
 def record_snapshot_stats(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
@@ -118,8 +124,9 @@ def record_snapshot_stats(spark: SparkSession, root: str, table_dir: str | None
 
 def report_lines(spark: SparkSession, root: str) -> DataFrame:
     """Printable lines for the top-retweets report and the churn report."""
-    top = rp.top_retweets(spark, root)
-    churn = follower_churn(spark, root)
+    top = materialize(rp.top_retweets_detailed(spark, root), "top-retweets")
+    authors = rt.top_authors_by_followers(rt.top_rt_authors(top), rp.TOP_AUTHORS)
+    churn = fo.follower_churn(authors, follower_edges(spark, root), snapshots(spark, root))
     return top_retweet_lines(top).unionByName(churn_lines(churn))
 
 

@@ -6,19 +6,24 @@ original posts per user; diversity is binned into 50 equal-width bins.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.text import tokens
 from postlens.operators import lexical, users as us
 from postlens.session import scratch_path
-from postlens.sinks.tables import read_versioned, replace_table
+from postlens.sinks.tables import InsertReport, insert_unique, materialize, read_versioned, replace_table
 from postlens.sources.tables import posts, timeline_store
 
 N_USERS = 1000
 POSTS_PER_USER = 1000
+STORE_COLUMNS = ["post_id", "user_id", "name", "text", "fetched_at"]
+
 BINS = 50
 
+log = logging.getLogger(__name__)
+
 
 def distinct_users(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """The user table (user_id, name), stored as a reusable table."""
@@ -96,16 +101,25 @@ def sanity_counts(spark: SparkSession, root: str) -> DataFrame:
     return us.sanity_counts(posts(spark, root), timeline_store(spark, root))
 
 
+def merge_timelines(spark: SparkSession, root: str, target: str, n_users: int = 1000,
+                    per_user: int = POSTS_PER_USER) -> tuple[InsertReport, DataFrame]:
+    """Add the first users' newest original posts to the timeline table at ``target``.
+
+    Posts already stored stay as they are, so a rerun adds nothing. Returns how
+    many rows were added and skipped, and the users skipped as private.
+    """
+    batch, private = us.timeline_batch(posts(spark, root), n_users, per_user)
+    batch = materialize(batch.withColumn("fetched_at", F.current_timestamp()), "timeline-batch")
+    report = insert_unique(batch, target, "post_id", [F.lit(0)], STORE_COLUMNS)
+    log.info("%d private users skipped", private.count())
+    return report, private
+
+
 def users_with_posts(spark: SparkSession, root: str) -> DataFrame:
     """Exact number of distinct users with stored timeline posts."""
     return timeline_store(spark, root).agg(F.count_distinct("user_id").alias("users"))
 
 
-def store_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Tokens of every stored timeline post."""
-    return timeline_store(spark, root).select("post_id", tokens(F.col("text")).alias("tokens"))
-
-
 # DuckDB statements that state the same results over the stored tables.
 
 _USERS = """
@@ -138,7 +152,11 @@ SELECT o.post_id, o.user_id, c.name, o.text FROM orig o JOIN chosen c USING (use
 CAP_POSTS_PER_USER_SQL = f"""
 SELECT user_id, post_id, n FROM (
   SELECT user_id, post_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY post_id DESC) AS BIGINT) AS n
-  FROM (SELECT DISTINCT "user".id AS user_id, id AS post_id FROM posts WHERE retweeted_status.id IS NULL))
+  FROM (SELECT "user".id AS user_id, id AS post_id,
+               row_number() OVER (PARTITION BY id ORDER BY ingested_at NULLS FIRST, source NULLS FIRST,
+                                  "user".followers_count NULLS FIRST, "user".id NULLS FIRST) AS copy
+        FROM posts WHERE retweeted_status.id IS NULL)
+  WHERE copy = 1)
 WHERE n <= {POSTS_PER_USER}
 """
 

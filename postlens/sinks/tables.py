@@ -12,6 +12,7 @@ deleted (reclaiming old versions is left to the storage's own retention).
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from postlens.session import scratch_path
 
+log = logging.getLogger(__name__)
+
 _VERSION = re.compile(r"^v(\d{8})$")
 DROPPED = "_DROPPED"
 
@@ -43,6 +46,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the caller has written itself in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_marker(spark: SparkSession, path: str, content: str) -> None:
     """Write a small text file in one piece (used for commit markers and manifests)."""
     fs, hpath = _fs(spark, path)
@@ -80,19 +89,11 @@ def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
 
 # ----------------------------------------------------------------- versions
 
-def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Committed versions of a versioned table, ascending."""
-    found = []
-    for name in list_dir(spark, table_dir):
-        m = _VERSION.match(name)
-        if m and path_exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            found.append(int(m.group(1)))
-    return sorted(found)
-
-
 def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
-    found = versions(spark, table_dir)
-    return f"{table_dir}/v{found[-1]:08d}" if found else None
+    """The newest committed version of a versioned table, looked up from the newest down."""
+    names = sorted(filter(_VERSION.match, list_dir(spark, table_dir)), reverse=True)
+    return next((f"{table_dir}/{name}" for name in names
+                 if path_exists(spark, f"{table_dir}/{name}/_SUCCESS")), None)
 
 
 def table_exists(spark: SparkSession, table_dir: str) -> bool:
@@ -180,7 +181,7 @@ def insert_unique(batch: DataFrame, table_path: str, key: str, order: list[Colum
 
     Within the batch, a repeated key keeps its first row by ``order``; the
     other copies are skipped alone. Stored rows never change; only new keys
-    are appended, with the target's ``columns``.
+    are appended, with the target's ``columns``. The report is also logged.
     """
     spark = batch.sparkSession
     unique = first_per_key(batch, key, order, [c for c in columns if c != key])
@@ -194,6 +195,7 @@ def insert_unique(batch: DataFrame, table_path: str, key: str, order: list[Colum
         report = InsertReport(batch_rows=int(stats.n), inserted=int(inserted),
                               skipped_repeated=int(stats.n - stats.k),
                               skipped_existing=int(stats.k - inserted))
+        log.info("%s: %s", table_path, report)
     staged.write.mode("append").parquet(table_path)
     return report
 

@@ -106,6 +106,21 @@ def run_until(query: StreamingQuery, until, lateness_seconds: float | None,
             query.stop()
 
 
+def watch(feed: DataFrame, condition: Column) -> DataFrame:
+    """The feed unchanged; whether a row of a batch meets ``condition`` is observed for ``run_until_met``."""
+    met = F.coalesce(F.max(condition.cast("boolean")), F.lit(False))
+    return feed.observe("stop_condition", met.alias("met"))
+
+
+def run_until_met(query: StreamingQuery, poll_seconds: float = 1.0) -> None:
+    """Wait for the query; stop it after a batch with a row that meets the watched condition."""
+    while query.isActive:
+        query.awaitTermination(poll_seconds)
+        seen = [p["observedMetrics"].get("stop_condition") for p in query.recentProgress]
+        if any(s is not None and s["met"] for s in seen):
+            query.stop()
+
+
 # ---------------------------------------------------------------- first N
 
 class FirstN:

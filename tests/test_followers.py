@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from postlens.operators import followers as fo
+from postlens.plans import followers as plans
+from postlens.session import scratch_path
 
 T0 = dt.datetime(2031, 3, 29, 6, 0, tzinfo=dt.timezone.utc)
 T1 = T0 + dt.timedelta(days=7, seconds=30)
@@ -116,3 +118,12 @@ def test_snapshot_without_a_time_is_stamped_once(spark):
     rows = fo.follower_snapshot(e, authors, "initial", 2, None).collect()
     assert sorted(r.follower_id for r in rows) == [5, 6]
     assert len({r.captured_at for r in rows}) == 1 and rows[0].captured_at is not None
+
+
+def test_capturing_a_snapshot_twice_adds_nothing(spark, sf001):
+    store = scratch_path(spark, "t-captures")
+    for tag in ("initial", "final", "final"):
+        edges_read = plans.follower_snapshot(spark, sf001, store, tag=tag).count()
+        assert edges_read == plans.follower_snapshot(spark, sf001, store, tag=tag).count()
+    headers_read = spark.read.parquet(f"{store}/snapshots").select("user_id", "tag").collect()
+    assert len(headers_read) == len(set(headers_read)) == 20

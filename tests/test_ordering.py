@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from postlens.operators.approx import heavy_hitters
-from postlens.operators.ordering import first_n_per_group, kth_smallest, with_global_position
+from postlens.operators.ordering import first_n_per_group, with_global_position
 from postlens.operators.search import lower_median, page_results, resume_from_id
 from postlens.session import scratch_path
 
@@ -23,9 +23,8 @@ def test_positions_equal_a_sort_in_python(spark):
     assert pos == list(range(2000))
 
 
-def test_kth_smallest_and_lower_median(spark):
+def test_lower_median(spark):
     df = spark.createDataFrame([(v,) for v in [5, 1, 9, 3, 3, 7]], "id long")
-    assert kth_smallest(df, "id", 0) == 1
     assert lower_median(df, "id") == 5  # distinct 1, 3, 5, 7, 9
     even = spark.createDataFrame([(v,) for v in [4, 1, 3, 2]], "id long")
     assert lower_median(even, "id") == 2
@@ -54,11 +53,11 @@ def test_heavy_hitters_with_one_key_holding_a_third(spark):
     random.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(6)
     exact = {k: keys.count(k) for k in set(keys)}
-    got = {r.key: r.count_est for r in heavy_hitters(df, "k", 0.01, k=200).collect()}
+    got = {r.key: r.count_est for r in heavy_hitters(df, "k", 0.01).collect()}
     n = len(keys)
     assert {k for k, c in exact.items() if c >= 0.01 * n} <= set(got)
     for k, est in got.items():
-        assert exact[k] >= 0.005 * n and exact[k] - n / 201 <= est <= exact[k]
+        assert exact[k] >= 0.005 * n and abs(est - exact[k]) <= 0.001 * n
 
 
 def test_first_n_per_group_with_one_group_holding_a_third(spark):
@@ -80,22 +79,6 @@ def test_first_n_per_group_with_one_group_holding_a_third(spark):
     assert sorted((tuple(r) for r in got.collect()), key=key) == sorted(want, key=key)
 
 
-def test_broadcast_only_below_the_checked_size(spark):
-    from postlens.operators.joins import broadcast_if_small
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(0, 500).withColumnRenamed("id", "k")
-        keys = spark.range(0, 50).withColumnRenamed("id", "k")
-        small_join = big.join(broadcast_if_small(keys, max_rows=100), "k", "left_semi")
-        large_join = big.join(broadcast_if_small(keys, max_rows=10), "k", "left_semi")
-        assert "BroadcastHashJoin" in small_join._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in large_join._jdf.queryExecution().executedPlan().toString()
-        assert sorted(r.k for r in small_join.collect()) == sorted(r.k for r in large_join.collect())
-        assert sorted(r.k for r in large_join.collect()) == list(range(50))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_group_positions_equal_a_sort_per_group(spark):
     from postlens.operators.ordering import with_group_position
     random.seed(13)

@@ -29,6 +29,8 @@ def test_date_range_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in text
 
 
-def test_churn_broadcasts_only_the_author_list(spark, sf001):
-    text = plan(followers.follower_churn(spark, sf001))
-    assert "BroadcastExchange" in text
+def test_changed_followers_are_filtered_before_the_headers_join(spark, sf001):
+    for job in (followers.followers_lost, followers.followers_gained):
+        text = plan(job(spark, sf001))
+        below = text[text.index("Join"):]  # its first branch reads the edges
+        assert below.index("HashAggregate") < below.index("FileScan")

@@ -49,3 +49,9 @@ def test_top_authors_keep_best_ranked_post(spark):
     detailed = rt.top_retweets_detailed(sample(spark), rt.retweet_counts(sample(spark)), k=3)
     authors = {r.user_id: r.name for r in rt.top_rt_authors(detailed).collect()}
     assert authors == {8: "n2", 7: "n1", 9: "n5"}
+
+
+def test_all_originals_can_be_ranked_with_details(spark):
+    rows = [post(20_000 + i, rt=(i, f"text {i}", i, "u")) for i in range(10_500)]
+    got = rt.top_retweets(make_posts(spark, rows), k=20_000)
+    assert got.where("text = concat('text ', post_id)").count() == 10_500

@@ -114,3 +114,12 @@ def test_dedup_keeps_a_post_that_lands_out_of_order(spark):
     assert sorted(r.id for r in first.output(spark).collect()) == [5, 10, 11, 12, 13]
     first(spark.createDataFrame([(99, at(14))], "id long, ingested_at timestamp"), 0)  # a replay of the first batch
     assert first.output(spark).count() == 5
+
+
+def test_a_callers_condition_stops_a_live_stream(spark):
+    feed, out, ckpt = (scratch_path(spark, n) for n in ("t-feed", "t-out", "t-ckpt"))
+    land(spark, feed, 0, feed_rows())
+    live = sc.watch(sc.read_feed(spark, f"{feed}/wave-*"), F.col("text") == "plain")
+    query = sc.append_to_files(live.select("id"), out, ckpt, trigger="1 second")
+    sc.run_until_met(query, 0.5)
+    assert not query.isActive and spark.read.parquet(out).count() == len(feed_rows())

@@ -7,10 +7,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.plans import analytics
 from postlens.session import local_os_path, scratch_path
 from postlens.sinks import backup, files
-from postlens.sinks.tables import (insert_unique, materialize, read_versioned, replace_table,
-                                   upsert_columns, versions)
+from postlens.sinks.database import RunDatabase
+from postlens.sinks.tables import (insert_unique, latest_version_path, materialize, read_versioned,
+                                   replace_table, upsert_columns)
+from tests.helpers import assert_same, duck
 
 
 def test_replace_reads_its_own_input(spark):
@@ -19,7 +22,7 @@ def test_replace_reads_its_own_input(spark):
     current = read_versioned(spark, table)
     replace_table(current.withColumn("x", F.col("x") * 10), table)
     assert sorted(r.x for r in read_versioned(spark, table).collect()) == [10, 20]
-    assert versions(spark, table) == [1, 2]
+    assert latest_version_path(spark, table).endswith("v00000002")
 
 
 def test_insert_unique_skips_stored_and_repeated_keys(spark):
@@ -111,3 +114,15 @@ def test_fingerprint_notices_a_value_moved_to_another_column(spark):
     rows = [("v", None, ("v", None)), (None, "v", ("v", None)), ("v", None, (None, "v"))]
     prints = [backup.fingerprint(spark.createDataFrame([r], shape))["checksum"] for r in rows]
     assert len({tuple(p) for p in prints}) == 3
+
+
+def test_lifecycle_of_a_run_database(spark, sf001):
+    assert_same(analytics.table_lifecycle(spark, sf001), duck(sf001, analytics.TABLE_LIFECYCLE_SQL))
+
+
+def test_run_database_removes_only_its_own_tables(spark):
+    database = RunDatabase(spark)
+    spark.range(3).write.parquet(f"{database.folder}/other")
+    database.store("mine", spark.range(2))
+    assert database.drop("mine") and not database.drop("other") and not database.exists("mine")
+    assert database.read("other").count() == 3

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from postlens.functions.terms import TermSet, facet_key, load_terms, matches_terms
-from postlens.operators.collect import term_match_counts
+from postlens.operators.collect import filter_terms, term_match_counts
 from tests.helpers import make_posts, post
 
 
@@ -125,3 +125,9 @@ def test_facet_key_equals_a_left_to_right_scan(spark):
         assert got == [scan_facet(t, terms) for t in sample]
 
     check()
+
+
+def test_long_term_lists_are_used_whole(spark):
+    terms = spark.range(6000).selectExpr("id AS term_id", "concat('#t', id, '.') AS term", "false AS is_pattern", "true AS active")
+    posts = make_posts(spark, [post(1, "see #T5999. now"), post(2, "see #t6000. now")])
+    assert [r.id for r in filter_terms(posts, load_terms(terms)).collect()] == [1]
