@@ -9,28 +9,33 @@ bands; texts that agree on a band are compared by their whole multisets, and
 pairs at or above the threshold are linked.
 
 Texts with equal multisets form one class first, so copies are never paired.
-Then every band compares its texts with one of them, again and again with
-another one, as long as that joins groups. So a large group costs a few
-comparisons for each member instead of one for each pair.
+Then every band compares its texts with one of them. Only bands that still
+hold several groups go on, with eight times as many picked texts in each round,
+and only texts of different groups are compared. So a large group costs a few
+comparisons for each member instead of one for each pair, while all texts of
+different groups that share a band of up to ``SURE`` texts are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.llm.components import connected_components
+from postlens.llm.components import TASK_ROWS, connected_components
 from postlens.llm.textvec import Words, finish, rows_of, slices, text_buffer
 from postlens.sinks.tables import materialize
 
 SHINGLE = 5
 THRESHOLD = 0.8
 BANDS, BAND = 25, 5  # a pair at 0.8 shares a band with a probability over 0.9999
-CENTRES = 2          # texts that a band compares its others with in each round after the first
+GROWTH = 8           # times as many picked texts in each round
+TASK_PAIRS = 5000    # pairs that a task compares, about
+SURE = 64            # picked texts of a band before a round without links may be the last
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,38 +131,43 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(pairs: DataFrame, bags: DataFrame) -> DataFrame:
-    """The ``pairs`` whose texts are similar enough, judged on their whole multisets."""
+    """The ``pairs`` (a written table) whose texts are similar enough, judged on their whole multisets."""
+    tasks = ceil(pairs.count() / TASK_PAIRS) or 1
     both = (pairs.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a")
                  .join(bags.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b"))
-    return materialize(both.select("a", "b", "bag_a", "bag_b").mapInArrow(_compared, "a long, b long"), "text-links")
+    return materialize(both.select("a", "b", "bag_a", "bag_b").coalesce(tasks).mapInArrow(_compared, "a long, b long"), "text-links")
 
 
 def _grouped(members: DataFrame, bags: DataFrame) -> DataFrame:
-    """Components of the similar texts among ``members`` (``band``, ``id``), as ``a`` and its smallest ``b``.
+    """Components of the similar texts among ``members`` (``band``, ``id``, ``size`` of the band), as ``a`` and its smallest ``b``.
 
-    In each round every band with several components picks a few texts, and
-    those in other components are compared with them. The picks follow hashes
-    that change with the round, so a large band has many picks over time and
-    costs a few comparisons for each member and round.
+    Each round compares the texts of a band with picked ones in other
+    components. A band leaves once it holds one component or once all its
+    texts were picked. The rounds end when no band is left, or when one with at
+    least ``SURE`` picks for each band found nothing.
     """
     found = members.sparkSession.createDataFrame([], "a long, b long")
-    turn = 0
+    picks = 1
     while True:
-        placed = members.join(found.withColumnRenamed("a", "id"), "id", "left")
-        placed = materialize(placed.select("band", "id", F.coalesce("b", "id").alias("component")), "text-components")
-        draws = [F.xxhash64("id", F.lit(turn * CENTRES + k)) for k in range(CENTRES)] if turn else [F.col("id")]
-        centres = placed.groupBy("band").agg(F.array(*[F.min(F.struct(d.alias("draw"), "id", "component")) for d in draws]).alias("centres"),
-                                             F.min("component").alias("least"), F.max("component").alias("most"))
-        centres = materialize(centres.where("least < most").select("band", F.explode("centres").alias("centre")).select(
-            "band", F.col("centre.id").alias("b"), F.col("centre.component").alias("other")), "text-centres")
-        pairs = placed.join(centres, "band").where("component != other").select(F.col("id").alias("a"), "b").distinct()
-        links = _links(pairs, bags)
-        if links.isEmpty():
-            break
-        found = connected_components(found.unionByName(links)).select(F.col("node").alias("a"), F.col("component").alias("b"))
-        found = materialize(found, "text-groups")
-        turn += 1
-    return found
+        placed = members.join(found.withColumnRenamed("a", "id"), "id", "left").select(
+            "band", "id", "size", F.coalesce("b", "id").alias("component"))
+        if picks > 1:
+            split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+            placed = materialize(placed.join(split.where("least < most").select("band"), "band"), "text-components")
+        # The limit applies inside each task first, so no band is gathered whole.
+        order = Window.partitionBy("band").orderBy(F.xxhash64("id", F.lit(picks)), "id")
+        picked = placed.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= picks).select(
+            "band", F.col("id").alias("b"), F.col("component").alias("other"))
+        pairs = placed.join(picked, "band").where("component != other").select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
+        tasks = ceil(placed.count() * picks / TASK_ROWS) or 1
+        links = _links(materialize(pairs.distinct().coalesce(tasks), "text-pairs"), bags)
+        none = links.isEmpty()
+        if not none:
+            found = connected_components(found.unionByName(links)).select(F.col("node").alias("a"), F.col("component").alias("b"))
+        members = placed.where(F.col("size") > picks).select("band", "id", "size")
+        if none and picks >= SURE or members.isEmpty():
+            return found
+        picks *= GROWTH
 
 
 def near_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -175,10 +185,10 @@ def near_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     same = signed.join(distinct.select("bag1", "bag2", "first"), ["bag1", "bag2"]).where("id != first").select(
         F.col("id").alias("a"), F.col("first").alias("b"))
     banded = distinct.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
-    shared = materialize(banded.groupBy("band").count().where("count > 1").select("band"), "shared-bands")
+    shared = materialize(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "shared-bands")
     members = materialize(banded.join(shared, "band"), "text-bands")
     bags = materialize(texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_bags, "id long, bag binary"), "text-bags")
-    links = _grouped(members, bags).unionByName(same)
+    links = _grouped(members, bags).unionByName(materialize(same, "text-copies"))
     classes = connected_components(links)
     return (docs.select(F.col(f"`{key}`").alias("key")).join(classes.withColumnRenamed("node", "key"), "key", "left")
                 .select(F.col("key").alias(key), F.coalesce("component", "key").alias("class_id")))
