@@ -12,8 +12,9 @@ Texts with equal multisets form one class first, so copies are never paired.
 Then every band compares its texts with one of them. Only bands that still
 hold several groups go on, with eight times as many picked texts in each round,
 and only texts of different groups are compared. So a large group costs a few
-comparisons for each member instead of one for each pair, while all texts of
-different groups that share a band of up to ``SURE`` texts are compared.
+comparisons for each member instead of one for each pair. Texts in bands with
+more groups than that can settle are joined on their rarest shingles, which
+leaves out only pairs that cannot reach the threshold.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ THRESHOLD = 0.8
 BANDS, BAND = 25, 5  # a pair at 0.8 shares a band with a probability over 0.9999
 GROWTH = 8           # times as many picked texts in each round
 TASK_PAIRS = 5000    # pairs that a task compares, about
-SURE = 64            # picked texts of a band before a round without links may be the last
+PICKED = 8           # picked texts of a band at most; larger bands are finished by their rare shingles
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,13 +139,51 @@ def _links(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     return materialize(both.select("a", "b", "bag_a", "bag_b").coalesce(tasks).mapInArrow(_compared, "a long, b long"), "text-links")
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of a text, its repetitions told apart by their number, with the count of all."""
+    for batch in batches:
+        for i, component, bag in zip(*(batch.column(c).to_pylist() for c in ("id", "component", "bag"))):
+            name, count = np.frombuffer(bag, np.uint64).reshape(2, -1)
+            ends = np.cumsum(count.astype(np.int64))
+            turn = np.arange(ends[-1]) - np.repeat(ends - count.astype(np.int64), count.astype(np.int64))
+            element = finish(np.repeat(name, count.astype(np.int64)) ^ finish(turn.astype(np.uint64)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(element), x)) for x in (i, component, len(element))]
+                                             + [pa.array(element.view(np.int64))], ["id", "component", "total", "element"])
+
+
+def _candidates(texts: DataFrame, bags: DataFrame) -> DataFrame:
+    """All pairs of ``texts`` in different components that can be similar enough, as ``a`` and the smaller ``b``.
+
+    The shingles of all texts are put in one order, rare ones first. Two texts
+    share no more shingles than either has from their first common one on, so a
+    pair meets at that shingle or cannot reach the threshold. Of two components
+    that meet at a shingle, one at least is not the largest there, so only the
+    texts outside the largest are joined with the others.
+    """
+    elements = materialize(bags.join(texts, "id").mapInArrow(_elements, "id long, component long, total long, element long"), "text-shingles")
+    # A shingle that stays within one component still counts in the order, but no pair meets there.
+    common = elements.groupBy("element").agg(F.count("*").alias("texts")).where("texts > 1")
+    order = Window.partitionBy("id").orderBy(F.desc("texts"), F.desc("element"))
+    listed = elements.join(common, "element").withColumn("left", F.row_number().over(order))
+    listed = materialize(listed.where(F.col("left") >= F.col("total") * THRESHOLD - 1e-6).drop("texts"), "rare-shingles")
+    largest = (listed.groupBy("element", "component").agg(F.count("*").alias("texts")).groupBy("element")
+                     .agg(F.max_by("component", F.struct("texts", "component")).alias("largest"), F.count("*").alias("components"))
+                     .where("components > 1").drop("components"))
+    meeting = materialize(listed.join(largest, "element"), "meeting-shingles")
+    outside = meeting.where("component != largest").select(
+        "element", F.col("id").alias("b"), F.col("component").alias("other"), F.col("total").alias("total_b"), F.col("left").alias("left_b"))
+    enough = F.least("left", "left_b") * (1 + THRESHOLD) >= (F.col("total") + F.col("total_b")) * THRESHOLD - 1e-6
+    pairs = meeting.join(outside, "element").where((F.col("component") != F.col("other")) & enough)
+    return pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
+
+
 def _grouped(members: DataFrame, bags: DataFrame) -> DataFrame:
     """Components of the similar texts among ``members`` (``band``, ``id``, ``size`` of the band), as ``a`` and its smallest ``b``.
 
     Each round compares the texts of a band with picked ones in other
     components. A band leaves once it holds one component or once all its
-    texts were picked. The rounds end when no band is left, or when one with at
-    least ``SURE`` picks for each band found nothing.
+    texts were picked. What is left after ``PICKED`` picks for each band is
+    compared in full, as far as rare shingles allow a link.
     """
     found = members.sparkSession.createDataFrame([], "a long, b long")
     picks = 1
@@ -154,6 +193,9 @@ def _grouped(members: DataFrame, bags: DataFrame) -> DataFrame:
         if picks > 1:
             split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
             placed = materialize(placed.join(split.where("least < most").select("band"), "band"), "text-components")
+        if picks > PICKED:
+            rest = _candidates(placed.select("id", "component").distinct(), bags)
+            return found.unionByName(_links(materialize(rest, "text-pairs"), bags))
         # The limit applies inside each task first, so no band is gathered whole.
         order = Window.partitionBy("band").orderBy(F.xxhash64("id", F.lit(picks)), "id")
         picked = placed.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= picks).select(
@@ -161,11 +203,10 @@ def _grouped(members: DataFrame, bags: DataFrame) -> DataFrame:
         pairs = placed.join(picked, "band").where("component != other").select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
         tasks = ceil(placed.count() * picks / TASK_ROWS) or 1
         links = _links(materialize(pairs.distinct().coalesce(tasks), "text-pairs"), bags)
-        none = links.isEmpty()
-        if not none:
+        if not links.isEmpty():
             found = connected_components(found.unionByName(links)).select(F.col("node").alias("a"), F.col("component").alias("b"))
         members = placed.where(F.col("size") > picks).select("band", "id", "size")
-        if none and picks >= SURE or members.isEmpty():
+        if members.isEmpty():
             return found
         picks *= GROWTH
 

@@ -11,6 +11,7 @@ from postlens.llm import embeddings, exact, near, substrings, suffixes
 from postlens.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+LONE = 299, 328  # texts that come late in every choice of picked texts
 
 
 def groups(links, nodes):
@@ -64,6 +65,15 @@ def test_near_copies_match_all_pairs(docs, by_id):
     assert {r.doc_id for r in left.collect()} == set(want.values())
 
 
+def test_a_lone_pair_is_found_among_many_similar_texts(spark):
+    form = [f"form{k}" for k in range(50)]
+    texts = {i: form + [f"own{i}x{k}" for k in range(10)] for i in range(400)}  # any two are similar by 0.70
+    texts |= {i: texts[i][:55] for i in LONE}  # these two by 0.82, and either with the others by 0.75
+    rows = [(i, " ".join(w)) for i, w in texts.items()]
+    classes = near.near_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in classes} == {i: i for i in texts} | {LONE[1]: LONE[0]}
+
+
 def test_signatures_estimate_weighted_similarity():
     data = np.frombuffer(b"a a a a a a b c d e f g", np.uint8), np.frombuffer(b"a a a b c d e f g h", np.uint8)
     text = np.concatenate(data)
