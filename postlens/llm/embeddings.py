@@ -1,35 +1,29 @@
-"""Near copies among embeddings through a pivot-permutation index.
-
-A few hundred vectors serve as reference points. Every vector is described by
-its nearest pivots in order, and listed under each of them. Two vectors that
-share enough pivots are candidates; their cosine is then computed in double
-precision. A pair is judged only in the list of its first shared pivot, so it
-counts once. Long lists are cut into blocks and compared block by block, so
-neither a hot pivot nor a large group meets in one task, and a block reports
-link counts and local groups rather than pairs.
-
-Equal vectors are folded into one first. The pivots are a bounded sample;
-every vector is indexed.
+"""Near copies among embeddings by the cosine of every pair.
+
+An index of nearest reference points misses links inside large, loose groups,
+so no pair is left out. The vectors are dealt into blocks by a hash of their
+key, and every two blocks are compared as matrices in double precision. So
+neither a common vector nor a large group meets in one task, and a pair of
+blocks reports link counts and local groups rather than pairs.
+
+Equal vectors are folded into one first. The work grows with the square of the
+number of distinct vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from postlens.llm.components import connected_components
 from postlens.sinks.tables import materialize
 
-PIVOTS = 256
-NEAREST = 12    # pivots that describe a vector
-SHARED = 2      # pivots that candidates share at least
-BLOCK = 1024    # vectors of a list that are compared at once
+BLOCK = 2048    # vectors of a block, about
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -39,23 +33,6 @@ def _unit(column: pa.Array) -> np.ndarray:
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
-def _described(pivots: np.ndarray):
-    """Rows of id, copies and vector get ``near`` (their nearest pivots in order) and the same as a bit set."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            cosine = _unit(batch.column("vector")) @ pivots.T
-            near = np.argsort(-cosine, axis=1, kind="stable")[:, :NEAREST].astype(np.int32)
-            member = np.zeros((batch.num_rows, PIVOTS), np.uint8)
-            np.put_along_axis(member, near, 1, 1)
-            bits = [r.tobytes() for r in np.packbits(member, axis=1, bitorder="little")]
-            lists = pa.ListArray.from_arrays(np.arange(0, near.size + 1, near.shape[1], dtype=np.int32), near.ravel())
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists, pa.array(bits, pa.binary())],
-                                             [*batch.schema.names, "near", "bits"])
-    return run
-
-
 def _groups(hit: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The smallest id that rows ``a`` and columns ``b`` reach through the hits."""
     top = np.iinfo(np.int64).max
@@ -69,25 +46,16 @@ def _groups(hit: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray,
 
 def _compare(threshold: float):
     def run(block: pa.Table) -> pa.Table:
-        pivot, same = block["pivot"][0].as_py(), block["x"][0].as_py() == block["y"][0].as_py()
+        same = block["x"][0].as_py() == block["y"][0].as_py()
         block = block.combine_chunks()
         left = block.filter(pc.field("side") == 0).combine_chunks()
         right = left if same else block.filter(pc.field("side") == 1).combine_chunks()
         if not len(left) or not len(right):
             return pa.table({"id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "least": pa.array([], pa.int64())})
-        ids, copies, sets, units = zip(*[(
+        ids, copies, units = zip(*[(
             t["id"].to_numpy(), t["copies"].to_numpy(),
-            np.frombuffer(b"".join(t["bits"].to_pylist()), np.uint64).reshape(len(t), -1),
             _unit(t["vector"].combine_chunks())) for t in (left, right)])
-        shared, earlier = np.zeros((len(left), len(right)), np.uint8), np.zeros((len(left), len(right)), bool)
-        for k in range(PIVOTS // 64):
-            both = sets[0][:, None, k] & sets[1][None, :, k]
-            shared += np.bitwise_count(both)
-            below = (1 << min(max(pivot - 64 * k, 0), 64)) - 1
-            if below:
-                earlier |= (both & np.uint64(below)) != 0
-        hit = (shared >= SHARED) & ~earlier
-        hit &= units[0] @ units[1].T >= threshold
+        hit = units[0] @ units[1].T >= threshold
         if same:
             np.fill_diagonal(hit, False)
         a, b = _groups(hit, ids[0], ids[1])
@@ -136,14 +104,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, key: str = "vec_id"
 
 def _linked(distinct: DataFrame, threshold: float) -> DataFrame:
     """For distinct vectors of one length: links and the smallest id met, per vector and block."""
-    sample = distinct.orderBy("digest", "id").select("vector").limit(PIVOTS).toArrow()["vector"].combine_chunks()
-    described = distinct.select("id", "copies", "vector").mapInArrow(
-        _described(_unit(sample)), distinct.select("id", "copies", "vector").schema.add("near", ArrayType(IntegerType())).add("bits", "binary"))
-    listed = materialize(described, "described-vectors").withColumn("pivot", F.explode("near")).drop("near")
-    blocks = listed.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    listed = listed.join(F.broadcast(blocks), "pivot")  # at most one row for each pivot
-    listed = listed.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    paired = listed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    paired = paired.select("pivot", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
-                           (F.col("own") > F.col("other")).cast("int").alias("side"), "id", "copies", "vector", "bits")
-    return paired.groupBy("pivot", "x", "y").applyInArrow(_compare(threshold), "id long, links long, least long")
+    blocks = ceil(distinct.count() / BLOCK)
+    dealt = distinct.select("id", "copies", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("own"))
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    paired = paired.select(F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
+                           (F.col("own") > F.col("other")).cast("int").alias("side"), "id", "copies", "vector")
+    return paired.groupBy("x", "y").applyInArrow(_compare(threshold), "id long, links long, least long")

@@ -139,6 +139,17 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(got[i].n_links == 0 for i, _ in odd)
 
 
+def test_all_links_of_a_large_loose_group_count(spark):
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(3000, 64))
+    vectors[:1800] = vectors[0] / np.linalg.norm(vectors[0]) + vectors[:1800] * 0.029  # typical cosine 0.95
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(1) - 1
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in embeddings.near_vectors(rows).collect()}
+    assert want.sum() > 1e6 and [got[i] for i in range(len(want))] == want.tolist()
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "a long, b long")
     assert {r.node: r.component for r in connected_components(chain).collect()} == {i: 0 for i in range(61)} | {100: 100, 101: 100}
