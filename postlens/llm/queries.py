@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import bpe, embeddings, exact, mixing, near, quality, scoring, sharding, substrings, suffixes
+from postlens.llm import (
+    bpe, embeddings, exact, leaks, middle, mixing, near, quality, scoring, sharding, substrings, suffixes)
 
 SHARDS = 24
 
@@ -98,3 +99,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources at weights 5, 2 and 1 takes."""
     mixed = mixing.mix(documents(spark, folder))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in ten-word passages of benchmark items, and a digest of the items."""
+    found = leaks.find_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def middle_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each text's fill-in-the-middle sample, cut at lines, and of the text restored from it."""
+    samples = middle.fill_in_middle(documents(spark, folder), seed=7)
+    restored = middle.restore(F.col("output"), F.col("form"))
+    return samples.select("doc.doc_id", F.col("units").alias("n"), "form", *[
+        F.char_length(part).cast("long").alias(f"{part}_chars") for part in ("prefix", "middle")],
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
