@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.dates import utc_instant
 from postlens.operators import followers as fo, retweets as rt
+from postlens.operators.audiences import audience_overlap as overlap
 from postlens.operators.reports import churn_lines, top_retweet_lines
 from postlens.plans import retweets as rp
 from postlens.session import scratch_path
@@ -122,6 +123,11 @@ def record_snapshot_stats(spark: SparkSession, root: str, table_dir: str | None
         "final_followers", "final_date")
 
 
+def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Followers shared by each pair of accounts per snapshot, and their share of both audiences."""
+    return overlap(follower_edges(spark, root))
+
+
 def report_lines(spark: SparkSession, root: str) -> DataFrame:
     """Printable lines for the top-retweets report and the churn report."""
     top = materialize(rp.top_retweets_detailed(spark, root), "top-retweets")
@@ -228,3 +234,12 @@ SELECT coalesce(t.user_id, a.user_id) AS user_id, t.name, t.initial_count,
        a.final_count AS final_followers, a.final_at AS final_date
 FROM authors t FULL OUTER JOIN aligned a ON a.user_id = t.user_id
 """
+
+AUDIENCE_OVERLAP_SQL = """
+WITH e AS (SELECT DISTINCT tag, user_id, follower_id FROM follower_edges),
+sizes AS (SELECT tag, user_id, count(*) AS n FROM e GROUP BY ALL),
+pairs AS (SELECT a.tag, a.user_id AS user_a, b.user_id AS user_b, count(*) AS shared
+          FROM e a JOIN e b ON a.tag = b.tag AND a.follower_id = b.follower_id AND a.user_id < b.user_id GROUP BY ALL)
+SELECT p.tag, user_a, user_b, shared, shared / CAST(a.n + b.n - shared AS DOUBLE) AS jaccard
+FROM pairs p JOIN sizes a ON a.tag = p.tag AND a.user_id = user_a JOIN sizes b ON b.tag = p.tag AND b.user_id = user_b
+"""

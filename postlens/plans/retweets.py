@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators import retweets as rt
+from postlens.operators import influence, retweets as rt, spread
 from postlens.session import scratch_path
 from postlens.sinks.tables import materialize, read_versioned, replace_table
 from postlens.sources.tables import posts
@@ -65,6 +65,16 @@ def top_authors_by_followers(spark: SparkSession, root: str, k: int = TOP_AUTHOR
     return rt.top_authors_by_followers(top_rt_authors(spark, root), k)
 
 
+
+def retweet_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per retweeted post: retweets, accounts, first, half-way and last time, and the busiest hour."""
+    return spread.retweet_spread(posts(spark, root))
+
+
+def rank_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts scored by how often influential accounts retweet them: user_id, score, retweeters."""
+    return influence.rank_accounts(influence.retweet_links(posts(spark, root)))
+
 # DuckDB statements that state the same results over the stored tables.
 
 RETWEET_ROWS_SQL = """
@@ -142,3 +152,18 @@ SELECT CAST(row_number() OVER (ORDER BY initial_count DESC NULLS LAST, user_id)
        user_id, name, initial_count
 FROM authors ORDER BY initial_count DESC NULLS LAST, user_id LIMIT {TOP_AUTHORS}
 """
+
+RETWEET_SPREAD_SQL = """
+WITH r AS (SELECT retweeted_status.id AS post_id, id, "user".id AS user_id, created_at FROM posts
+           WHERE retweeted_status.id IS NOT NULL),
+made AS (SELECT post_id, min(created_at) AS made_at FROM r GROUP BY post_id, id),
+numbered AS (SELECT post_id, made_at, row_number() OVER (PARTITION BY post_id ORDER BY made_at) AS k,
+                    count(*) OVER (PARTITION BY post_id) AS n FROM made),
+hours AS (SELECT post_id, date_trunc('hour', made_at) AS hour, count(*) AS n FROM made GROUP BY 1, 2),
+peaks AS (SELECT DISTINCT ON (post_id) post_id, hour, n FROM hours ORDER BY post_id, n DESC, hour)
+SELECT post_id, max(numbered.n) AS retweets,
+       (SELECT count(DISTINCT user_id) FROM r WHERE r.post_id = numbered.post_id) AS retweeters,
+       min(made_at) AS first_at, max(made_at) FILTER (k = (numbered.n + 1) // 2) AS half_at, max(made_at) AS last_at,
+       any_value(hour) AS peak_hour, any_value(peaks.n) AS peak_retweets
+FROM numbered JOIN peaks USING (post_id) GROUP BY post_id
+"""
