@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators import approx, sentiment
+from postlens.operators.posts import private_users
 from postlens.operators.retweets import retweets
 from postlens.operators.users import sanity_counts
 from postlens.plans import retweets as rp
@@ -13,12 +14,16 @@ from postlens.plans.timelines import diversity_table
 from postlens.session import scratch_path
 from postlens.sinks import backup
 from postlens.sinks.database import RunDatabase
-from postlens.sinks.tables import read_versioned
+from postlens.sinks.purge import purge_accounts
+from postlens.sinks.tables import read_versioned, table_exists
 from postlens.sources.tables import follower_edges, polarity_corpus, posts, snapshots, timeline_store
 
 QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 HEAVY_SHARE = 0.01
 DATABASE = ("posts", "follower_edges", "snapshots", "timeline_store")
+# Where each table of the database names accounts.
+ACCOUNT_COLUMNS = {"posts": ["user.id", "retweeted_status.user.id"], "timeline_store": ["user_id"],
+                   "follower_edges": ["user_id", "follower_id"], "snapshots": ["user_id"]}
 
 
 def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
@@ -85,27 +90,45 @@ def table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "stage string, table_name string, present boolean, row_count bigint")
 
 
+def purge_private_accounts(spark: SparkSession, root: str, database_dir: str | None = None) -> DataFrame:
+    """Remove what the stores hold about private accounts: rows removed and kept per table.
+
+    The purged tables are new versions in ``database_dir``; a table that it does
+    not hold yet comes from ``root``. A run that stopped midway is completed by the next.
+    """
+    database_dir = database_dir or scratch_path(spark, "purged")
+    tables = {name: read_versioned(spark, f"{database_dir}/{name}") if table_exists(spark, f"{database_dir}/{name}") else table
+              for name, table in database_tables(spark, root).items()}
+    return purge_accounts(tables, ACCOUNT_COLUMNS, private_users(tables["posts"]), database_dir)
+
+
+def _sanity(tables: dict[str, DataFrame]) -> dict[str, int]:
+    return {r.measure: r.value for r in sanity_counts(tables["posts"], tables["timeline_store"]).collect()}
+
+
 def backup_database(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Compressed copies of the four collection tables plus a manifest written last."""
     dest = dest or scratch_path(spark, "backup")
-    return backup.backup_database(database_tables(spark, root), dest)
+    return backup.backup_database(database_tables(spark, root), dest, _sanity)
 
 
 def restore_database(spark: SparkSession, root: str, dest: str | None = None,
                      database_dir: str | None = None) -> DataFrame:
-    """Back up the tables, rebuild a database from the verified backup and compare its sanity counts."""
+    """Rebuild the database ``database_dir`` from the verified backup ``dest`` and repeat its sanity counts.
+
+    The counts are compared with those noted when the backup was made, so the
+    live tables may be changed or gone. Without ``dest`` the tables of ``root``
+    are backed up first.
+    """
     if dest is None:
         dest = scratch_path(spark, "backup")
-        backup.backup_database(database_tables(spark, root), dest)
+        backup_database(spark, root, dest)
     database_dir = database_dir or scratch_path(spark, "database")
     restored = backup.restore_database(spark, dest, database_dir)
-    restored = restored.cache()
-    restored.count()
-    counts = sanity_counts(read_versioned(spark, f"{database_dir}/posts"),
-                           read_versioned(spark, f"{database_dir}/timeline_store"))
-    live = database_tables(spark, root)
-    if sorted(counts.collect()) != sorted(sanity_counts(live["posts"], live["timeline_store"]).collect()):
-        raise backup.BackupError(f"the database restored from {dest} differs from {root} in its sanity counts")
+    counts = _sanity({name: read_versioned(spark, f"{database_dir}/{name}") for name in ("posts", "timeline_store")})
+    noted = backup.read_manifest(spark, dest).get("summary")
+    if noted and counts != noted:
+        raise backup.BackupError(f"the database restored from {dest} counts {counts}, the backup {noted}")
     return restored
 
 
@@ -139,3 +162,13 @@ p AS (SELECT stage, table_name, n, stage = 'loaded' OR stage = 'table_dropped' A
       FROM s CROSS JOIN t)
 SELECT stage, table_name, present, CAST(CASE WHEN present THEN n END AS BIGINT) AS row_count FROM p
 """
+
+PURGE_PRIVATE_ACCOUNTS_SQL = """
+WITH private AS (SELECT DISTINCT "user".id AS id FROM posts WHERE "user".protected AND "user".id IS NOT NULL),
+marked AS (
+  SELECT 'posts' AS table_name, "user".id IN (FROM private) OR retweeted_status.user.id IN (FROM private) AS gone FROM posts
+  UNION ALL SELECT 'timeline_store', user_id IN (FROM private) FROM timeline_store
+  UNION ALL SELECT 'follower_edges', user_id IN (FROM private) OR follower_id IN (FROM private) FROM follower_edges
+  UNION ALL SELECT 'snapshots', user_id IN (FROM private) FROM snapshots)
+SELECT table_name, count(*) FILTER (gone) AS removed, count(*) FILTER (gone IS NOT TRUE) AS kept FROM marked GROUP BY 1
+"""

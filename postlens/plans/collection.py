@@ -7,15 +7,18 @@ English posts, the two weeks from 2031-03-08 up to (not including)
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import text as tx
 from postlens.functions.jsonfmt import encode_row, post_record
 from postlens.functions.terms import load_terms
-from postlens.operators import collect, posts as po, search
+from postlens.operators import collect, posts as po, relevance, search
 from postlens.session import scratch_path
 from postlens.sinks.files import read_faceted, write_faceted
+from postlens.sinks.tables import table_exists
 from postlens.sources.tables import posts, tracked_terms
 
 LANG = "en"
@@ -24,6 +27,8 @@ UNTIL = "2031-03-22"
 PAGE_SIZE = 1000
 RANGE_START = "2031-03-01"
 TOP_TERMS = 20
+SEARCH_WORDS = ("nightmarket", "glowfest", "kelp")
+SEARCH_RESULTS = 100
 
 
 def filter_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -136,6 +141,18 @@ def tokenize_posts(spark: SparkSession, root: str) -> DataFrame:
                                      tx.n_tokens(F.col("text")).alias("n_tokens"))
 
 
+def relevance_search(spark: SparkSession, root: str, words: Sequence[str] = SEARCH_WORDS, limit: int = SEARCH_RESULTS,
+                     index_dir: str | None = None) -> DataFrame:
+    """The most relevant posts for the searched words: rank, id, score, text.
+
+    ``index_dir`` names a stored term index; it is built if it does not exist, and later searches reuse it.
+    """
+    index_dir = index_dir or scratch_path(spark, "term-index")
+    if not table_exists(spark, f"{index_dir}/statistics"):
+        relevance.build_index(posts(spark, root), index_dir)
+    return relevance.search_index(spark, index_dir, words, limit)
+
+
 # DuckDB statements that state the same results over the stored tables.
 
 _PATTERN = r"""
@@ -221,7 +238,7 @@ FROM tracked_terms t
 _FACETS = f"""
 WITH {_PATTERN},
 keyed AS (
-  SELECT id, created_at,
+  SELECT id, created_at, ingested_at,
          nullif(array_to_string(list_sort(list_distinct(list_transform(
            list_filter(regexp_extract_all(text, pat.p, 0), lambda x: length(x) > 0), lambda x: lower(x)))), '_'), '')
          AS facet
@@ -244,6 +261,11 @@ SELECT facet, CAST(timezone('UTC', created_at) AS DATE) AS day, CAST(count(*) AS
 FROM keyed WHERE facet IS NOT NULL GROUP BY 1, 2
 """
 
+FACET_HOURLY_COUNTS_SQL = f"""
+{_FACETS}
+SELECT facet, date_trunc('hour', ingested_at) AS hour, count(*) AS posts FROM keyed WHERE facet IS NOT NULL GROUP BY 1, 2
+"""
+
 TOP_TERMS_BY_DAY_SQL = f"""
 WITH {_PATTERN},
 docs AS (
@@ -283,3 +305,21 @@ SELECT id, regexp_split_to_array(text, '[^A-Za-z0-9_]+') AS tokens,
        CAST(coalesce(len(regexp_split_to_array(text, '[^A-Za-z0-9_]+')), 0) AS BIGINT) AS n_tokens
 FROM posts
 """
+
+RELEVANCE_SEARCH_SQL = f"""
+WITH docs AS (
+  SELECT id, text, list_transform(list_filter(regexp_split_to_array(text, '[^A-Za-z0-9_]+'), lambda w: w <> ''), lambda w: lower(w)) AS words FROM (
+    SELECT id, text, row_number() OVER (PARTITION BY id ORDER BY ingested_at, source, text NULLS FIRST) AS rn FROM posts)
+  WHERE rn = 1 AND text IS NOT NULL),
+size AS (SELECT count(*) AS n, avg(len(words)) AS mean FROM docs WHERE len(words) > 0),
+hits AS (
+  SELECT id, text, len(words) AS length, term, len(list_filter(words, lambda w: w = term)) AS tf
+  FROM docs, (SELECT unnest({list(SEARCH_WORDS)}) AS term) WHERE list_contains(words, term)),
+terms AS (SELECT term, count(*) AS held FROM hits GROUP BY term),
+scores AS (
+  SELECT id, any_value(text) AS text,
+         round(sum(ln(1 + (n - held + 0.5) / (held + 0.5)) * 2.2 * tf / (tf + 0.3 + 0.9 * length / mean)), 6) AS score
+  FROM hits JOIN terms USING (term), size GROUP BY id)
+SELECT row_number() OVER (ORDER BY score DESC, id DESC) AS rank, id, score, text FROM scores
+ORDER BY score DESC, id DESC LIMIT {SEARCH_RESULTS}
+"""

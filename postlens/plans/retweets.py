@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import influence, retweets as rt, spread
 from postlens.session import scratch_path
-from postlens.sinks.tables import materialize, read_versioned, replace_table
+from postlens.sinks.tables import read_versioned, replace_table
 from postlens.sources.tables import posts
 
 TOP_POSTS = 30
@@ -29,26 +29,31 @@ def first_per_group(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_retweet_counts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Compute the per-original counts and keep them as a reusable table."""
-    return materialize(rt.retweet_counts(posts(spark, root)), "retweet_counts", store)
+    """Compute the per-original counts and keep them in the versioned table ``store`` for other jobs."""
+    store = store or scratch_path(spark, "retweet_counts")
+    replace_table(rt.retweet_counts(posts(spark, root)), store)
+    return read_versioned(spark, store)
 
 
-def top_retweets_detailed(spark: SparkSession, root: str, k: int = TOP_POSTS) -> DataFrame:
+def top_retweets_detailed(spark: SparkSession, root: str, k: int = TOP_POSTS, store: str | None = None) -> DataFrame:
     """The k most retweeted originals with all detail fields of their earliest retweet."""
-    counts = stored_retweet_counts(spark, root)
+    counts = stored_retweet_counts(spark, root, store)
     return rt.top_retweets_detailed(posts(spark, root), counts, k)
 
 
-def top_retweets(spark: SparkSession, root: str, k: int = TOP_POSTS) -> DataFrame:
-    """The k most retweeted originals: rank, post_id, retweets, screen_name, location, text."""
-    return (top_retweets_detailed(spark, root, k)
+def top_retweets(spark: SparkSession, root: str, k: int = TOP_POSTS, store: str | None = None) -> DataFrame:
+    """The k most retweeted originals: rank, post_id, retweets, screen_name, location, text.
+
+    The counts of all originals stay in ``store``, where ``sorted_scan`` can read them.
+    """
+    return (top_retweets_detailed(spark, root, k, store)
             .select("rank", "post_id", "retweets", "screen_name", "location", "text")
             .orderBy("rank"))
 
 
-def sorted_scan(spark: SparkSession, root: str) -> DataFrame:
-    """All retweeted originals by retweet count, ranked without ties."""
-    return rt.sorted_scan(stored_retweet_counts(spark, root))
+def sorted_scan(spark: SparkSession, root: str, counts: str | None = None) -> DataFrame:
+    """All retweeted originals by retweet count, ranked without ties; ``counts`` names a table stored before."""
+    return rt.sorted_scan(read_versioned(spark, counts) if counts else stored_retweet_counts(spark, root))
 
 
 def top_rt_authors(spark: SparkSession, root: str, table_dir: str | None = None,

@@ -1,58 +1,42 @@
-"""Streaming queries: the posts table is first landed as a feed of files in arrival order."""
+"""Streaming jobs over the archive, which is replayed as a feed of files in arrival order."""
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.dates import ts_lit, utc_instant
-from postlens.functions.terms import load_terms
-from postlens.plans.collection import COLLECT_ROUTE_SQL
-from postlens.session import local_os_path, scratch_path
+from postlens.functions.terms import load_terms, matches_terms
+from postlens.operators.posts import in_date_range
+from postlens.plans.collection import COLLECT_ROUTE_SQL, FACET_HOURLY_COUNTS_SQL
+from postlens.session import scratch_path
 from postlens.sinks.files import read_faceted
 from postlens.sources.tables import posts, tracked_terms
 from postlens.streaming import collect as sc
+from postlens.streaming.monitor import read_facet_counts, start_facet_counts
+from postlens.streaming.replay import land_wave
+from postlens.streaming.until import UntilCondition, run_until_condition
 
-# Landing waves by ingested_at: each wave is one file, landed after the one before.
+# Where the landing waves end: each wave lands after the one before.
 WAVES = ["2031-03-06", "2031-03-11", "2031-03-16", "2031-03-21", "2031-03-26", "2031-03-31"]
 RESUME_WAVES = ["2031-03-10", "2031-03-20"]
 UNTIL = "2031-03-15"
 FIRST_N = 5000
+STOP_FOLLOWERS = 5_000_000
 
 
-ARRIVAL = ["ingested_at", "id", "source"]
-
-
-def land_wave(spark: SparkSession, root: str, feed: str, index: int, lo, hi) -> None:
-    """Land the posts with lo <= ingested_at < hi as files in arrival order.
-
-    The wave is range-partitioned on arrival order, so each file holds one
-    contiguous stretch of it and several tasks write it; files get increasing
-    modification times in partition order, which is the order the file
-    source takes them in.
-    """
-    p = posts(spark, root)
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col("ingested_at") >= ts_lit(lo))
-    if hi is not None:
-        cond = cond & (F.col("ingested_at") < ts_lit(hi))
-    path = f"{feed}/wave-{index:05d}"
-    (p.where(cond).repartitionByRange(*ARRIVAL).sortWithinPartitions(*ARRIVAL)
-     .write.parquet(path))
-    base = utc_instant("2031-01-01").timestamp() + 100_000 * index
-    parts = sorted(n for n in os.listdir(local_os_path(path)) if n.startswith("part-"))
-    for j, name in enumerate(parts):
-        os.utime(os.path.join(local_os_path(path), name), (base + j, base + j))
+def waves(spark: SparkSession, root: str, feed: str, bounds=WAVES):
+    """Land the archive wave by wave in the folder ``feed``; yields the number of each wave once it has landed."""
+    edges = [None, *bounds, None]
+    for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
+        land_wave(in_date_range(posts(spark, root), lo, hi, "ingested_at"), feed, i)
+        yield i
 
 
 def land_feed(spark: SparkSession, root: str, bounds=WAVES) -> str:
+    """Land the whole archive and return the feed's folder."""
     feed = scratch_path(spark, "feed")
-    edges = [None, *bounds, None]
-    for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
-        land_wave(spark, root, feed, i, lo, hi)
+    for _ in waves(spark, root, feed, bounds):
+        pass
     return feed
 
 
@@ -61,6 +45,7 @@ def _feed(spark, feed):
 
 
 def stream_track_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the posts of the feed that mention a tracked term, as they arrive."""
     feed = land_feed(spark, root)
     terms = load_terms(tracked_terms(spark, root))
     out, ckpt = scratch_path(spark, "tracked"), scratch_path(spark, "tracked-ckpt")
@@ -75,10 +60,8 @@ def stream_collect_route(spark: SparkSession, root: str) -> DataFrame:
     feed = scratch_path(spark, "feed")
     terms = load_terms(tracked_terms(spark, root))
     out, ckpt = scratch_path(spark, "routed"), scratch_path(spark, "routed-ckpt")
-    edges = [None, *WAVES, None]
-    for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
-        land_wave(spark, root, feed, i, lo, hi)
-        if i % 2 == 1 or hi is None:
+    for i in waves(spark, root, feed):
+        if i % 2 == 1 or i == len(WAVES):
             q = sc.append_to_files(sc.route_feed(_feed(spark, feed), terms), out, ckpt, fmt="text",
                                    partition_by=["facet"])
             sc.wait(q)
@@ -87,6 +70,7 @@ def stream_collect_route(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_until_date(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked posts created before a date; the query ends by itself once no more can arrive."""
     feed = land_feed(spark, root)
     terms = load_terms(tracked_terms(spark, root))
     out, ckpt = scratch_path(spark, "until"), scratch_path(spark, "until-ckpt")
@@ -97,6 +81,7 @@ def stream_until_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_first_n(spark: SparkSession, root: str) -> DataFrame:
+    """The tracked posts among the first received from the feed."""
     feed = land_feed(spark, root)
     terms = load_terms(tracked_terms(spark, root))
     out, state = scratch_path(spark, "first_n"), scratch_path(spark, "first_n-state")
@@ -111,9 +96,7 @@ def stream_resume(spark: SparkSession, root: str) -> DataFrame:
     feed = scratch_path(spark, "feed")
     terms = load_terms(tracked_terms(spark, root))
     out, ckpt = scratch_path(spark, "resume"), scratch_path(spark, "resume-ckpt")
-    edges = [None, *RESUME_WAVES, None]
-    for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
-        land_wave(spark, root, feed, i, lo, hi)
+    for _ in waves(spark, root, feed, RESUME_WAVES):
         q = sc.append_to_files(sc.track_terms(_feed(spark, feed), terms)
                                .select("id", "ingested_at"), out, ckpt)
         sc.wait(q)
@@ -121,6 +104,7 @@ def stream_resume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_progress(spark: SparkSession, root: str) -> DataFrame:
+    """How many posts the feed has brought and the last id seen."""
     feed = land_feed(spark, root)
     out = scratch_path(spark, "progress")
     q = sc.start_progress(_feed(spark, feed), out, scratch_path(spark, "progress-ckpt"))
@@ -129,6 +113,7 @@ def stream_progress(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedup_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Drop copies of a post that arrive within a day of the last one kept."""
     feed = land_feed(spark, root)
     out, ckpt = scratch_path(spark, "dedup"), scratch_path(spark, "dedup-ckpt")
     flat = _feed(spark, feed).select("id", "ingested_at")
@@ -137,6 +122,25 @@ def stream_dedup_posts(spark: SparkSession, root: str) -> DataFrame:
     return first.output(spark)
 
 
+def stream_facet_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Routed posts per facet and hour of landing, kept current while the query runs, stops and restarts."""
+    feed, terms = scratch_path(spark, "feed"), load_terms(tracked_terms(spark, root))
+    table, ckpt = scratch_path(spark, "facet-counts"), scratch_path(spark, "facet-counts-ckpt")
+    for _ in waves(spark, root, feed, RESUME_WAVES):
+        sc.wait(start_facet_counts(_feed(spark, feed), terms, table, ckpt))
+    return read_facet_counts(spark, table)
+
+
+def stream_until_condition(spark: SparkSession, root: str, condition: Column | None = None) -> DataFrame:
+    """Tracked posts up to the first that meets ``condition``, by default a retweet of a very large account."""
+    if condition is None:
+        condition = F.col("retweeted_status.user.followers_count") >= STOP_FOLLOWERS
+    feed, terms = land_feed(spark, root), load_terms(tracked_terms(spark, root))
+    collect = UntilCondition(condition, matches_terms(F.col("text"), terms), ["id", "ingested_at"], scratch_path(spark, "until-met"))
+    run_until_condition(_feed(spark, feed), collect, scratch_path(spark, "until-met-ckpt"))
+    return collect.output(spark)
+
+
 _PATTERN = r"""
 pat AS (
   SELECT '(?i)(?:' || string_agg(CASE WHEN is_pattern THEN '(?:' || term || ')'
@@ -169,3 +173,13 @@ SELECT id, ingested_at FROM posts, pat WHERE text IS NOT NULL AND regexp_matches
 """
 
 STREAM_PROGRESS_SQL = "SELECT CAST(count(*) AS BIGINT) AS posts, max(id) AS last_id FROM posts"
+
+STREAM_FACET_COUNTS_SQL = FACET_HOURLY_COUNTS_SQL
+
+STREAM_UNTIL_CONDITION_SQL = f"""
+WITH {_PATTERN},
+stop AS (SELECT min(row(ingested_at, id, source)) AS place FROM posts
+         WHERE retweeted_status.user.followers_count >= {STOP_FOLLOWERS})
+SELECT id, ingested_at FROM posts, pat, stop
+WHERE text IS NOT NULL AND regexp_matches(text, pat.p) AND (place IS NULL OR row(ingested_at, id, source) <= place)
+"""

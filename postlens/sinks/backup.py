@@ -10,6 +10,7 @@ tables as multisets of rows. A backup without its manifest is incomplete.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,21 +36,23 @@ def fingerprint(df: DataFrame) -> dict:
     return {"row_count": int(row.n), "checksum": [str(row.x or 0), str(row.m or 0)]}
 
 
-def backup_database(tables: dict[str, DataFrame], dest: str) -> DataFrame:
+def backup_database(tables: dict[str, DataFrame], dest: str,
+                    summarise: Callable[[dict[str, DataFrame]], dict] | None = None) -> DataFrame:
     """Copy every table to ``dest`` and write the manifest last.
 
     Checksums are taken from the written copies, so the manifest vouches for
-    what is in the backup. Returns table_name, row_count, columns per table.
+    what is in the backup. ``summarise`` may add counts over the copies, to be
+    compared after a restore. Returns table_name, row_count, columns per table.
     """
     spark = next(iter(tables.values())).sparkSession
-    entries = []
+    entries, copies = [], {}
     for name, df in tables.items():
         path = f"{dest}/{name}"
         df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
-        copy = spark.read.schema(df.schema).parquet(path)
+        copy = copies[name] = spark.read.schema(df.schema).parquet(path)
         entries.append({"table_name": name, "schema": df.schema.json(),
                         "columns": len(df.columns), **fingerprint(copy)})
-    write_marker(spark, f"{dest}/{MANIFEST}", json.dumps({"tables": entries}))
+    write_marker(spark, f"{dest}/{MANIFEST}", json.dumps({"tables": entries, "summary": summarise(copies) if summarise else None}))
     return manifest_rows(spark, dest)
 
 

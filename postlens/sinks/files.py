@@ -10,30 +10,31 @@ existing chunk, so reruns never touch earlier files.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.ordering import with_global_position
-from postlens.sinks.tables import list_dir, read_versioned, replace_table
+from postlens.sinks.tables import list_dir, path_exists, rename
 
 _CHUNK = re.compile(r"^chunk=(\d+)$")
 
 
-def write_text(lines: DataFrame, out_dir: str, column: str = "value") -> str:
-    """Replace the text output ``out_dir`` with one line per row.
+def write_text(lines: DataFrame, out_dir: str, column: str = "value") -> str | None:
+    """Replace the text output ``out_dir`` with one line per row; missing parent folders are created.
 
-    Each write commits a new version folder inside ``out_dir`` (missing parent
-    folders are created), and ``read_text`` reads the newest committed one, so
-    the output is replaced for readers while nothing already there is deleted.
-    Returns the folder written.
+    The lines are written beside it first and take its place when complete.
+    Nothing is deleted: an earlier output moves to a folder next to the new one,
+    whose path is returned.
     """
-    return replace_table(lines.select(F.col(column).alias("value")), out_dir, fmt="text")
-
-
-def read_text(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The lines of the newest committed version of a text output."""
-    return read_versioned(spark, out_dir, fmt="text")
+    spark, staged, earlier = lines.sparkSession, f"{out_dir}.new-{uuid.uuid4().hex}", None
+    lines.select(F.col(column).alias("value")).write.text(staged)
+    if path_exists(spark, out_dir):
+        earlier = f"{out_dir}.old-{uuid.uuid4().hex}"
+        rename(spark, out_dir, earlier)
+    rename(spark, staged, out_dir)
+    return earlier
 
 
 def write_faceted(records: DataFrame, out_dir: str, key: str = "facet",

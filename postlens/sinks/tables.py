@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,20 +28,20 @@ _VERSION = re.compile(r"^v(\d{8})$")
 DROPPED = "_DROPPED"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty if it does not exist)."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
@@ -48,22 +49,40 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder; only for folders that the caller has written itself in this run."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     fs.delete(hpath, True)
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Move a folder to a path that does not exist yet."""
+    fs, hpath = file_system(spark, path)
+    if not fs.rename(hpath, file_system(spark, target)[1]):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def write_marker(spark: SparkSession, path: str, content: str) -> None:
-    """Write a small text file in one piece (used for commit markers and manifests)."""
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
+    """Write a small text file in one step (used for commit markers and manifests).
+
+    The file gets its name only when it is complete, so a job that is stopped while
+    writing leaves no half of a marker. An earlier marker of the name is replaced.
+    """
+    fs, target = file_system(spark, path)
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    staged = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(staged, True)
     try:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
+    rename_option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(rename_option, 1)
+    options[0] = rename_option.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(staged), fs.makeQualified(target), options)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return None
     stream = fs.open(hpath)

@@ -52,6 +52,13 @@ def append_to_files(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parqu
     return _trigger(writer, trigger).start()
 
 
+def start_batches(df: DataFrame, act: Callable[[DataFrame, int], None], checkpoint: str, trigger: str | None = None,
+                  mode: str = "append") -> StreamingQuery:
+    """Start a query that hands each micro-batch and its number to ``act``."""
+    writer = df.writeStream.outputMode(mode).foreachBatch(act).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def track_terms(feed: DataFrame, terms: TermSet) -> DataFrame:
     """Posts of the feed whose text matches a tracked term."""
     return feed.where(matches_terms(F.col("text"), terms))
@@ -291,6 +298,6 @@ def wait(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-__all__ = ["read_feed", "append_to_files", "track_terms", "route_feed", "until_date", "run_until",
+__all__ = ["read_feed", "append_to_files", "start_batches", "track_terms", "route_feed", "until_date", "run_until",
            "FirstN", "start_first_n", "run_first_n", "start_progress", "read_progress", "FirstCopies", "start_dedup",
            "wait"]

@@ -60,4 +60,4 @@ def test_write_text_replaces_and_creates_parents(spark):
     lines = spark.createDataFrame([(" spaced ",), ("café ✨",)], "value string")
     files.write_text(spark.createDataFrame([("old",)], "value string"), out)
     files.write_text(lines, out)
-    assert sorted(r.value for r in files.read_text(spark, out).collect()) == [" spaced ", "café ✨"]
+    assert sorted(r.value for r in spark.read.text(out).collect()) == [" spaced ", "café ✨"]

@@ -87,9 +87,9 @@ def test_writers_never_remove_what_a_path_already_holds(spark):
         files.write_faceted(spark.createDataFrame([("v", "k")], "value string, facet string"),
                             target, mode="overwrite")
     text_dir = scratch_path(spark, "t-text-versions")
-    old = files.write_text(spark.createDataFrame([("old",)], "value string"), text_dir)
-    files.write_text(spark.createDataFrame([("new",)], "value string"), text_dir)
-    assert [r.value for r in files.read_text(spark, text_dir).collect()] == ["new"]
+    assert files.write_text(spark.createDataFrame([("old",)], "value string"), text_dir) is None
+    old = files.write_text(spark.createDataFrame([("new",)], "value string"), text_dir)
+    assert [r.value for r in spark.read.text(text_dir).collect()] == ["new"]
     assert [r.value for r in spark.read.text(old).collect()] == ["old"]
 
 
@@ -126,3 +126,12 @@ def test_run_database_removes_only_its_own_tables(spark):
     database.store("mine", spark.range(2))
     assert database.drop("mine") and not database.drop("other") and not database.exists("mine")
     assert database.read("other").count() == 3
+
+
+def test_markers_are_replaced_whole(spark):
+    from postlens.sinks import tables
+    marker = scratch_path(spark, "t-marker") + "/new/folder/_m.json"
+    for text in ("é1", "2"):
+        tables.write_marker(spark, marker, text)
+        assert tables.read_marker(spark, marker) == text
+    assert tables.list_dir(spark, marker.rsplit("/", 1)[0]) == ["_m.json"]
