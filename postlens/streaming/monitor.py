@@ -10,6 +10,7 @@ from postlens.functions.terms import TermSet, facet_key
 from postlens.sinks.tables import read_versioned, replace_table, table_exists
 from postlens.streaming.collect import start_batches
 
+STATE_STORES = 4
 COUNTS = "facet string, hour timestamp, posts bigint"
 
 
@@ -35,7 +36,14 @@ def start_facet_counts(feed: DataFrame, terms: TermSet, table: str, checkpoint:
             batch = batch.unionAll(read_versioned(batch.sparkSession, table))
         replace_table(batch.groupBy("facet", "hour").agg(F.max("posts").alias("posts")).coalesce(1), table)
 
-    return start_batches(counts, publish, checkpoint, trigger, mode="update")
+    # The few groups of the open hours need few state stores; the query keeps the setting that it starts with.
+    conf = feed.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(STATE_STORES))
+    try:
+        return start_batches(counts, publish, checkpoint, trigger, mode="update")
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def read_facet_counts(spark: SparkSession, table: str) -> DataFrame:
