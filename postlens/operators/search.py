@@ -9,7 +9,7 @@ one query per page.
 from __future__ import annotations
 
 import json
-import uuid
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from postlens.functions.terms import TermSet, matches_terms
 from postlens.operators.ordering import with_global_position
 from postlens.operators.posts import earliest_copies, in_date_range, in_language
-from postlens.sinks.tables import list_dir, path_exists, read_marker, write_marker
+from postlens.sinks.tables import latest_version_path, list_dir, read_marker, read_versioned, replace_table, write_marker
 
 
 def matching(posts: DataFrame, terms: TermSet) -> DataFrame:
@@ -64,41 +64,35 @@ def lower_median(values: DataFrame, column: str):
     return ranked.where(F.col("_k") == (n - 1) // 2).select(column).first()[0]
 
 
-def page_results(spark: SparkSession, ids: DataFrame, state_dir: str,
-                 page_size: int = 1000) -> DataFrame:
-    """Assign every result id to one page, newest first, resumable from ``state_dir``.
+def page_results(spark: SparkSession, ids: DataFrame, state_dir: str, page_size: int = 1000, steps: int = 5) -> DataFrame:
+    """Put every result id on one page, newest first; a stopped run resumes at the next page.
 
-    Each run writes its pages and page bounds into fresh folders, then a
-    cursor file naming those folders, the last page and its lowest id. A run
-    that stopped before its cursor was written is ignored (its folders are
-    never read), and the next run resumes below the last committed cursor.
+    The pages of all results are worked out once and stored. They are then handed
+    over in at most ``steps`` groups of pages, and the cursor (last page and its lowest
+    id) is stored after each group. A run that finds a finished cursor looks
+    for results below it and goes on with the page numbers. Returns ``id`` and ``page`` of all pages so far.
     """
-    runs = sorted(int(n[4:-5]) for n in list_dir(spark, f"{state_dir}/cursor")
-                  if n.startswith("run-") and n.endswith(".json"))
-    last_page, cursor = 0, None
-    if runs:
-        state = json.loads(read_marker(spark, f"{state_dir}/cursor/run-{runs[-1]}.json"))
-        last_page, cursor = state["last_page"], state["lowest_id"]
-    run = (runs[-1] + 1) if runs else 1
-    remaining = ids.select("id").distinct()
-    if cursor is not None:
-        remaining = remaining.where(F.col("id") < F.lit(cursor))
-    ranked = with_global_position(remaining, [F.desc("id")], "_pos")
-    pages = ranked.select("id", (F.lit(last_page + 1) + F.floor(F.col("_pos") / page_size))
-                          .cast("bigint").alias("page"))
-    attempt = uuid.uuid4().hex
-    run_dir = f"{state_dir}/pages/run-{run}-{attempt}"
-    pages.write.mode("errorifexists").parquet(run_dir)
-    written = spark.read.parquet(run_dir)
-    # Per-page boundaries: the persisted cursor of every page of this run.
-    bounds = written.groupBy("page").agg(F.min("id").alias("lowest_id"), F.count("*").alias("ids"))
-    bounds_dir = f"{state_dir}/bounds/run-{run}-{attempt}"
-    bounds.write.mode("errorifexists").parquet(bounds_dir)
-    tail = spark.read.parquet(bounds_dir).orderBy(F.desc("page")).first()
-    state = {"last_page": int(tail.page) if tail else last_page,
-             "lowest_id": int(tail.lowest_id) if tail else cursor,
-             "pages": run_dir, "bounds": bounds_dir}
-    write_marker(spark, f"{state_dir}/cursor/run-{run}.json", json.dumps(state))
-    done = [json.loads(read_marker(spark, f"{state_dir}/cursor/run-{r}.json"))["pages"]
-            for r in runs] + [run_dir]
-    return spark.read.parquet(*[d for d in done if path_exists(spark, d)])
+    cursor_file = f"{state_dir}/cursor.json"
+    cursor = json.loads(read_marker(spark, cursor_file) or '{"run": 0, "page": 0, "last_page": 0, "lowest_id": null}')
+    if cursor["page"] == cursor["last_page"]:
+        below = ids.select("id").distinct()
+        if cursor["lowest_id"] is not None:
+            below = below.where(F.col("id") < F.lit(cursor["lowest_id"]))
+        page = F.lit(cursor["page"] + 1) + F.floor(F.col("_pos") / page_size)
+        ranking = f"{state_dir}/ranking/run-{cursor['run'] + 1}"
+        replace_table(with_global_position(below, [F.desc("id")], "_pos").select("id", page.cast("bigint").alias("page")), ranking)
+        last = read_versioned(spark, ranking).agg(F.max("page")).first()[0] or cursor["page"]
+        cursor |= {"run": cursor["run"] + 1, "last_page": last}
+        write_marker(spark, cursor_file, json.dumps(cursor))
+    ranked = read_versioned(spark, f"{state_dir}/ranking/run-{cursor['run']}")
+    group = ceil((cursor["last_page"] - cursor["page"]) / steps) or 1
+    number = F.floor((F.col("page") - cursor["page"] - 1) / group)
+    groups = ranked.where(F.col("page") > cursor["page"]).groupBy(number.alias("group")).agg(
+        F.min("page").alias("first"), F.max("page").alias("last"), F.min("id").alias("lowest_id"))
+    for g in groups.orderBy("group").collect():  # at most ``steps`` rows
+        # The folder is named for its first page, so a group that was broken off is written again in its place.
+        replace_table(ranked.where(F.col("page").between(g.first, g.last)), f"{state_dir}/pages/from-{g.first:012d}")
+        cursor |= {"page": g.last, "lowest_id": g.lowest_id}
+        write_marker(spark, cursor_file, json.dumps(cursor))
+    folders = [latest_version_path(spark, f"{state_dir}/pages/{name}") for name in list_dir(spark, f"{state_dir}/pages")]
+    return spark.read.schema("id bigint, page bigint").parquet(*folders) if folders else ranked

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from postlens.operators import search
 from postlens.operators.approx import heavy_hitters
 from postlens.operators.ordering import first_n_per_group, with_global_position
 from postlens.operators.search import lower_median, page_results, resume_from_id
 from postlens.session import scratch_path
+from postlens.sinks.tables import replace_table
 
 
 def test_positions_equal_a_sort_in_python(spark):
@@ -47,6 +50,30 @@ def test_pages_cover_every_id_once_and_resume(spark):
     assert {got[i] for i in range(1, 11)} == {3}
 
 
+def test_a_stopped_run_resumes_at_the_next_page(spark, monkeypatch):
+    """The third group of pages is broken off; the next run starts there and does not rank the results again."""
+    ids, state, written = spark.range(1, 56), scratch_path(spark, "t-pages"), []
+
+    def replace(table, path):
+        if len(written) == 3:
+            raise OSError("made-up failure")
+        written.append(path.rsplit("/", 1)[1])
+        return replace_table(table, path)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(search, "replace_table", replace)
+        with pytest.raises(OSError):
+            page_results(spark, ids, state, 10, steps=6)
+    assert written == ["run-1", "from-000000000001", "from-000000000002"]
+    written = []
+    monkeypatch.setattr(search, "replace_table", lambda table, path: (written.append(path.rsplit("/", 1)[1]), replace_table(table, path)))
+    got = {r.id: r.page for r in page_results(spark, ids, state, 10, steps=2).collect()}
+    assert written == ["from-000000000003", "from-000000000005"]
+    assert got == {i: (55 - i) // 10 + 1 for i in range(1, 56)}
+    assert page_results(spark, ids, state, 10).count() == 55
+    assert page_results(spark, ids.limit(0), scratch_path(spark, "t-pages"), 10).count() == 0
+
+
 def test_heavy_hitters_with_one_key_holding_a_third(spark):
     random.seed(3)
     keys = [1] * 3000 + [2] * 150 + [3] * 40 + [random.randint(10, 5000) for _ in range(5810)]
