@@ -232,6 +232,7 @@ def read_progress(spark: SparkSession, out_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ dedup
 
 DEDUP_WINDOW_SECONDS = 24 * 3600
+DAY_US = 24 * 3600 * 1_000_000
 
 
 class FirstCopies:
@@ -242,7 +243,8 @@ class FirstCopies:
     Each batch's kept rows go to a new folder, named by a marker that is
     written last, so a replayed batch adds nothing. A batch looks only at
     folders whose newest row lies within the window before its own oldest row,
-    which bounds what is remembered of past keys.
+    which bounds what is remembered of past keys. The folders are listed by the
+    day of their newest row, so older days are not even looked up.
     """
 
     def __init__(self, out_dir: str, state_dir: str, key: str = "id", time_col: str = "ingested_at",
@@ -250,11 +252,13 @@ class FirstCopies:
         self.out_dir, self.state_dir, self.key, self.time_col = out_dir, state_dir, key, time_col
         self.window_us = window_seconds * 1_000_000
 
-    def _folders(self, spark: SparkSession, since_us: int | None = None) -> list[str]:
-        names = [n for n in list_dir(spark, self.state_dir) if n.startswith("batch-") and n.endswith(".json")]
-        states = [json.loads(read_marker(spark, f"{self.state_dir}/{n}")) for n in names]
-        return [s["folder"] for s in states
-                if s["newest_us"] is not None and (since_us is None or s["newest_us"] >= since_us)]
+    def _folders(self, spark: SparkSession, since_us: int = 0, but: int | None = None) -> list[str]:
+        """Folders with rows at or after ``since_us``, without those of batch ``but``."""
+        days = [d for d in list_dir(spark, f"{self.state_dir}/days") if int(d) >= since_us // DAY_US]
+        names = [f"{self.state_dir}/days/{d}/{n}" for d in days for n in list_dir(spark, f"{self.state_dir}/days/{d}")
+                 if n.startswith("batch-") and n != f"batch-{but}.json"]
+        states = [json.loads(read_marker(spark, name)) for name in names]
+        return [s["folder"] for s in states if s["newest_us"] >= since_us]
 
     def output(self, spark: SparkSession) -> DataFrame:
         """The kept rows of every committed batch: the key and its arrival time."""
@@ -264,13 +268,13 @@ class FirstCopies:
         return rows.select(self.key, F.timestamp_micros("at_us").alias(self.time_col))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, marker = batch.sparkSession, f"{self.state_dir}/batch-{batch_id}.json"
-        if read_marker(spark, marker) is not None:
+        spark, done = batch.sparkSession, f"{self.state_dir}/done/batch-{batch_id}"
+        if path_exists(spark, done):
             return
         rows = batch.select(self.key, F.unix_micros(self.time_col).alias("at_us"))
         oldest = rows.agg(F.min("at_us")).first()[0]
         seen = spark.createDataFrame([], rows.schema)
-        if oldest is not None and (folders := self._folders(spark, oldest - self.window_us)):
+        if oldest is not None and (folders := self._folders(spark, oldest - self.window_us, batch_id)):
             seen = spark.read.parquet(*folders)
         seen = seen.groupBy(F.col(self.key).alias("seen_key")).agg(F.max("at_us").alias("last_us"))
         copies = rows.groupBy(self.key).agg(F.array_sort(F.collect_set("at_us")).alias("times"))
@@ -281,7 +285,10 @@ class FirstCopies:
         folder = f"{self.out_dir}/batch-{batch_id}-{uuid.uuid4().hex}"
         joined.select(self.key, F.explode(kept).alias("at_us")).write.mode("errorifexists").parquet(folder)
         newest = spark.read.parquet(folder).agg(F.max("at_us")).first()[0]
-        write_marker(spark, marker, json.dumps({"folder": folder, "newest_us": newest}))
+        if newest is not None:
+            write_marker(spark, f"{self.state_dir}/days/{newest // DAY_US}/batch-{batch_id}.json",
+                         json.dumps({"folder": folder, "newest_us": newest}))
+        write_marker(spark, done, "")
 
 
 def start_dedup(feed: DataFrame, out_dir: str, state_dir: str, checkpoint: str,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postlens.functions.terms import TermSet, matches_terms
 from postlens.plans import streams
 from postlens.session import scratch_path
+from postlens.sinks.tables import write_marker
 from postlens.streaming import collect as sc, monitor
 from postlens.streaming.replay import land_wave
 from postlens.streaming.until import UntilCondition, run_until_condition
@@ -118,3 +119,24 @@ def test_a_crash_in_mid_batch_repeats_and_loses_nothing(spark):
 def test_jobs_match_their_statements(spark, request, job, sql, folder):
     root = request.getfixturevalue(folder)
     assert_same(job(spark, root), duck(root, sql))
+
+
+def test_a_replayed_dedup_batch_does_not_see_its_own_rows(spark, monkeypatch):
+    """The first attempt lists its folder, then fails before the batch counts as done."""
+    first = sc.FirstCopies(scratch_path(spark, "t-dedup"), scratch_path(spark, "t-state"))
+    batch = lambda *rows: spark.createDataFrame(rows, "id long, ingested_at timestamp")
+    first(batch((1, at(0)), (1, at(5)), (2, at(9))), 0)
+
+    def write(session, path, text):
+        if "/done/" in path:
+            raise OSError("made-up failure")
+        write_marker(session, path, text)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(sc, "write_marker", write)
+        with pytest.raises(OSError):
+            first(batch((2, at(60)), (3, at(60))), 1)
+    for _ in range(2):
+        first(batch((2, at(60)), (3, at(60))), 1)
+    first(batch((3, at(3 * 1440)), (2, at(1450))), 2)
+    assert sorted(r.id for r in first.output(spark).collect()) == [1, 2, 2, 3, 3]
