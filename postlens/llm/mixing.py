@@ -3,10 +3,10 @@
 A source's target is a share of all words. Whole repeats of the source come
 first; what remains of the budget is filled with single documents. Documents
 are counted by exact length, a like share of every length is taken, and the
-last few thousand words are fitted by dynamic programming over the lengths
-still unused (a bounded knapsack), which nearly always meets the target to the
-word. Which documents of a length are taken follows a seeded hash of the key,
-so reruns agree. Only length counts are planned with, never documents.
+last million words are fitted by dynamic programming over the documents still
+unused (a bounded knapsack), which nearly always meets the target to the word.
+Which documents of a length are taken follows a seeded hash of the key, so
+reruns agree. Only length counts are planned with, never documents.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ from postlens.operators.ordering import with_global_position, with_group_positio
 from postlens.sinks.tables import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-FITTED = 1 << 14  # words of a source's budget that the knapsack settles
-WHOLLY_FITTED = 1 << 20  # budget up to which a source with few lengths is settled by the knapsack alone
+FITTED = 1 << 20  # words of a source's budget that the knapsack settles, or twice the longest document
 
 
 def count_words(text: Column) -> Column:
@@ -57,54 +56,56 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, r
     return placed.select("source", "source_size", target.alias("target"))
 
 
-def fit(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come as close below ``budget`` as can be."""
-    total = int((lengths * counts).sum())
+def fit(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
+    """How many documents of each length to take so that their words come as close below ``budget`` as can be.
+
+    ``lengths`` must rise. All but the last ``FITTED`` words are shared out
+    evenly: every k-th document in order of length, from a seeded start, so
+    that a length held by one document has its fair chance.
+    """
+    total, longest = int((lengths * counts).sum()), int(lengths[-1])
     if budget >= total:
         return counts.copy()
-    taken = np.floor(counts * (budget / total)).astype(np.int64)
+    draw = np.random.default_rng(seed)
+    share = max(budget - max(2 * longest, FITTED), 0) / total
+    taken = np.diff(np.floor(np.cumsum(counts) * share + draw.random()), prepend=0).astype(np.int64)
     left = budget - int((lengths * taken).sum())
-    for i in np.argsort(-lengths, kind="stable"):  # long documents first, until the rest can be fitted exactly
-        if left <= FITTED:
-            break
-        more = min(int(counts[i] - taken[i]), (left - FITTED // 2) // int(lengths[i]))
-        taken[i] += more
-        left -= more * int(lengths[i])
-    fitted = taken + _knapsack(lengths, counts - taken, left)
-    if (lengths * fitted).sum() < budget <= WHOLLY_FITTED and len(lengths) <= 64:
-        # With few lengths the like shares may leave a gap that another choice closes.
-        whole = _knapsack(lengths, counts, budget)
-        fitted = max(fitted, whole, key=lambda n: (lengths * n).sum())
-    return fitted
-
-
-def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """The documents of each length whose words sum up closest below ``budget``."""
-    taken = np.zeros(len(lengths), np.int64)
-    items, reach, mask = [], [1], (1 << (budget + 1)) - 1  # reach[k], bit s: the first k items can sum to s
-    for i in np.flatnonzero((lengths > 0) & (lengths <= budget) & (counts > 0)):
+    return taken + _knapsack(lengths, counts - taken, left, draw.permutation(len(lengths)))
+
+
+def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, order: np.ndarray) -> np.ndarray:
+    """The documents of each length whose words sum up closest below ``budget``, tried in the given order of lengths."""
+    taken, items = np.zeros(len(lengths), np.int64), [(0, 0)]
+    via = np.full(budget + 1, -1, np.int32)  # the item that first reached each sum
+    via[0] = top = 0
+    for i in order[(lengths[order] > 0) & (lengths[order] <= budget)]:
         many, size = min(int(counts[i]), budget // int(lengths[i])), 1
-        while many and not reach[-1] >> budget & 1:
+        while many and via[budget] < 0:
             n = min(size, many)
+            step = n * int(lengths[i])
+            top = min(top + step, budget)
+            if step <= top:
+                new = (via[:top + 1 - step] >= 0) & (via[step:top + 1] < 0)
+                via[step:top + 1][new] = len(items)
             items.append((i, n))
-            reach.append((reach[-1] | reach[-1] << n * int(lengths[i])) & mask)
             many, size = many - n, size * 2
-    best = reach[-1].bit_length() - 1
-    for k in range(len(items), 0, -1):
-        if not reach[k - 1] >> best & 1:
-            i, n = items[k - 1]
-            taken[i] += n
-            best -= n * int(lengths[i])
+    best = int(np.flatnonzero(via >= 0)[-1])
+    while best:
+        i, n = items[via[best]]
+        taken[i] += n
+        best -= n * int(lengths[i])
     return taken
 
 
-def _plan(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values("size", ignore_index=True)
-    whole, target = int(group["source_size"].iloc[0]), float(group["target"].iloc[0])
-    times = int(target // whole) if whole else 0
-    taken = fit(group["size"].to_numpy(), group["n"].to_numpy(), round(target - times * whole))
-    return pd.DataFrame({"source": group["source"], "size": group["size"], "source_size": whole,
-                         "target": target, "times": times, "extra": taken})
+def _plan(seed: int):
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("size", ignore_index=True)
+        whole, target = int(group["source_size"].iloc[0]), float(group["target"].iloc[0])
+        times = int(target // whole) if whole else 0
+        taken = fit(group["size"].to_numpy(), group["n"].to_numpy(), round(target - times * whole), seed)
+        return pd.DataFrame({"source": group["source"], "size": group["size"], "source_size": whole,
+                             "target": target, "times": times, "extra": taken})
+    return run
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -122,7 +123,7 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     lengths = sizes.groupBy("source", "size").agg(F.count("*").alias("n"))
     lengths = lengths.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     plan = lengths.groupBy("source").applyInPandas(
-        _plan, "source string, size long, source_size long, target double, times long, extra long")
+        _plan(seed), "source string, size long, source_size long, target double, times long, extra long")
     plan = materialize(plan, "mix-plan").withColumnsRenamed({"source": "of", "size": "length"})
     ranked = with_group_position(sizes, ["source", "size"], [F.xxhash64(F.lit(seed), "key"), F.col("key")], "place")
     chosen = ranked.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import re
@@ -55,6 +56,24 @@ def test_fit_meets_a_reachable_budget():
         assert min(budget, (lengths * counts).sum()) - (taken * lengths).sum() in range(0, 3)
 
 
+def test_fit_finds_the_best_sum_of_few_documents():
+    draw = np.random.default_rng(3)
+    for _ in range(100):
+        lengths = np.unique(draw.integers(0, 40, 4))
+        counts, budget = draw.integers(1, 4, len(lengths)), int(draw.integers(0, 150))
+        sums = (int((lengths * n).sum()) for n in itertools.product(*[range(c + 1) for c in counts]))
+        assert (lengths * mixing.fit(lengths, counts, budget)).sum() == max(s for s in sums if s <= budget)
+
+
+def test_fit_takes_its_share_of_lengths_that_one_document_holds():
+    lengths = np.arange(1000, 9000)
+    budget = int(lengths.sum()) // 4
+    for seed in range(3):
+        taken = mixing.fit(lengths, np.ones(8000, np.int64), budget, seed)
+        assert (taken * lengths).sum() == budget
+        assert all(0.15 < part.mean() < 0.35 for part in np.split(taken, 8))
+
+
 def test_mix_meets_the_targets(docs, by_id, none):
     rows = mixing.mix(docs).collect()
     assert {r.doc_id: r.size for r in rows} == {i: len(WORD.findall(t)) for i, t in by_id.items()}
@@ -114,3 +133,21 @@ def test_pipeline_stages(spark, sf001):
     done = corpus_pipeline.run(spark, sf001)
     assert "ids" in done.columns and done.count() > 0
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_pipeline_stages_on_odd_and_missing_rows(spark, docs, none, tmp_path):
+    some = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    some.where("false").write.parquet(f"{tmp_path}/labels.parquet")  # nothing is labelled, so nothing is rejected
+    sizes = []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, str(tmp_path))
+        assert after.columns == docs.columns, name
+        assert stage(spark, none, str(tmp_path)).count() == 0, name
+        rows = after.collect()
+        sizes.append(len({r.doc_id for r in rows}))
+        docs = spark.createDataFrame(rows, docs.schema)
+    assert sizes[0] > sizes[1] > sizes[2] >= sizes[3] > 0
+    tokens = corpus_pipeline.encode(spark, docs.withColumn("ids", F.lit("own")), str(tmp_path))
+    assert tokens.columns == [c for c in docs.columns if c != "text"] + ["ids_before", "ids"]
+    assert {r.ids_before for r in tokens.collect()} == {"own"}
+    assert corpus_pipeline.encode(spark, none, str(tmp_path)).count() == 0
