@@ -37,3 +37,22 @@ def audience_overlap(edges: DataFrame, block: int = BLOCK) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(sizes.select("tag", F.col("user_id").alias(f"user_{side}"), F.col("audience").alias(f"size_{side}")), ["tag", f"user_{side}"])
     return pairs.select("tag", "user_a", "user_b", "shared", (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("jaccard"))
+
+
+def retweets_by_followers(posts: DataFrame, edges: DataFrame, accounts: DataFrame) -> DataFrame:
+    """How many retweets of each account in ``accounts`` (``user_id``) come from its followers, and from how many.
+
+    ``edges`` are pairs of ``user_id`` and ``follower_id``. Accounts do not count
+    as their own retweeters; accounts without retweets give no row. Followers
+    are looked up by account and retweeter, so a viral account is spread over
+    all tasks.
+    """
+    passed_on = posts.where("retweeted_status.id is not null and user.id != retweeted_status.user.id").select(
+        F.col("retweeted_status.user.id").alias("user_id"), "id", F.col("user.id").alias("follower_id"))
+    passed_on = passed_on.join(accounts.select("user_id").distinct(), "user_id", "left_semi")
+    fans = edges.select("user_id", "follower_id", F.lit(True).alias("fan")).distinct()
+    rows = passed_on.join(fans, ["user_id", "follower_id"], "left")
+    return rows.groupBy("user_id").agg(
+        F.count_distinct("id").alias("retweets"), F.count_distinct(F.when(F.col("fan"), F.col("id"))).alias("follower_retweets"),
+        F.count_distinct("follower_id").alias("retweeters"),
+        F.count_distinct(F.when(F.col("fan"), F.col("follower_id"))).alias("follower_retweeters"))

@@ -13,9 +13,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.dates import utc_date
+from postlens.functions.terms import TermSet, matches_term, matches_terms
+
 FEATURES = 1 << 18
 
 
@@ -47,3 +50,25 @@ def predict(model: PipelineModel, df: DataFrame, text: str = "text") -> DataFram
         *base, text, F.lit(None).cast("double").alias("p_positive"),
         F.lit(None).cast("int").alias("predicted"))
     return out.unionByName(missing)
+
+
+def held_out_share(labelled: DataFrame, held: Column, text: str = "text", label: str = "sentiment") -> DataFrame:
+    """One row: ``held_out`` rows with text, how many of them a model learnt from the others labels right (``met``), and their ``share``."""
+    model = train(labelled.where(~held), text, label)
+    judged = predict(model, labelled.where(held & F.col(text).isNotNull()).select(text, label), text)
+    counts = judged.agg(F.count("*").alias("held_out"), F.count_if(F.col("predicted") == F.col(label)).alias("met"))
+    return counts.withColumn("share", F.try_divide("met", "held_out"))
+
+
+def mood_by_term(posts: DataFrame, terms: TermSet, model: PipelineModel) -> DataFrame:
+    """``term_id``, ``day`` (UTC), ``posts`` and ``positive``: how many posts about each term are judged positive.
+
+    A post counts once, by its earliest landed copy, and belongs to every term
+    that its text matches. Only texts that match some term are judged.
+    """
+    copy = F.min(F.struct("ingested_at", "source", "text", "created_at")).alias("copy")
+    about = posts.groupBy("id").agg(copy).select("copy.text", "copy.created_at").where(matches_terms(F.col("text"), terms))
+    judged = predict(model, about)
+    hits = F.array(*[F.when(matches_term(F.col("text"), term, is_pattern), F.lit(i)) for i, term, is_pattern in terms.terms])
+    rows = judged.select(F.explode(F.array_compact(hits.cast("array<bigint>"))).alias("term_id"), utc_date(F.col("created_at")).alias("day"), "predicted")
+    return rows.groupBy("term_id", "day").agg(F.count("*").alias("posts"), F.sum("predicted").alias("positive"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.terms import load_terms
 from postlens.operators import approx, sentiment
 from postlens.operators.posts import private_users
 from postlens.operators.retweets import retweets
@@ -16,7 +17,7 @@ from postlens.sinks import backup
 from postlens.sinks.database import RunDatabase
 from postlens.sinks.purge import purge_accounts
 from postlens.sinks.tables import read_versioned, table_exists
-from postlens.sources.tables import follower_edges, polarity_corpus, posts, snapshots, timeline_store
+from postlens.sources.tables import follower_edges, polarity_corpus, posts, snapshots, timeline_store, tracked_terms
 
 QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 HEAVY_SHARE = 0.01
@@ -64,6 +65,18 @@ def sentiment_top_retweets(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.predict(model, top).select("rank", "post_id", "predicted", "p_positive")
 
 
+def sentiment_over_time(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """Posts about each active tracked term per day, and how many of them are positive.
+
+    The model learns from the whole labelled corpus. How well one trained
+    without a fifth of it labels that fifth is written to ``report_dir`` as JSON.
+    """
+    corpus = polarity_corpus(spark, root)
+    report = sentiment.held_out_share(corpus, F.col("item_id") % 5 == 0)
+    report.write.json(report_dir or scratch_path(spark, "sentiment-report"))
+    return sentiment.mood_by_term(posts(spark, root), load_terms(tracked_terms(spark, root)), sentiment.train(corpus))
+
+
 def database_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables of a database folder that backups copy, by name."""
     return {"posts": posts(spark, root), "follower_edges": follower_edges(spark, root),

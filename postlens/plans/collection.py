@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postlens.functions import text as tx
 from postlens.functions.jsonfmt import encode_row, post_record
 from postlens.functions.terms import load_terms
-from postlens.operators import collect, posts as po, relevance, search
+from postlens.operators import collect, gaps, hashtags, posts as po, relevance, search
 from postlens.session import scratch_path
 from postlens.sinks.files import read_faceted, write_faceted
 from postlens.sinks.tables import table_exists
@@ -141,6 +141,16 @@ def tokenize_posts(spark: SparkSession, root: str) -> DataFrame:
                                      tx.n_tokens(F.col("text")).alias("n_tokens"))
 
 
+def collection_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Pauses of at least six times the mean, with the ids between which a new search can fill them."""
+    return gaps.collection_gaps(posts(spark, root))
+
+
+def suggest_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """Untracked hashtags used together with active tracked terms, with the posts and accounts that do so."""
+    return hashtags.suggest_hashtags(posts(spark, root), load_terms(tracked_terms(spark, root)))
+
+
 def relevance_search(spark: SparkSession, root: str, words: Sequence[str] = SEARCH_WORDS, limit: int = SEARCH_RESULTS,
                      index_dir: str | None = None) -> DataFrame:
     """The most relevant posts for the searched words: rank, id, score, text.
@@ -323,3 +333,12 @@ scores AS (
 SELECT row_number() OVER (ORDER BY score DESC, id DESC) AS rank, id, score, text FROM scores
 ORDER BY score DESC, id DESC LIMIT {SEARCH_RESULTS}
 """
+
+COLLECTION_GAPS_SQL = """
+WITH instants AS (SELECT created_at, max(id) AS highest, min(id) AS lowest FROM posts GROUP BY 1),
+pauses AS (SELECT created_at AS gap_start, lead(created_at) OVER w AS gap_end, highest AS after_id, lead(lowest) OVER w AS before_id
+           FROM instants WINDOW w AS (ORDER BY created_at)),
+whole AS (SELECT epoch_us(max(created_at)) - epoch_us(min(created_at)) AS span, count(*) - 1 AS n FROM instants)
+SELECT pauses.* FROM pauses, whole
+WHERE (epoch_us(gap_end) - epoch_us(gap_start))::HUGEINT * n >= 6 * span::HUGEINT
+"""

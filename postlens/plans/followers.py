@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import utc_instant
-from postlens.operators import followers as fo, retweets as rt
-from postlens.operators.audiences import audience_overlap as overlap
+from postlens.operators import audiences, followers as fo, retweets as rt
 from postlens.operators.reports import churn_lines, top_retweet_lines
 from postlens.plans import retweets as rp
 from postlens.session import scratch_path
 from postlens.sinks.tables import (append_records, materialize, path_exists, read_versioned, replace_table,
                                    upsert_columns)
-from postlens.sources.tables import follower_edges, snapshots
+from postlens.sources.tables import follower_edges, posts, snapshots
 
 FOLLOWER_CAP = 10_000
 # Follower ids per page of a paged list (the size of one follower-list fetch).
@@ -123,9 +122,15 @@ def record_snapshot_stats(spark: SparkSession, root: str, table_dir: str | None
         "final_followers", "final_date")
 
 
+def retweets_by_followers(spark: SparkSession, root: str) -> DataFrame:
+    """How many retweets of each account of the initial snapshot come from its followers at that time."""
+    initial = F.col("tag") == "initial"
+    return audiences.retweets_by_followers(posts(spark, root), follower_edges(spark, root).where(initial), snapshots(spark, root).where(initial))
+
+
 def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Followers shared by each pair of accounts per snapshot, and their share of both audiences."""
-    return overlap(follower_edges(spark, root))
+    return audiences.audience_overlap(follower_edges(spark, root))
 
 
 def report_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -243,3 +248,13 @@ pairs AS (SELECT a.tag, a.user_id AS user_a, b.user_id AS user_b, count(*) AS sh
 SELECT p.tag, user_a, user_b, shared, shared / CAST(a.n + b.n - shared AS DOUBLE) AS jaccard
 FROM pairs p JOIN sizes a ON a.tag = p.tag AND a.user_id = user_a JOIN sizes b ON b.tag = p.tag AND b.user_id = user_b
 """
+
+RETWEETS_BY_FOLLOWERS_SQL = """
+WITH fans AS (SELECT DISTINCT user_id, follower_id FROM follower_edges WHERE tag = 'initial'),
+r AS (SELECT retweeted_status.user.id AS user_id, id, "user".id AS retweeter FROM posts
+      WHERE retweeted_status.id IS NOT NULL AND "user".id <> retweeted_status.user.id
+        AND retweeted_status.user.id IN (SELECT user_id FROM snapshots WHERE tag = 'initial'))
+SELECT r.user_id, count(DISTINCT id) AS retweets, count(DISTINCT id) FILTER (f.user_id IS NOT NULL) AS follower_retweets,
+       count(DISTINCT retweeter) AS retweeters, count(DISTINCT retweeter) FILTER (f.user_id IS NOT NULL) AS follower_retweeters
+FROM r LEFT JOIN fans f ON f.user_id = r.user_id AND f.follower_id = r.retweeter GROUP BY 1
+"""
