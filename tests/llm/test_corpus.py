@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -151,3 +152,12 @@ def test_pipeline_stages_on_odd_and_missing_rows(spark, docs, none, tmp_path):
     assert tokens.columns == [c for c in docs.columns if c != "text"] + ["ids_before", "ids"]
     assert {r.ids_before for r in tokens.collect()} == {"own"}
     assert corpus_pipeline.encode(spark, none, str(tmp_path)).count() == 0
+
+
+def test_text_classes_come_from_every_text(spark):
+    """One made-up text of other letters among 9,000 gets a class of its own, wherever it stands."""
+    for place in (0, 4321, 8999):
+        texts = ["ωψφω" if i == place else f"some plain words {i % 7}" for i in range(9000)]
+        centres = scoring.text_classes(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+        own = scoring.letters(*scoring.text_buffer(pa.array(["ωψφω"])))
+        assert ((centres - own) ** 2).sum(1).min() < 1e-6
