@@ -36,10 +36,11 @@ def rank_accounts(links: DataFrame, damping: float = DAMPING, error: float = ERR
     Rounds end when no score moved by more than ``error`` times what an account
     gets from jumps alone. All later changes of a score then add up to less
     than ``error`` times the score itself, since they follow the same links as
-    the jumps do.
+    the jumps do. Joins are sort-merge joins: a broadcast would pass the scores
+    through the driver in every round.
     """
     out = links.groupBy("retweeter").agg(F.sum("weight").alias("total"))
-    shares = materialize(links.join(out, "retweeter").select("retweeter", "author", (F.col("weight") / F.col("total")).alias("share")), "influence-links")
+    shares = materialize(links.join(out.hint("merge"), "retweeter").select("retweeter", "author", (F.col("weight") / F.col("total")).alias("share")), "influence-links")
     ends = shares.select(F.col("author").alias("user_id"), F.lit(1).alias("linked"), F.lit(False).alias("links_out")).unionAll(
         shares.select("retweeter", F.lit(0), F.lit(True)))
     accounts = materialize(ends.groupBy("user_id").agg(F.sum("linked").alias("retweeters"), F.max("links_out").alias("links_out")), "influence-accounts")
@@ -57,7 +58,7 @@ def rank_accounts(links: DataFrame, damping: float = DAMPING, error: float = ERR
 
 def _step(scores: DataFrame, shares: DataFrame, damping: float, jump: float) -> DataFrame:
     """Pass every score on along the links; the accounts' own rows travel in the same aggregate."""
-    passed = shares.join(scores.select(F.col("user_id").alias("retweeter"), "score"), "retweeter").select(
+    passed = shares.join(scores.select(F.col("user_id").alias("retweeter"), "score").hint("merge"), "retweeter").select(
         F.col("author").alias("user_id"), (F.col("share") * F.col("score")).alias("received"),
         *[F.lit(None).cast(t).alias(c) for c, t in (("score", "double"), ("retweeters", "bigint"), ("links_out", "boolean"))])
     own = scores.select("user_id", F.lit(0.0).alias("received"), "score", "retweeters", "links_out")

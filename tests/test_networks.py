@@ -100,3 +100,11 @@ def test_values_at_given_ranks(spark):
 def test_jobs_match_their_statements(spark, request, job, sql, folder):
     root = request.getfixturevalue(folder)
     assert_same(job(spark, root), duck(root, sql))
+
+
+def test_scores_are_passed_on_without_a_broadcast(spark):
+    shares = spark.createDataFrame([(1, 2, 1.0)], "retweeter bigint, author bigint, share double")
+    scores = spark.createDataFrame([(1, 0.5, 0, True), (2, 0.5, 1, False)], "user_id bigint, score double, retweeters bigint, links_out boolean")
+    step = influence._step(scores, shares, 0.85, 0.1)
+    assert {r.user_id: round(r.score, 6) for r in step.collect()} == {1: 0.1, 2: 0.525}
+    assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
