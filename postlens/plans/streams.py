@@ -22,6 +22,7 @@ RESUME_WAVES = ["2031-03-10", "2031-03-20"]
 UNTIL = "2031-03-15"
 FIRST_N = 5000
 STOP_FOLLOWERS = 5_000_000
+BATCH_BYTES = 256 << 20  # of files in a micro-batch, so that each has work for all cores
 
 
 def waves(spark: SparkSession, root: str, feed: str, bounds=WAVES):
@@ -41,7 +42,7 @@ def land_feed(spark: SparkSession, root: str, bounds=WAVES) -> str:
 
 
 def _feed(spark, feed):
-    return sc.read_feed(spark, f"{feed}/wave-*", max_files_per_trigger=1)
+    return sc.read_feed(spark, f"{feed}/wave-*", max_bytes_per_trigger=BATCH_BYTES)
 
 
 def stream_track_terms(spark: SparkSession, root: str) -> DataFrame:

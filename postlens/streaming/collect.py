@@ -28,11 +28,16 @@ from postlens.sources.tables import POST_SCHEMA
 
 
 def read_feed(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
-              schema=POST_SCHEMA) -> DataFrame:
-    """A streaming DataFrame over the post files landing under ``landing``."""
+              schema=POST_SCHEMA, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame over the post files landing under ``landing``.
+
+    A micro-batch takes files up to the number or the size given (one of the two).
+    """
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.load(landing)
 
 

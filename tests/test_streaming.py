@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from postlens.functions.terms import TermSet, matches_terms
 from postlens.operators.collect import route
+from postlens.plans import streams
 from postlens.session import local_os_path, scratch_path
 from postlens.sinks.files import read_faceted
 from postlens.streaming import collect as sc
+from postlens.streaming.replay import land_wave
 from tests.helpers import make_posts, post
 
 UTC = dt.timezone.utc
@@ -123,3 +125,12 @@ def test_a_callers_condition_stops_a_live_stream(spark):
     query = sc.append_to_files(live.select("id"), out, ckpt, trigger="1 second")
     sc.run_until_met(query, 0.5)
     assert not query.isActive and spark.read.parquet(out).count() == len(feed_rows())
+
+
+def test_a_batch_takes_many_files(spark):
+    feed = scratch_path(spark, "t-feed")
+    for i in range(5):
+        land_wave(make_posts(spark, [post(i, "#alpha", ingested_at=at(i))]), feed, i)
+    q = sc.append_to_files(streams._feed(spark, feed).select("id"), scratch_path(spark, "t-out"), scratch_path(spark, "t-ckpt"))
+    sc.wait(q)
+    assert [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] == [5]
