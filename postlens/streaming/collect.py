@@ -281,20 +281,25 @@ class FirstCopies:
         seen = spark.createDataFrame([], rows.schema)
         if oldest is not None and (folders := self._folders(spark, oldest - self.window_us, batch_id)):
             seen = spark.read.parquet(*folders)
-        seen = seen.groupBy(F.col(self.key).alias("seen_key")).agg(F.max("at_us").alias("last_us"))
-        copies = rows.groupBy(self.key).agg(F.array_sort(F.collect_set("at_us")).alias("times"))
-        kept = F.expr(f"""aggregate(times, struct(last_us AS last, cast(array() AS array<bigint>) AS kept),
-            (s, t) -> if(s.last IS NULL OR t > s.last + {self.window_us}L,
-                         struct(t AS last, concat(s.kept, array(t)) AS kept), s), s -> s.kept)""")
-        joined = copies.join(seen, F.col(self.key).eqNullSafe(F.col("seen_key")), "left")
         folder = f"{self.out_dir}/batch-{batch_id}-{uuid.uuid4().hex}"
-        joined.select(self.key, F.explode(kept).alias("at_us")).write.mode("errorifexists").parquet(folder)
+        self.first_copies(rows, seen).write.mode("errorifexists").parquet(folder)
         newest = spark.read.parquet(folder).agg(F.max("at_us")).first()[0]
         if newest is not None:
             write_marker(spark, f"{self.state_dir}/days/{newest // DAY_US}/batch-{batch_id}.json",
                          json.dumps({"folder": folder, "newest_us": newest}))
         write_marker(spark, done, "")
 
+    def first_copies(self, rows: DataFrame, seen: DataFrame) -> DataFrame:
+        """The ``rows`` to keep, given the rows kept before; both hold the key and ``at_us``."""
+        seen = seen.groupBy(F.col(self.key).alias("seen_key")).agg(F.max("at_us").alias("last_us"))
+        copies = rows.groupBy(self.key).agg(F.array_sort(F.collect_set("at_us")).alias("times"))
+        kept = F.expr(f"""aggregate(times, struct(last_us AS last, cast(array() AS array<bigint>) AS kept),
+            (s, t) -> if(s.last IS NULL OR t > s.last + {self.window_us}L,
+                         struct(t AS last, concat(s.kept, array(t)) AS kept), s), s -> s.kept)""")
+        # A sort-merge join: a broadcast would pass the kept rows through the driver in every batch.
+        joined = copies.join(seen.hint("merge"), F.col(self.key).eqNullSafe(F.col("seen_key")), "left")
+        return joined.select(self.key, F.explode(kept).alias("at_us"))
+
 
 def start_dedup(feed: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
                 trigger: str | None = None, **options) -> tuple[StreamingQuery, FirstCopies]:

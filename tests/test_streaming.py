@@ -127,6 +127,13 @@ def test_a_callers_condition_stops_a_live_stream(spark):
     assert not query.isActive and spark.read.parquet(out).count() == len(feed_rows())
 
 
+def test_kept_rows_are_joined_without_a_broadcast(spark):
+    rows = spark.createDataFrame([(1, 5), (1, 6), (2, 5)], "id bigint, at_us bigint")
+    kept = sc.FirstCopies("unused", "unused").first_copies(rows, rows.where("id = 2"))
+    assert [tuple(r) for r in kept.collect()] == [(1, 5)]
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_batch_takes_many_files(spark):
     feed = scratch_path(spark, "t-feed")
     for i in range(5):
