@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from postlens.operators import followers as fo
+from postlens.operators import followers as fo, ordering
 from postlens.plans import followers as plans
 from postlens.session import scratch_path
 
@@ -127,3 +127,9 @@ def test_capturing_a_snapshot_twice_adds_nothing(spark, sf001):
         assert edges_read == plans.follower_snapshot(spark, sf001, store, tag=tag).count()
     headers_read = spark.read.parquet(f"{store}/snapshots").select("user_id", "tag").collect()
     assert len(headers_read) == len(set(headers_read)) == 20
+
+
+def test_pages_are_placed_in_tasks_of_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    edges = spark.createDataFrame([(1, i) for i in range(400)], "user_id bigint, pos bigint")
+    assert ordering._ranged(edges, [F.col("user_id"), F.col("pos")], True).rdd.getNumPartitions() > 30
