@@ -81,12 +81,13 @@ def paged_followers(edges: DataFrame, page_size: int) -> DataFrame:
 
 
 def cap_followers_per_user(edges: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows per (user_id, tag) in feed order, numbered from 1."""
-    ranked = first_n_per_group(edges, ["user_id", "tag"], [F.col("pos"), F.col("follower_id")], n,
-                               rank=F.dense_rank)
-    # Copies share their dense rank; they are dropped inside the (user_id, tag)
-    # partitions the window already made, so no shuffle is added for them.
-    return ranked.dropDuplicates()
+    """The first ``n`` rows per (user_id, tag) in feed order, numbered from 1.
+
+    Whole-row copies count once. Positions come from ``with_group_position``,
+    so no task sorts the whole list of a very large account.
+    """
+    placed = with_group_position(edges, ["user_id", "tag"], [F.col("pos"), F.col("follower_id")], "n", distinct=True)
+    return placed.where(F.col("n") < n).withColumn("n", F.col("n") + 1)
 
 
 def membership(edges: DataFrame) -> DataFrame:

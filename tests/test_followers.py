@@ -129,6 +129,14 @@ def test_capturing_a_snapshot_twice_adds_nothing(spark, sf001):
     assert len(headers_read) == len(set(headers_read)) == 20
 
 
+def test_large_account_is_capped_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    edges = spark.createDataFrame([(1, "final", 1000 - i, i) for i in range(200)] * 2, "user_id bigint, tag string, follower_id bigint, pos bigint")
+    capped = fo.cap_followers_per_user(edges, 150)
+    assert sorted((r.n, r.pos) for r in capped.collect()) == [(i + 1, i) for i in range(150)]
+    assert len(capped.inputFiles()) > 20  # the list was placed by as many tasks
+
+
 def test_pages_are_placed_in_tasks_of_few_rows(spark, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
     edges = spark.createDataFrame([(1, i) for i in range(400)], "user_id bigint, pos bigint")
