@@ -8,7 +8,7 @@ an empty token there (``"Go team go!"`` -> ``Go, team, go, ""``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Separator: any run of characters outside ASCII [A-Za-z0-9_].
@@ -28,3 +28,12 @@ def n_tokens(text: Column) -> Column:
 def index_terms(text: Column) -> Column:
     """Lower-cased, non-empty tokens for a term index."""
     return F.filter(F.transform(tokens(text), lambda t: F.lower(t)), lambda t: F.length(t) > 0)
+
+
+def post_terms(texts: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and ``term`` for every term of ``index_terms``.
+
+    An outer explode splits each text once; a plain one splits it again to test for terms.
+    """
+    pieces = texts.select(*columns, F.explode_outer(tokens(F.col("text"))).alias("term"))
+    return pieces.select(*columns, F.lower("term").alias("term")).where("term != ''")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.text import index_terms, tokens
-from postlens.operators.posts import copy_keys, earliest_copies
+from postlens.functions.text import post_terms, tokens
+from postlens.operators.posts import first_texts
 
 
 def user_tokens(store: DataFrame) -> DataFrame:
@@ -65,6 +65,4 @@ def histogram(spark: SparkSession, values: DataFrame, column: str, bins: int = 5
 
 def term_postings(posts: DataFrame) -> DataFrame:
     """(term, id, tf) over lower-cased non-empty tokens, each post id indexed once."""
-    docs = earliest_copies(copy_keys(posts, "id", "text"))
-    return (docs.select("id", F.explode(index_terms(F.col("text"))).alias("term"))
-            .groupBy("term", "id").agg(F.count("*").alias("tf")))
+    return post_terms(first_texts(posts, "text"), "id").groupBy("term", "id").agg(F.count("*").alias("tf"))

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import ts_lit
+from postlens.operators.ordering import task_count
+
+POSTS_PER_TASK = 50_000
 
 
 def rt_id() -> Column:
@@ -80,6 +83,15 @@ def copy_keys(posts: DataFrame, *columns: str) -> DataFrame:
                         F.struct(F.col("user.followers_count").alias("followers_count")).alias("user"))
 
 
+def first_texts(posts: DataFrame, *columns: str) -> DataFrame:
+    """``id`` and ``columns`` of each post's earliest copy, with few enough posts in a task to count their words there.
+
+    All copies of a post meet in one task, and later groupings that include
+    ``id`` need no further shuffle.
+    """
+    return earliest_copies(copy_keys(posts, "id", *columns).repartition(task_count(posts, POSTS_PER_TASK), "id")).select("id", *columns)
+
+
 def dedup_posts(posts: DataFrame) -> DataFrame:
     """id, created_at, text, user_id, followers_count, rt_id, source, ingested_at, copies."""
     first = earliest_copies(posts, with_copies=True)

@@ -7,7 +7,10 @@ import re
 from pyspark.sql import functions as F
 
 from postlens.functions.terms import TermSet, facet_key, load_terms, matches_terms
+from postlens.operators import lexical, posts as posts_module, relevance
 from postlens.operators.collect import filter_terms, term_match_counts
+from postlens.session import scratch_path
+from postlens.sinks.tables import read_versioned
 from tests.helpers import make_posts, post
 
 
@@ -131,3 +134,11 @@ def test_long_term_lists_are_used_whole(spark):
     terms = spark.range(6000).selectExpr("id AS term_id", "concat('#t', id, '.') AS term", "false AS is_pattern", "true AS active")
     posts = make_posts(spark, [post(1, "see #T5999. now"), post(2, "see #t6000. now")])
     assert [r.id for r in filter_terms(posts, load_terms(terms)).collect()] == [1]
+
+
+def test_index_tasks_hold_few_posts(spark, monkeypatch):
+    monkeypatch.setattr(posts_module, "POSTS_PER_TASK", 3)
+    posts = make_posts(spark, [post(i, f"Word word other{i}") for i in range(90)])
+    index = lexical.term_postings(posts)
+    assert index.rdd.getNumPartitions() > 30
+    assert {r.tf for r in index.where("term = 'word'").collect()} == {2} and index.count() == 180
