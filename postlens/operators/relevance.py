@@ -13,21 +13,31 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.text import index_terms
-from postlens.sinks.tables import read_versioned, replace_table
+from postlens.functions.text import index_terms, post_terms
+from postlens.operators.ordering import task_count
+from postlens.operators.posts import POSTS_PER_TASK
+from postlens.sinks.tables import materialize, read_versioned, replace_table
 
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75  # how soon repeats of a word stop counting, and how much long texts lose
+POSTINGS_PER_TASK = 1_000_000
 
 
 def build_index(posts: DataFrame, index_dir: str) -> None:
     """Index each post id once, by its copy with the earliest ``ingested_at``, then the smallest source and text."""
     spark = posts.sparkSession
-    first = posts.groupBy("id").agg(F.min(F.struct("ingested_at", "source", "text")).alias("first")).select("id", "first.text")
+    copies = posts.select("id", "ingested_at", "source", "text").repartition(task_count(posts, POSTS_PER_TASK), "id")
+    first = copies.groupBy("id").agg(F.min(F.struct("ingested_at", "source", "text")).alias("first")).select("id", "first.text")
     words = F.coalesce(F.size(index_terms(F.col("text"))), F.lit(0))
     replace_table(first.withColumn("words", F.greatest(words, F.lit(0)).cast("bigint")), f"{index_dir}/documents")
     docs = read_versioned(spark, f"{index_dir}/documents").where("words > 0")
-    postings = docs.select("id", "words", F.explode(index_terms(F.col("text"))).alias("term")).groupBy("term", "id", "words").agg(F.count("*").alias("uses"))
-    replace_table(postings.repartitionByRange("term", "id").sortWithinPartitions("term", "id"), f"{index_dir}/postings")
+    size = docs.agg(F.count("*").alias("posts"), F.avg("words").alias("mean_words"), F.sum("words").alias("words")).first()
+    # Each task counts the words of a bounded number of posts, and sorts a bounded number of postings.
+    least = spark.sparkContext.defaultParallelism
+    dealt = docs.repartition(max(size.posts // POSTS_PER_TASK + 1, least), "id")
+    postings = post_terms(dealt, "id", "words").groupBy("term", "id", "words").agg(F.count("*").alias("uses"))
+    postings = materialize(postings, "postings")  # sorting by ranges reads them twice
+    ranges = max((size.words or 0) // POSTINGS_PER_TASK + 1, least)
+    replace_table(postings.repartitionByRange(ranges, "term", "id").sortWithinPartitions("term", "id"), f"{index_dir}/postings")
     replace_table(docs.agg(F.count("*").alias("posts"), F.avg("words").alias("mean_words")), f"{index_dir}/statistics")
 
 

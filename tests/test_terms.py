@@ -142,3 +142,12 @@ def test_index_tasks_hold_few_posts(spark, monkeypatch):
     index = lexical.term_postings(posts)
     assert index.rdd.getNumPartitions() > 30
     assert {r.tf for r in index.where("term = 'word'").collect()} == {2} and index.count() == 180
+
+
+def test_search_index_tasks_hold_few_posts(spark, monkeypatch):
+    for module, name in ((relevance, "POSTS_PER_TASK"), (relevance, "POSTINGS_PER_TASK")):
+        monkeypatch.setattr(module, name, 3)
+    folder = scratch_path(spark, "t-index")
+    relevance.build_index(make_posts(spark, [post(i, f"Word word other{i}") for i in range(90)]), folder)
+    assert all(len(read_versioned(spark, f"{folder}/{t}").inputFiles()) > 20 for t in ("documents", "postings"))
+    assert [r.id for r in relevance.search_index(spark, folder, ["OTHER7"]).collect()] == [7]
