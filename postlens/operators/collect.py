@@ -26,6 +26,15 @@ def with_facet(posts: DataFrame, terms: TermSet, name: str = "facet",
     return posts.withColumn(name, key)
 
 
+def keep_keyed(posts: DataFrame, key: Column) -> DataFrame:
+    """Posts whose ``key`` is not NULL, with it in ``facet``.
+
+    The key is taken out of an array, which computes it once per post; a filter
+    on it would search the text again for each time that it names the key.
+    """
+    return posts.withColumn("facet", F.explode(F.filter(F.array(key), lambda k: k.isNotNull())))
+
+
 def route(posts: DataFrame, terms: TermSet,
           classify: Callable[[Column], Column] | None = None) -> DataFrame:
     """Posts that have a facet key, with the key in ``facet``.
@@ -33,9 +42,9 @@ def route(posts: DataFrame, terms: TermSet,
     Posts without any term are dropped by a plain match first, so that the
     costlier key is computed for the others only.
     """
-    if classify is None:
-        posts = filter_terms(posts, terms)
-    return with_facet(posts, terms, classify=classify).where(F.col("facet").isNotNull())
+    if classify is not None:
+        return keep_keyed(posts, classify(F.col("text")))
+    return keep_keyed(filter_terms(posts, terms), facet_key(F.col("text"), terms))
 
 
 def term_match_counts(posts: DataFrame, tracked_terms: DataFrame) -> DataFrame:

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.terms import load_terms, matches_terms
-from postlens.operators.posts import in_date_range
 from postlens.plans.collection import COLLECT_ROUTE_SQL, FACET_HOURLY_COUNTS_SQL
 from postlens.session import scratch_path
 from postlens.sinks.files import read_faceted
 from postlens.sources.tables import posts, tracked_terms
 from postlens.streaming import collect as sc
 from postlens.streaming.monitor import read_facet_counts, start_facet_counts
-from postlens.streaming.replay import land_wave
+from postlens.streaming.replay import land_waves
 from postlens.streaming.until import UntilCondition, run_until_condition
 
 # Where the landing waves end: each wave lands after the one before.
@@ -27,10 +26,7 @@ BATCH_BYTES = 256 << 20  # of files in a micro-batch, so that each has work for
 
 def waves(spark: SparkSession, root: str, feed: str, bounds=WAVES):
     """Land the archive wave by wave in the folder ``feed``; yields the number of each wave once it has landed."""
-    edges = [None, *bounds, None]
-    for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
-        land_wave(in_date_range(posts(spark, root), lo, hi, "ingested_at"), feed, i)
-        yield i
+    yield from land_waves(posts(spark, root), feed, bounds)
 
 
 def land_feed(spark: SparkSession, root: str, bounds=WAVES) -> str:

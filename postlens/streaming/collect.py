@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postlens.functions.jsonfmt import post_record
 from postlens.functions.terms import TermSet, facet_key, matches_terms
 from postlens.functions.dates import ts_lit, utc_instant
+from postlens.operators.collect import keep_keyed
 from postlens.sinks.tables import (list_dir, path_exists, read_marker, read_versioned,
                                    replace_table, write_marker)
 from postlens.sources.tables import POST_SCHEMA
@@ -77,8 +78,7 @@ def route_feed(feed: DataFrame, terms: TermSet,
     place of the tracked-term facet key.
     """
     key = classify(F.col("text")) if classify is not None else facet_key(F.col("text"), terms)
-    keyed = feed.withColumn("facet", key).where(F.col("facet").isNotNull())
-    return keyed.select(post_record(feed).alias("value"), "facet")
+    return keep_keyed(feed, key).select(post_record(feed).alias("value"), "facet")
 
 
 def until_date(feed: DataFrame, terms: TermSet, until) -> DataFrame:

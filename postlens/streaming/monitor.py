@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions.terms import TermSet, facet_key
+from postlens.operators.collect import keep_keyed
 from postlens.sinks.tables import read_versioned, replace_table, table_exists
 from postlens.streaming.collect import start_batches
 
@@ -26,9 +27,9 @@ def start_facet_counts(feed: DataFrame, terms: TermSet, table: str, checkpoint:
     Once posts have landed for ``lateness`` after the end of an hour, its state
     is dropped; posts that land out of order by more than that are not counted.
     """
-    keyed = feed.withWatermark("ingested_at", lateness).select("ingested_at", facet_key(F.col("text"), terms).alias("facet"))
+    keyed = keep_keyed(feed.withWatermark("ingested_at", lateness).select("ingested_at", "text"), facet_key(F.col("text"), terms))
     hour = F.window("ingested_at", "1 hour")
-    counts = keyed.where("facet IS NOT NULL").groupBy(hour, "facet").agg(F.count("*").alias("posts"))
+    counts = keyed.groupBy(hour, "facet").agg(F.count("*").alias("posts"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select("facet", F.col("window.start").alias("hour"), "posts")

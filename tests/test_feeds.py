@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions.terms import TermSet, matches_terms
+from postlens.operators.collect import route
 from postlens.plans import streams
-from postlens.session import scratch_path
+from postlens.session import local_os_path, scratch_path
 from postlens.sinks.tables import write_marker
 from postlens.streaming import collect as sc, monitor
-from postlens.streaming.replay import land_wave
+from postlens.streaming.replay import land_wave, land_waves
 from postlens.streaming.until import UntilCondition, run_until_condition
 from tests.helpers import assert_same, duck, make_posts, post
 
@@ -67,6 +70,29 @@ def test_facet_hours_across_restarts(spark, cuts):
         assert_same(monitor.read_facet_counts(spark, table), [(f, h, n) for (f, h), n in want.items()])
 
 
+def test_a_post_is_searched_once_for_its_facet(spark, monkeypatch, capsys):
+    feed = read(spark, land(spark, [rows()]))
+    monkeypatch.setattr(monitor, "start_batches", lambda counts, *args, **options: counts)
+    for keyed in (monitor.start_facet_counts(feed, TERMS, "unused", "unused"), sc.route_feed(feed, TERMS), route(make_posts(spark, rows()), TERMS)):
+        keyed.explain()
+        assert capsys.readouterr().out.count("regexp_extract_all(") == 1
+
+
+def test_waves_land_one_by_one_in_arrival_order(spark):
+    feed, landed = scratch_path(spark, "t-feed"), []
+    bounds = [at(0), at(75), at(80), at(300)]  # nothing arrives before the first, nor between the second and third
+    for i in land_waves(make_posts(spark, rows()[::-1]).repartition(4), feed, bounds):
+        names = [name for name in os.listdir(local_os_path(feed)) if name.startswith("wave-")]
+        assert sorted(names) == [f"wave-{n:05d}" for n in range(i + 1)]
+        files = [f"{local_os_path(feed)}/wave-{i:05d}/{name}" for name in os.listdir(f"{local_os_path(feed)}/wave-{i:05d}")]
+        files = sorted((f for f in files if f.endswith(".parquet")), key=os.path.getmtime)
+        landed.append([(r["ingested_at"], r["id"], r["source"]) for f in files for r in pq.ParquetFile(f).read().to_pylist()])
+    edges = [at(-1), *bounds, at(10_000)]
+    want = sorted((r[7], r[0], r[6]) for r in rows())
+    assert [[(t.replace(tzinfo=UTC), *rest) for t, *rest in wave] for wave in landed] \
+        == [[w for w in want if lo <= w[0] < hi] for lo, hi in zip(edges, edges[1:])]
+
+
 @pytest.mark.parametrize("cuts", CUTS)
 @pytest.mark.parametrize("text, last", [("#BETA #alpha", 3), ("plain", 8), ("absent", 17)])
 def test_collection_ends_at_the_post_that_meets_the_condition(spark, cuts, text, last):
