@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from postlens.llm import embeddings, exact, near, substrings, suffixes
 from postlens.llm.components import connected_components
@@ -150,6 +151,20 @@ def test_all_links_of_a_large_loose_group_count(spark):
     assert want.sum() > 1e6 and [got[i] for i in range(len(want))] == want.tolist()
 
 
+def test_blocks_seek_groups_among_linked_vectors_only(monkeypatch):
+    vectors = np.random.default_rng(11).normal(size=(60, 32))
+    vectors[40], vectors[50:52] = vectors[3], vectors[5]  # ids 3 and 5 of block 0 link with 40, 50 and 51 of block 1
+    side = np.repeat([0, 1], 30)
+    block = pa.table({"x": [0] * 60, "y": [1] * 60, "side": side, "id": np.arange(60), "copies": [1] * 50 + [4] + [1] * 9, "vector": vectors.tolist()})
+    sizes, seek = [], embeddings._groups
+    monkeypatch.setattr(embeddings, "_groups", lambda hit, a, b: sizes.append(hit.shape) or seek(hit, a, b))
+    found = embeddings._compare(0.9)(block)
+    assert {tuple(r.values()) for r in found.to_pylist()} == {(3, 1, 3), (5, 5, 5), (40, 1, 3), (50, 1, 5), (51, 1, 5)}
+    assert sizes == [(2, 3)]
+    alone = embeddings._compare(0.9999999999)(block.slice(10, 30))
+    assert alone.num_rows == 0 and alone.schema == found.schema
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "a long, b long")
     assert {r.node: r.component for r in connected_components(chain).collect()} == {i: 0 for i in range(61)} | {100: 100, 101: 100}
