@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Separator: any run of characters outside ASCII [A-Za-z0-9_].
-NON_WORD = "[^A-Za-z0-9_]+"
+# Separator: any run of characters outside ASCII [A-Za-z0-9_]. Java looks these up in a table,
+# while a class that lists them tests every range for every character.
+NON_WORD = r"\W+"
 
 
 def tokens(text: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 
 from pyspark.sql import functions as F
 
@@ -20,6 +21,13 @@ def test_tokens_keep_case_and_edge_empties(spark):
     assert [r.n for r in rows] == [4, 1, 3, 0]
 
 
+def test_only_ascii_word_characters_join_a_token(spark):
+    codes = [*range(1, 0xD800), *range(0xE000, 0x11000), 0x1D7D8, 0x1F600, 0x10FFFF]
+    df = spark.createDataFrame([(f"a{chr(c)}b",) for c in codes], "text string")
+    joined = df.where(F.size(tokens(F.col("text"))) == 1).collect()
+    assert sorted(r.text[1] for r in joined) == sorted("_" + string.ascii_letters + string.digits)
+
+
 def test_tokens_equal_ascii_python_split(spark, odd):
     p = spark.read.parquet(f"{odd}/posts.parquet").select("id", "text")
     for r in p.select("text", tokens(F.col("text")).alias("t")).collect():
