tokenize_posts: split each text once for its tokens and their number

Symptom: With the faster separator, 988,081 posts (0.07 GB) still took 181 CPU seconds per GB.
Evidence: The generated code split every text twice, for the tokens and again for their number. Spark does not share an expression that stands only in one branch of a condition, and the number was asked for only where the text is not null.
Fix: The number is the size of the array, or 0 where there is none, without a condition around the split. A test counts the splits in the generated code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 561 -> 182 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4162 -> 648 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 104 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 658 -> 179 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 56 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,8 +22,11 @@ def tokens(text: Column) -> Column:
 
 
 def n_tokens(text: Column) -> Column:
-    """Number of tokens; 0 for NULL text."""
-    return F.when(text.isNull(), 0).otherwise(F.size(tokens(text))).cast("bigint")
+    """Number of tokens; 0 for NULL text.
+
+    The split is not inside a condition, so that Spark shares it with ``tokens`` of the same text.
+    """
+    return F.coalesce(F.array_size(tokens(text)), F.lit(0)).cast("bigint")
 
 
 def index_terms(text: Column) -> Column:

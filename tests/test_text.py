@@ -21,6 +21,13 @@ def test_tokens_keep_case_and_edge_empties(spark):
     assert [r.n for r in rows] == [4, 1, 3, 0]
 
 
+def test_tokens_and_their_number_share_one_split(spark):
+    df = spark.createDataFrame([("a b",), (None,)], "text string")
+    both = df.select(tokens(F.col("text")), n_tokens(F.col("text")))
+    code = both._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    assert code.count(".split(") == 1
+
+
 def test_only_ascii_word_characters_join_a_token(spark):
     codes = [*range(1, 0xD800), *range(0xE000, 0x11000), 0x1D7D8, 0x1F600, 0x10FFFF]
     df = spark.createDataFrame([(f"a{chr(c)}b",) for c in codes], "text string")
